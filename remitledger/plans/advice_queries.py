@@ -235,3 +235,9 @@ def serial_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Breaks in the printed row numbers of each advice."""
     from remitledger.operators.quality import serial_gaps as gaps
     return gaps(extract_rows(spark, root))
+
+
+def extraction_requests(spark: SparkSession, root: str) -> DataFrame:
+    """One model request per document with text, holding its focus window."""
+    from remitledger.operators.model import extraction_requests as er
+    return er(P.assemble_pages(_pages(spark, root)))

@@ -115,3 +115,12 @@ def missing_serials(spark: SparkSession, root: str) -> DataFrame:
     from remitledger.operators.quality import missing_serials as ms
     fr = _frames(spark, root)
     return ms(fr.entries, fr.ledger)
+
+
+def normalization_requests(spark: SparkSession, root: str) -> DataFrame:
+    """One normalization request per batch of saved extracted entries."""
+    from remitledger.operators.model import normalization_requests as nr
+    fr = _frames(spark, root)
+    batches = RP.batch_entries(fr.entries)
+    payments = RP.payment_info(fr.chosen)
+    return nr(batches, payments, fr.chosen.select("file_id", "run_id", "header"))
