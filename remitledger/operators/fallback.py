@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # An invoice label (longer label first), an optional '-' or space, an optional
 # 'Number'/'No', colons and white space, then an id that contains a digit. The
-# leading look-ahead captures the 200 characters from the match start, where
-# the paid amount is looked for.
-INVOICE_MATCH = (r"(?iU)(?=([\s\S]{1,200}))(?:Invoice|INV)[- ]?(?:Number|No)?[:\s]*"
+# look-aheads first check for a label (cheap to fail) and then capture the 200
+# characters from the match start, where the paid amount is looked for.
+INVOICE_MATCH = (r"(?iU)(?=Invoice|INV)(?=([\s\S]{1,200}))(?:Invoice|INV)[- ]?(?:Number|No)?[:\s]*"
                  r"([A-Za-z0-9/-]*[0-9][A-Za-z0-9/-]*)")
 # The first 'Amount', 'Paid' or 'Total' followed by a figure, with an optional
 # currency sign in between.

@@ -37,8 +37,17 @@ class AdviceFrames:
     ledger: DataFrame        # the ledger
 
 
-def build(pages: DataFrame) -> AdviceFrames:
+def build(pages: DataFrame, materialize: bool = True) -> AdviceFrames:
+    """Builds every stage of the rules pipeline over ``pages``.
+
+    The assembled documents feed the lines, both entry kinds and both
+    headers. With ``materialize`` they are checkpointed once (written to the
+    shared checkpoint folder, partitioning kept), so each branch reads the
+    written text instead of re-reading and re-assembling the pages.
+    """
     docs = P.assemble_pages(pages)
+    if materialize:
+        docs = docs.checkpoint(eager=True)
     texts = docs.where(F.length("text") > 0).select("file_id", "text")
     lines = R.document_lines(texts)
     table = R.table_rows(lines)

@@ -23,12 +23,21 @@ class ReplyFrames:
     ledger: DataFrame       # replayed ledger
 
 
-def build(replies: DataFrame) -> ReplyFrames:
+def build(replies: DataFrame, materialize: bool = True) -> ReplyFrames:
+    """Builds every stage of the reply replay.
+
+    Parsing runs Python once per reply; with ``materialize`` the parsed
+    replies are checkpointed so the later branches (entries, kept batches,
+    kept rows) read them instead of parsing again.
+    """
     replies = RP.once(replies)
     structures = RP.parse_structure(replies.where(F.col("stage") == "extract"))
+    unwrapped = RP.unwrap_items(replies.where(F.col("stage") == "normalize"))
+    if materialize:
+        structures = structures.checkpoint(eager=True)
+        unwrapped = unwrapped.checkpoint(eager=True)
     chosen = RP.chosen_extractions(structures)
     entries = RP.explode_entries(chosen)
-    unwrapped = RP.unwrap_items(replies.where(F.col("stage") == "normalize"))
     kept = RP.retry_short_batches(unwrapped)
     kept_rows = RP.kept_item_rows(unwrapped, kept)
     ledger = RP.replay_ledger(kept_rows)
