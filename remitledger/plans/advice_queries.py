@@ -21,6 +21,38 @@ from remitledger.schemas import AMOUNT, TOTAL
 from remitledger.sources.tables import read_table
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the queries
+# whose result plain SQL can state; the tests compare the Spark queries with it.
+ASSEMBLE_PAGES_SQL = """
+WITH kept AS (
+  SELECT file_id, page_no, text FROM (
+    SELECT file_id, page_no, text,
+           row_number() OVER (PARTITION BY file_id, page_no ORDER BY decoded_at DESC, page_id DESC) AS rn
+    FROM advice_pages WHERE page_no IS NOT NULL) WHERE rn = 1),
+files AS (SELECT file_id, bool_or(error IS NOT NULL) AS has_error FROM advice_pages GROUP BY file_id),
+docs AS (
+  SELECT file_id,
+         string_agg(CASE WHEN coalesce(length(text), 0) > 0
+                         THEN '--- PAGE ' || page_no || ' ---' || chr(10) || text || chr(10) || chr(10) END,
+                    '' ORDER BY page_no) AS text,
+         count(DISTINCT page_no) AS n_pages
+  FROM kept GROUP BY file_id)
+SELECT f.file_id, coalesce(d.text, '') AS text, CAST(coalesce(d.n_pages, 0) AS INTEGER) AS n_pages, f.has_error
+FROM files f LEFT JOIN docs d USING (file_id)
+"""
+
+FIRST_PAGE_SQL = """
+SELECT file_id, coalesce(text, '') AS text FROM (
+  SELECT file_id, text,
+         row_number() OVER (PARTITION BY file_id ORDER BY decoded_at DESC, page_id DESC) AS rn
+  FROM advice_pages WHERE page_no = 1) WHERE rn = 1
+"""
+
+HAS_PAGE_MARKERS_SQL = ("WITH a AS (" + ASSEMBLE_PAGES_SQL + ") SELECT file_id, "
+                        "contains(text, '--- PAGE ') OR contains(text, 'Page ') OR contains(text, 'page ') "
+                        "AS has_markers FROM a")
+
+
 def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "advice_pages")
 

@@ -14,6 +14,27 @@ from remitledger.plans import reply_queries as RQ
 from remitledger.schemas import AMOUNT
 from remitledger.sources.tables import read_table
 
+# Reference SQL (DuckDB, tables as views under their names) for the queries
+# whose result plain SQL can state; the tests compare the Spark queries with it.
+RESENT_ADVICE_DEDUP_SQL = """
+WITH f AS (SELECT * FROM advice_files WHERE content_sha1 IS NOT NULL),
+o AS (
+  SELECT content_sha1, file_id AS original_file_id, received_at AS original_at FROM (
+    SELECT content_sha1, file_id, received_at,
+           row_number() OVER (PARTITION BY content_sha1 ORDER BY received_at, file_id) AS rn
+    FROM f) WHERE rn = 1)
+SELECT f.file_id, o.original_file_id,
+       CAST(floor((epoch_us(f.received_at) - epoch_us(o.original_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM f JOIN o USING (content_sha1)
+WHERE f.file_id <> o.original_file_id
+"""
+
+SCAN_FILES_SQL = """
+SELECT file_id, path, size_bytes, received_at FROM advice_files
+WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '^[^/]*\\.pdf$')
+  AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.')
+"""
+
 UNION_COLUMNS = ["source", "file_id", "run_id", "row_idx", "advice_number", "sender_mail",
                  "original_sender_mail", "vendor_name", "customer_name", "entry_type",
                  "amount_settled", "other_document_number", "invoice_number", "is_payment_row"]

@@ -13,6 +13,49 @@ from remitledger.plans import advice
 from remitledger.sources.tables import read_table
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the queries
+# whose result plain SQL can state; the tests compare the Spark queries with it.
+LEDGER_RUN_MERGE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM ledger_rows),
+cur AS (
+  SELECT file_id, run_id FROM (
+    SELECT file_id, run_id,
+           row_number() OVER (PARTITION BY file_id ORDER BY extracted_at DESC, run_id DESC) AS rn
+    FROM r) WHERE rn = 1),
+k AS (
+  SELECT r.*, row_number() OVER (PARTITION BY r.file_id, r.row_idx ORDER BY r.ledger_row_id DESC) AS rn
+  FROM r JOIN cur USING (file_id, run_id))
+SELECT file_id, row_idx, run_id, ledger_row_id, extracted_at, advice_number, sender_mail,
+       original_sender_mail, vendor_name, customer_name, entry_type, amount_settled,
+       other_document_number, invoice_number
+FROM k WHERE rn = 1
+"""
+
+_LEDGER_ROW_COLUMNS = ["ledger_row_id", "file_id", "run_id", "row_idx", "extracted_at", "advice_number",
+                       "sender_mail", "original_sender_mail", "vendor_name", "customer_name", "entry_type",
+                       "amount_settled", "other_document_number", "invoice_number"]
+NULL_PROFILE_SQL = ("WITH r AS (SELECT DISTINCT * FROM ledger_rows) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM r"
+    for c in _LEDGER_ROW_COLUMNS))
+
+COMPARE_RUNS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM run_log),
+g AS (
+  SELECT backend, model,
+         CAST(coalesce(sum(elapsed_ms) FILTER (WHERE stage = 'decode'), 0) AS BIGINT) AS decode_ms,
+         CAST(coalesce(sum(elapsed_ms) FILTER (WHERE stage = 'extract'), 0) AS BIGINT) AS extract_ms,
+         CAST(coalesce(sum(elapsed_ms) FILTER (WHERE stage = 'normalize'), 0) AS BIGINT) AS normalize_ms,
+         CAST(coalesce(sum(elapsed_ms) FILTER (WHERE stage = 'schema'), 0) AS BIGINT) AS schema_ms,
+         count(DISTINCT (run_id, file_id)) AS n_files,
+         CAST(coalesce(sum(record_count) FILTER (WHERE stage = 'schema' AND status = 'ok'), 0) AS BIGINT) AS n_records,
+         count(DISTINCT (run_id, file_id)) FILTER (WHERE status <> 'ok') AS n_failed
+  FROM r GROUP BY backend, model)
+SELECT backend, model, decode_ms, extract_ms, normalize_ms, schema_ms,
+       decode_ms + extract_ms + normalize_ms + schema_ms AS total_ms, n_files, n_records, n_failed
+FROM g
+"""
+
+
 def _rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ledger_rows")
 
