@@ -55,12 +55,8 @@ def make_batch_handler(out_dir: str, schema: StructType, group_keys: list[str],
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(_batch_path(out_dir, RECEIVED, batch_id))
-        present = F.lit(True)
-        for k in group_keys:
-            present = present & F.col(k).isNotNull()
-        touched = batch.select(*group_keys).where(present).distinct()
-        rows = received_rows(spark, out_dir, schema, batch_id)
-        rows = rows.join(touched, group_keys, "left_semi")
+        touched = batch.select(*group_keys).distinct()
+        rows = semi_join_null_safe(received_rows(spark, out_dir, schema, batch_id), touched, group_keys)
         result = recompute(rows, touched)
         result.write.mode("overwrite").parquet(_batch_path(out_dir, RESULTS, batch_id))
 
@@ -92,14 +88,29 @@ def current_results(spark: SparkSession, out_dir: str, schema: StructType, group
     except AnalysisException:
         return spark.createDataFrame([], schema)
     latest = res.groupBy(*group_keys).agg(F.max("batch_id").alias("batch_id"))
-    return (res.join(latest, group_keys + ["batch_id"], "left_semi")
+    return (semi_join_null_safe(res, latest, group_keys + ["batch_id"])
             .where(F.col("_present")).select(*schema.fieldNames()))
 
 
+def semi_join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``left`` whose keys occur in ``right``; NULL keys match NULL."""
+    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left_semi")
+
+
 def with_tombstones(result: DataFrame, decided: DataFrame, group_keys: list[str]) -> DataFrame:
     """``result`` flagged present, plus one absent row per decided group
     that has no result rows."""
-    empty = decided.join(result.select(*group_keys).distinct(), group_keys, "left_anti")
+    seen = result.select(*[F.col(k).alias(f"_k_{k}") for k in group_keys]).distinct()
+    cond = None
+    for k in group_keys:
+        c = decided[k].eqNullSafe(seen[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    empty = decided.join(seen, cond, "left_anti")
     filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in result.schema.fields if f.name not in group_keys]
     absent = empty.select(*group_keys, *filler).withColumn("_present", F.lit(False))
     return result.withColumn("_present", F.lit(True)).unionByName(absent)
