@@ -26,9 +26,11 @@ from __future__ import annotations
 import json
 import sys
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
-from pyspark.sql.functions import udf
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 PAIR = StructType([
@@ -109,12 +111,27 @@ def view(text: str | None) -> dict | None:
     return {"kind": kind_of(value), "text": render(value) if members is None else None, "members": members}
 
 
+def view_text(text: str | None) -> str | None:
+    """The view serialized as strict JSON in which every value is a string,
+    a number or null, so Spark's ``from_json`` reads it back exactly."""
+    v = view(text)
+    return None if v is None else json.dumps(v, ensure_ascii=False, allow_nan=False)
+
+
+@pandas_udf(StringType())
+def _view_texts(texts: pd.Series) -> pd.Series:
+    return texts.map(view_text, na_action="ignore")
+
+
 # Ship this module's code with the UDF itself, so Python workers need no
 # installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-_view_udf = udf(view, VIEW, useArrow=True)
 
 
 def json_view(c: Column) -> Column:
-    """Column of JSON text -> its two-level view (NULL kind when invalid)."""
-    return _view_udf(c)
+    """Column of JSON text -> its two-level view (NULL kind when invalid).
+
+    Python parses and re-serializes each text in Arrow batches (strings in,
+    strings out); the JVM then reads the strict result with ``from_json``.
+    """
+    return F.from_json(_view_texts(c), VIEW)
