@@ -6,15 +6,18 @@ returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitledger.functions import text as T
 from remitledger.functions.dates import first_of_month
 from remitledger.operators import classify as C
 from remitledger.operators import fallback as FB
+from remitledger.operators import header as H
 from remitledger.operators import ledger as L
+from remitledger.operators import model as MD
 from remitledger.operators import pages as P
+from remitledger.operators import quality as Q
 from remitledger.operators import rows as R
 from remitledger.plans import advice
 from remitledger.schemas import AMOUNT, TOTAL
@@ -78,9 +81,7 @@ def extract_header(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_global_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Extended header per document: parties, date, bank reference, total."""
-    docs = P.assemble_pages(_pages(spark, root))
-    from remitledger.operators.header import extract_global_metadata as egm
-    return egm(docs)
+    return H.extract_global_metadata(P.assemble_pages(_pages(spark, root)))
 
 
 def has_page_markers(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +118,6 @@ def extract_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every printed table row, rejoined from its wrapped lines."""
     fr = _frames(spark, root)
     rows = fr.table_rows
-    from pyspark.sql import Window
     w = Window.partitionBy("file_id").orderBy("line_no")
     return rows.select("file_id", (F.row_number().over(w) - 1).cast("int").alias("entry_idx"),
                        "serial", "doc_number", "doc_date", "description", "discount",
@@ -265,11 +265,9 @@ def regex_invoices(spark: SparkSession, root: str) -> DataFrame:
 
 def serial_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Breaks in the printed row numbers of each advice."""
-    from remitledger.operators.quality import serial_gaps as gaps
-    return gaps(extract_rows(spark, root))
+    return Q.serial_gaps(extract_rows(spark, root))
 
 
 def extraction_requests(spark: SparkSession, root: str) -> DataFrame:
     """One model request per document with text, holding its focus window."""
-    from remitledger.operators.model import extraction_requests as er
-    return er(P.assemble_pages(_pages(spark, root)))
+    return MD.extraction_requests(P.assemble_pages(_pages(spark, root)))

@@ -6,10 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitledger.operators import fallback as FB
 from remitledger.operators import intake as I
 from remitledger.operators import sheets as S
-from remitledger.plans import advice
+from remitledger.plans import advice, jobs
 from remitledger.plans import reply_queries as RQ
 from remitledger.schemas import AMOUNT
 from remitledger.sources.tables import read_table
@@ -74,8 +73,7 @@ def canonical_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def fallback_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Regex fallback rows for files whose model extraction never gave an entry."""
-    from remitledger.plans.jobs import fallback_rows
-    rows, _ = fallback_rows(read_table(spark, root, "model_replies"), read_table(spark, root, "advice_pages"))
+    rows, _ = jobs.fallback_rows(read_table(spark, root, "model_replies"), read_table(spark, root, "advice_pages"))
     return rows
 
 
@@ -97,11 +95,6 @@ def combine_ledgers(rules: DataFrame, model: DataFrame) -> DataFrame:
 
 def mailbox_batch_ledger(spark: SparkSession, root: str, prefix: str = "", pattern: str = "*.pdf") -> DataFrame:
     """Status per selected file of a directory batch run."""
-    from remitledger.plans.jobs import mailbox_batch
-    status, _ = mailbox_batch(read_table(spark, root, "advice_files"), read_table(spark, root, "advice_pages"),
+    status, _ = jobs.mailbox_batch(read_table(spark, root, "advice_files"), read_table(spark, root, "advice_pages"),
                               prefix, pattern)
     return status
-
-
-def regex_invoices_for(docs: DataFrame) -> DataFrame:
-    return FB.regex_invoices(docs)

@@ -46,7 +46,9 @@ def advice_ledger_job(pages: DataFrame, out_dir: str | None = None) -> DataFrame
     stages = {
         "documents": fr.docs,
         "entries": fr.entries,
-        "headers": fr.metadata.join(fr.header, "file_id", "left"),
+        "headers": fr.metadata.join(
+            fr.header.select("file_id", *[F.col(c).alias(f"pattern_{c}") for c in fr.header.columns[1:]]),
+            "file_id", "left"),
     }
     for name, df in stages.items():
         sinks.write_stage(df, out_dir, name)

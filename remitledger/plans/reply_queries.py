@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitledger.operators import model as MD
+from remitledger.operators import quality as Q
 from remitledger.operators import replies as RP
 from remitledger.sources.tables import read_table
 
@@ -114,22 +116,19 @@ def flag_bdpo(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_identifiers(spark: SparkSession, root: str) -> DataFrame:
     """Entry identifiers that no row of a short model ledger accounts for."""
-    from remitledger.operators.quality import missing_identifiers as mi
     fr = _frames(spark, root)
-    return mi(fr.entries, fr.ledger)
+    return Q.missing_identifiers(fr.entries, fr.ledger)
 
 
 def missing_serials(spark: SparkSession, root: str) -> DataFrame:
     """Printed serials that no row of a short model ledger accounts for."""
-    from remitledger.operators.quality import missing_serials as ms
     fr = _frames(spark, root)
-    return ms(fr.entries, fr.ledger)
+    return Q.missing_serials(fr.entries, fr.ledger)
 
 
 def normalization_requests(spark: SparkSession, root: str) -> DataFrame:
     """One normalization request per batch of saved extracted entries."""
-    from remitledger.operators.model import normalization_requests as nr
     fr = _frames(spark, root)
     batches = RP.batch_entries(fr.entries)
     payments = RP.payment_info(fr.chosen)
-    return nr(batches, payments, fr.chosen.select("file_id", "run_id", "header"))
+    return MD.normalization_requests(batches, payments, fr.chosen.select("file_id", "run_id", "header"))
