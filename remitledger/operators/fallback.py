@@ -15,19 +15,29 @@ INVOICE_MATCH = (r"(?iU)(?=Invoice|INV)(?=([\s\S]{1,200}))(?:Invoice|INV)[- ]?(?
 # currency sign in between.
 PAID_AMOUNT = r"(?iU)(?:Amount|Paid|Total)[:\s]*(?:Rs\.|₹|\$|€|£)?\s*([0-9,.]+)"
 
+# Compatibility patterns of the original fallback: 'INV' is tried before
+# 'Invoice' (so "Invoice No: 7" yields the id "oice"), the id needs no digit,
+# and the unescaped '$' in the currency list means dollar amounts are missed.
+COMPAT_INVOICE_MATCH = (r"(?iU)(?=INV|Invoice)(?=([\s\S]{1,200}))(?:INV|Invoice)[- ]?(?:No|Number)?[:\s]*"
+                        r"([A-Za-z0-9/-]+)")
+COMPAT_PAID_AMOUNT = r"(?iU)(?:Amount|Paid|Total)[:\s]*(?:Rs\.|₹|$|€|£)?\s*([0-9,.]+)"
 
-def regex_invoices(docs: DataFrame) -> DataFrame:
+
+def regex_invoices(docs: DataFrame, compat: bool = False) -> DataFrame:
     """One row per invoice label found in each document's text, in text order.
 
     ``amount_paid`` is the first labelled figure within 200 characters of the
-    match start, commas removed, or NULL. Every row is typed Invoice.
+    match start, commas removed, or NULL. Every row is typed Invoice. With
+    ``compat`` the original, looser patterns are used.
     """
-    ids = F.regexp_extract_all("text", F.lit(INVOICE_MATCH), F.lit(2))
-    ctx = F.regexp_extract_all("text", F.lit(INVOICE_MATCH), F.lit(1))
+    match = COMPAT_INVOICE_MATCH if compat else INVOICE_MATCH
+    paid = COMPAT_PAID_AMOUNT if compat else PAID_AMOUNT
+    ids = F.regexp_extract_all("text", F.lit(match), F.lit(2))
+    ctx = F.regexp_extract_all("text", F.lit(match), F.lit(1))
     matches = docs.select("file_id", F.posexplode(F.arrays_zip(ids.alias("id"), ctx.alias("ctx"))).alias("match_idx", "m"))
-    figure = F.regexp_replace(F.regexp_extract(F.col("m.ctx"), PAID_AMOUNT, 1), ",", "")
+    figure = F.regexp_replace(F.regexp_extract(F.col("m.ctx"), paid, 1), ",", "")
     return matches.select(
         "file_id", F.col("match_idx").cast("int").alias("match_idx"),
         F.col("m.id").alias("invoice_number"),
-        F.when(F.col("m.ctx").rlike(PAID_AMOUNT), figure.try_cast("decimal(18,2)")).alias("amount_paid"),
+        F.when(F.col("m.ctx").rlike(paid), figure.try_cast("decimal(18,2)")).alias("amount_paid"),
         F.lit("Invoice").alias("entry_type"))

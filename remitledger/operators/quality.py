@@ -81,9 +81,13 @@ def missing_serials(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     return serials.join(inv, ["file_id", "run_id", "serial"], "left_anti")
 
 
-def validate_ledger(ledger: DataFrame) -> DataFrame:
+def validate_ledger(ledger: DataFrame, strict: bool = False) -> DataFrame:
     """Per file: invoice rows numbered, one advice number, a non-negative
-    total, at least one amount; the first failed check is reported."""
+    total, at least one amount; the first failed check is reported.
+
+    With ``strict`` the query fails (``raise_error``) on the first invalid
+    file instead of reporting it.
+    """
     amount = signed_amount(F.col("amount_settled"))
     blank_invoice = (F.col("entry_type") == "Invoice") & (
         F.col("invoice_number").isNull() | (F.length(_trim(F.col("invoice_number"))) == 0))
@@ -96,7 +100,12 @@ def validate_ledger(ledger: DataFrame) -> DataFrame:
                    .when(F.col("n_advice") > 1, F.lit("multiple_advice_numbers"))
                    .when(F.col("total") < 0, F.lit("negative_total"))
                    .when(F.col("n_amounts") == 0, F.lit("no_amounts")))
-    return g.select("file_id", first_error.isNull().alias("valid"), first_error.alias("first_error"))
+    out = g.select("file_id", first_error.isNull().alias("valid"), first_error.alias("first_error"))
+    if strict:
+        out = out.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("invalid ledger for file "), F.col("file_id").cast("string"),
+                                   F.lit(": "), F.col("first_error")))))
+    return out
 
 
 def audit_fields(ledger: DataFrame) -> DataFrame:

@@ -113,6 +113,12 @@ def explode_entries(chosen: DataFrame) -> DataFrame:
                     pairs_to_map(F.col("item.fields")).alias("fields")))
 
 
+def chat_content(envelope: Column) -> Column:
+    """The message text of a chat-completion response body
+    (``choices[0].message.content``); NULL when absent."""
+    return F.get_json_object(envelope, "$.choices[0].message.content")
+
+
 def parse_invoice_list(replies: DataFrame) -> DataFrame:
     """Invoice lists from plain chat replies.
 

@@ -20,6 +20,7 @@ from remitledger.operators import header as H
 from remitledger.operators import ledger as L
 from remitledger.operators import pages as P
 from remitledger.operators import rows as R
+from remitledger.plans import model_pipeline
 
 
 @dataclass
@@ -94,3 +95,15 @@ def _ledger(entries: DataFrame, metadata: DataFrame, payment_counts: DataFrame)
     h = metadata.select("file_id", *[F.col(src).alias(dst) for dst, src in L.HEADER_COPY])
     payment_rows = payment.join(h, "file_id", "left").select(*entry_rows.columns)
     return entry_rows.unionByName(payment_rows)
+
+
+def extract_ledger(pages: DataFrame, backend=None, cache: DataFrame | None = None) -> DataFrame:
+    """The whole pipeline from decoded pages to the ledger.
+
+    ``backend=None`` runs the rules (no model, stays in the JVM). Otherwise
+    ``backend`` is a backend factory and the model-backed job runs; saved
+    replies in ``cache`` answer the requests they cover.
+    """
+    if backend is None:
+        return build(pages).ledger
+    return model_pipeline.run(pages, backend, cache=cache).ledger

@@ -80,4 +80,15 @@ def scan_text(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(F.regexp_replace(name, r"\.txt$", "").alias("doc_id"), F.col("value").alias("text"))
 
 
+def read_structure_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+    """Saved extraction structures kept as one JSON file each: structure_id
+    is the file name without its extension, body the whole text. The result
+    has the shape of the ``saved_structures`` table, for ``structure_reload``."""
+    df = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
+          .text(folder, wholetext=True))
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "")
+    return df.select(name.alias("structure_id"), F.lit(None).cast("long").alias("file_id"),
+                     F.col("_metadata.file_modification_time").alias("saved_at"), F.col("value").alias("body"))
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
