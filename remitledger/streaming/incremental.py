@@ -3,9 +3,11 @@
 Rows arrive as files in a folder. Each micro-batch is handled in
 ``foreachBatch`` in three idempotent steps, all keyed by the micro-batch id:
 
-1. the batch's raw rows are written to ``<out>/received/batch_id=<n>``;
+1. the batch's raw rows are written to ``<out>/received/batch_id=<n>``,
+   split into folders by a hash bucket of the group key;
 2. the groups the batch touches (files, or reply batches) are recomputed from
-   every row received so far for those groups, read back with a semi join;
+   every row received so far for those groups, read back from their buckets
+   only and narrowed with a semi join;
 3. their results are written to ``<out>/results/batch_id=<n>``.
 
 Writes overwrite their own batch folder, so a micro-batch that is replayed
@@ -25,21 +27,33 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 RECEIVED = "received"
 RESULTS = "results"
+# Received rows are stored by a hash bucket of their group key, so a
+# micro-batch reads back only the buckets its groups fall in.
+N_BUCKETS = 64
 
 
 def _batch_path(out_dir: str, kind: str, batch_id: int) -> str:
     return os.path.join(out_dir, kind, f"batch_id={batch_id}")
 
 
-def received_rows(spark: SparkSession, out_dir: str, schema: StructType, upto: int) -> DataFrame:
-    """Every raw row received in micro-batches up to ``upto`` (inclusive)."""
-    with_batch = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    return (spark.read.schema(with_batch).parquet(os.path.join(out_dir, RECEIVED))
-            .where(F.col("batch_id") <= upto).drop("batch_id"))
+def bucket_of(keys: list[str], n_buckets: int = N_BUCKETS):
+    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
+
+
+def received_rows(spark: SparkSession, out_dir: str, schema: StructType, upto: int,
+                  buckets: list[int] | None = None) -> DataFrame:
+    """Raw rows received in micro-batches up to ``upto`` (inclusive), from the
+    given key buckets only (folders of other buckets are not read)."""
+    stored = StructType(list(schema.fields) + [StructField("batch_id", LongType()),
+                                               StructField("bucket", IntegerType())])
+    rows = spark.read.schema(stored).parquet(os.path.join(out_dir, RECEIVED)).where(F.col("batch_id") <= upto)
+    if buckets is not None:
+        rows = rows.where(F.col("bucket").isin(buckets))
+    return rows.drop("batch_id", "bucket")
 
 
 def make_batch_handler(out_dir: str, schema: StructType, group_keys: list[str],
@@ -54,9 +68,12 @@ def make_batch_handler(out_dir: str, schema: StructType, group_keys: list[str],
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(_batch_path(out_dir, RECEIVED, batch_id))
+        (batch.withColumn("bucket", bucket_of(group_keys)).write.mode("overwrite").partitionBy("bucket")
+         .parquet(_batch_path(out_dir, RECEIVED, batch_id)))
         touched = batch.select(*group_keys).distinct()
-        rows = semi_join_null_safe(received_rows(spark, out_dir, schema, batch_id), touched, group_keys)
+        # At most N_BUCKETS small integers reach the driver.
+        buckets = [r[0] for r in touched.select(bucket_of(group_keys)).distinct().collect()]
+        rows = semi_join_null_safe(received_rows(spark, out_dir, schema, batch_id, buckets), touched, group_keys)
         result = recompute(rows, touched)
         result.write.mode("overwrite").parquet(_batch_path(out_dir, RESULTS, batch_id))
 
