@@ -35,9 +35,13 @@ def assemble_pages(pages: DataFrame) -> DataFrame:
     ``n_pages`` counts the page numbers kept and ``has_error`` tells whether
     any row of the file reported a decode error.
     """
-    # One exchange on file_id; the version pick, the assembly and the error
-    # flag below all reuse that partitioning.
-    pages = pages.repartition("file_id")
+    # One exchange on file_id, with the session's shuffle partition count
+    # stated explicitly: the version pick, the assembly and the error flag
+    # reuse it, and so do later per-document windows, aggregates and joins
+    # (a checkpoint of the documents keeps this partitioning, which an
+    # adaptively coalesced exchange would not).
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pages = pages.repartition(n, "file_id")
     kept = page_versions(pages)
     parts = kept.select(
         "file_id", "page_no",

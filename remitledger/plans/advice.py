@@ -21,6 +21,7 @@ from remitledger.operators import ledger as L
 from remitledger.operators import pages as P
 from remitledger.operators import rows as R
 from remitledger.plans import model_pipeline
+from remitledger.session import materialize_by_key
 
 
 @dataclass
@@ -42,13 +43,14 @@ def build(pages: DataFrame, materialize: bool = True) -> AdviceFrames:
     """Builds every stage of the rules pipeline over ``pages``.
 
     The assembled documents feed the lines, both entry kinds and both
-    headers. With ``materialize`` they are checkpointed once (written to the
-    shared checkpoint folder, partitioning kept), so each branch reads the
-    written text instead of re-reading and re-assembling the pages.
+    headers. With ``materialize`` they are written once to the shared
+    checkpoint folder as a table bucketed by file_id, so each branch reads the
+    written text instead of re-assembling the pages, and no later step keyed
+    by file_id shuffles again.
     """
     docs = P.assemble_pages(pages)
     if materialize:
-        docs = docs.checkpoint(eager=True)
+        docs = materialize_by_key(docs, "file_id", "advice_docs")
     texts = docs.where(F.length("text") > 0).select("file_id", "text")
     lines = R.document_lines(texts)
     table = R.table_rows(lines)

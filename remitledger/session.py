@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # coalescing and skew splitting), Arrow for the few Python steps.
@@ -63,3 +63,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the checkpoint root for one job's tables."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize_by_key(df: DataFrame, key: str, stage: str) -> DataFrame:
+    """Writes ``df`` once as a table bucketed by ``key`` in the checkpoint
+    folder and returns it read back.
+
+    Reading a bucketed table tells the planner that rows are already
+    hash-partitioned (and sorted) by ``key``, so every later window,
+    aggregate and join on ``key`` runs without another exchange, and the
+    lineage is cut at the written table.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, stage)
+    name = f"{stage}_{uuid.uuid4().hex[:12]}"
+    df.write.bucketBy(n, key).sortBy(key).option("path", path).saveAsTable(name)
+    return spark.table(name)
