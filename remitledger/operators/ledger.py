@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitledger.operators.classify import classify_entries, route_document_number
-from remitledger.schemas import AMOUNT, LEDGER_COLUMNS, LEDGER_LABELS
+from remitledger.schemas import AMOUNT, LEDGER_LABELS
 
 HEADER_COPY = [
     ("advice_number", "payment_advice_number"),
@@ -74,15 +74,6 @@ def add_payment_row(entry_counts: DataFrame, headers: DataFrame,
         F.lit(True).alias("is_payment_row"))
 
 
-def conform_labels(df: DataFrame, fields: Column) -> list[Column]:
-    """The nine ledger columns taken from a map keyed by the printed labels."""
-    return [F.try_element_at(fields, F.lit(label)).alias(name) for name, label in LEDGER_LABELS]
-
-
 def to_printed_labels(ledger: DataFrame) -> DataFrame:
     """The nine ledger columns under their printed labels, in order."""
     return ledger.select(*[F.col(name).alias(label) for name, label in LEDGER_LABELS])
-
-
-def ledger_columns() -> list[str]:
-    return list(LEDGER_COLUMNS)

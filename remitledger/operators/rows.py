@@ -185,33 +185,3 @@ def extract_labelled_rows(docs: DataFrame) -> DataFrame:
     """One map of ``label -> value`` per labelled record, numbered in text order."""
     recs = labelled_records(document_lines(docs))
     return recs.select("file_id", _entry_index(recs).alias("entry_idx"), "fields")
-
-
-def printed_entries(docs: DataFrame) -> DataFrame:
-    """Table rows and labelled records of each document as one list of typed
-    lines, numbered from 0 in print order.
-
-    Returns file_id, entry_idx, serial, doc_number, doc_date, description,
-    amount_paid, parsed, source ('table' or 'labelled').
-    """
-    lines = document_lines(docs)
-    table = table_rows(lines).select(
-        "file_id", "line_no", "serial", "doc_number", "doc_date", "description", "amount_paid",
-        "parsed", F.lit("table").alias("source"))
-    recs = labelled_records(lines)
-    f = F.col("fields")
-
-    def get(key: str) -> Column:
-        return F.try_element_at(f, F.lit(key))
-
-    labelled = recs.select(
-        "file_id", "line_no", F.lit(None).cast("string").alias("serial"),
-        _blank_to_null(get("Invoice Number")).alias("doc_number"),
-        get("Date").alias("doc_date"),
-        get("Description").alias("description"),
-        signed_amount(get("Amount Paid")).alias("amount_paid"),
-        F.lit(True).alias("parsed"), F.lit("labelled").alias("source"))
-    both = table.unionByName(labelled)
-    return both.select(
-        "file_id", _entry_index(both).alias("entry_idx"), "serial", "doc_number", "doc_date",
-        "description", "amount_paid", "parsed", "source")

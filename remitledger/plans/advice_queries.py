@@ -271,3 +271,25 @@ def serial_gaps(spark: SparkSession, root: str) -> DataFrame:
 def extraction_requests(spark: SparkSession, root: str) -> DataFrame:
     """One model request per document with text, holding its focus window."""
     return MD.extraction_requests(P.assemble_pages(_pages(spark, root)))
+
+
+def tds_by_invoice(spark: SparkSession, root: str) -> DataFrame:
+    """Tax withheld per invoice: each TDS row is linked to the invoice whose
+    number prefixes its own (``SI1/2-TDS-CM-7`` belongs to ``SI1/2``) within
+    the same advice. One row per invoice row with its TDS total and rate;
+    invoices without a TDS row show 0. Keyed by file_id, so the join needs no
+    exchange beyond the document bucketing."""
+    ledger = _frames(spark, root).ledger.where(~F.col("is_payment_row"))
+    invoices = ledger.where(F.col("entry_type") == "Invoice").select(
+        "file_id", "row_idx", "invoice_number", F.col("amount_settled").alias("invoice_amount"))
+    tds = (ledger.where(F.col("entry_type") == "TDS")
+           .select("file_id", F.regexp_extract("other_document_number", r"^(.+?)-TDS", 1).alias("invoice_number"),
+                   F.col("amount_settled").alias("tds"))
+           .where(F.length("invoice_number") > 0)
+           .groupBy("file_id", "invoice_number").agg(F.sum("tds").alias("tds"), F.count(F.lit(1)).alias("n_tds")))
+    j = invoices.join(tds, ["file_id", "invoice_number"], "left")
+    withheld = F.coalesce(-F.col("tds"), F.lit(0)).cast(AMOUNT)
+    return j.select("file_id", "row_idx", "invoice_number", "invoice_amount",
+                    withheld.alias("tds_withheld"), F.coalesce("n_tds", F.lit(0)).alias("n_tds"),
+                    F.when(F.col("invoice_amount") != 0,
+                           withheld.cast("double") / F.col("invoice_amount").cast("double")).alias("tds_rate"))

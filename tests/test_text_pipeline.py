@@ -173,3 +173,19 @@ def test_ledger_same_under_any_partitioning(spark, small_dir):
     a = sorted(tuple(r) for r in advice.build(pages).ledger.collect())
     b = sorted(tuple(r) for r in advice.build(pages.repartition(3, F.rand(7))).ledger.collect())
     assert a == b
+
+
+def test_tds_by_invoice_matches_bruteforce(spark, small_dir):
+    from collections import defaultdict
+
+    from remitledger.plans.advice_queries import tds_by_invoice
+
+    ledger = B.ledger(_rows(read_table(spark, small_dir, "advice_pages")))
+    tds = defaultdict(lambda: Decimal("0"))
+    for r in ledger:
+        if r[7] == "TDS" and not r[11] and r[9] and "-TDS" in r[9]:
+            tds[(r[0], r[9].split("-TDS")[0])] += r[8]
+    want = {(r[0], r[1]): -tds.get((r[0], r[10]), Decimal("0"))
+            for r in ledger if r[7] == "Invoice" and not r[11]}
+    got = {(r.file_id, r.row_idx): r.tds_withheld for r in tds_by_invoice(spark, small_dir).collect()}
+    assert got == want
