@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from remitledger.functions import text as T
 from remitledger.functions.dates import first_of_month
+from remitledger.functions.patterns import HEADER_PATTERNS
 from remitledger.operators import classify as C
 from remitledger.operators import fallback as FB
 from remitledger.operators import header as H
@@ -76,7 +77,7 @@ def first_page(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_header(spark: SparkSession, root: str) -> DataFrame:
     """Four header fields per document by ordered look-up patterns."""
-    return _frames(spark, root).header
+    return H.extract_header(P.assemble_pages(_pages(spark, root)))
 
 
 def extract_global_metadata(spark: SparkSession, root: str) -> DataFrame:
@@ -107,11 +108,10 @@ def bounded_section(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prefix_metadata(spark: SparkSession, root: str) -> DataFrame:
-    fr = _frames(spark, root)
-    h = fr.header
-    joined = fr.docs.select("file_id", "text").join(h, "file_id", "left")
-    fields = [(name, F.col(name)) for name in ("payment_advice_no", "payment_date", "customer_name", "currency")]
-    return joined.select("file_id", T.prefix_metadata(F.col("text"), fields).alias("prompt_text"))
+    """Each document's text behind its regex header as labelled lines."""
+    docs = P.assemble_pages(_pages(spark, root))
+    fields = [(name, H.first_matching_pattern(F.col("text"), pats)) for name, pats in HEADER_PATTERNS.items()]
+    return docs.select("file_id", T.prefix_metadata(F.col("text"), fields).alias("prompt_text"))
 
 
 def extract_rows(spark: SparkSession, root: str) -> DataFrame:

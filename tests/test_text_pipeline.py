@@ -189,3 +189,10 @@ def test_tds_by_invoice_matches_bruteforce(spark, small_dir):
             for r in ledger if r[7] == "Invoice" and not r[11]}
     got = {(r.file_id, r.row_idx): r.tds_withheld for r in tds_by_invoice(spark, small_dir).collect()}
     assert got == want
+
+
+def test_document_bucketing_removes_exchanges(spark, small_dir):
+    import re
+    ledger = advice.build(read_table(spark, small_dir, "advice_pages")).ledger
+    plan = ledger._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) <= 2
