@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from remitledger.schemas import AMOUNT
 
-# Unicode-aware white space at both ends (Java's plain \s is ASCII only).
-_TRIM = r"(?U)^\s+|\s+$"
+# The characters Python's str.strip() removes: ASCII white space, the
+# information separators 0x1C-0x1F, NEL, no-break space and the Unicode space
+# separators, line and paragraph separators.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 # A printed amount in a table cell: optional star, optional parentheses,
 # digits with grouping commas (or plain digits) and two decimals.
 AMOUNT_TOKEN = r"\*?\(?(?:\d{1,3}(?:,\d{3})+|\d+)\.\d{2}\)?"
@@ -28,8 +32,11 @@ def _to_cents(num: Column) -> Column:
 
 
 def unicode_trim(c: Column | str) -> Column:
-    """Strip Unicode white space (including no-break spaces) at both ends."""
-    return F.regexp_replace(_col(c), _TRIM, "")
+    """Strip Unicode white space (including no-break spaces) at both ends.
+
+    A plain character-set trim: linear, code-generated, no regular expression.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def signed_amount(c: Column | str) -> Column:

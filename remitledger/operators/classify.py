@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitledger.functions.amounts import unicode_trim
+
 # Entry types and their keyword rules, tested in this order; the first that
 # holds wins and everything else is an Invoice. "substrings" match anywhere,
 # "words" must not touch another letter or digit. The word "invoice" never
@@ -50,7 +52,7 @@ def classify_entries(lines: DataFrame, rules=None) -> DataFrame:
 
 def document_number(doc_number: Column, serial: Column) -> Column:
     """The row's number: doc_number, or the printed serial when it has none."""
-    blank = doc_number.isNull() | (F.length(F.regexp_replace(doc_number, r"(?U)^\s+|\s+$", "")) == 0)
+    blank = doc_number.isNull() | (F.length(unicode_trim(doc_number)) == 0)
     return F.when(blank, serial).otherwise(doc_number)
 
 

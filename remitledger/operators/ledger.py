@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitledger.functions.amounts import unicode_trim
 from remitledger.operators.classify import classify_entries, route_document_number
 from remitledger.schemas import AMOUNT, LEDGER_LABELS
 
@@ -45,7 +46,7 @@ def propagate_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _nonblank(c: Column) -> Column:
-    return F.when(F.length(F.regexp_replace(c, r"(?U)^\s+|\s+$", "")) > 0, c)
+    return F.when(F.length(unicode_trim(c)) > 0, c)
 
 
 def payment_reference(headers: DataFrame) -> Column:

@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitledger.functions.amounts import signed_amount
+from remitledger.functions.amounts import signed_amount, unicode_trim
 from remitledger.operators.replies import IDENTIFIER_FIELDS, SERIAL_KEYS
 
-_TRIM = r"(?U)^\s+|\s+$"
 
 
 def _trim(c: Column) -> Column:
-    return F.regexp_replace(c, _TRIM, "")
+    return unicode_trim(c)
 
 
 def serial_gaps(rows: DataFrame) -> DataFrame:

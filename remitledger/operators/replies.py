@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitledger.functions.amounts import clean_payment_amount, signed_amount
+from remitledger.functions.amounts import clean_payment_amount, signed_amount, unicode_trim
 from remitledger.functions.jsonview import json_view
 from remitledger.operators.classify import is_bdpo
 from remitledger.schemas import LEDGER_LABELS
@@ -225,7 +225,7 @@ def audit_batches(kept: DataFrame, rows: DataFrame) -> DataFrame:
     """Per batch: rows returned against entries sent, and whether a bank
     receipt row came back."""
     receipt = rows.groupBy("reply_id").agg(F.bool_or(
-        F.lower(F.regexp_replace(F.try_element_at("fields", F.lit("Entry type")), r"(?U)^\s+|\s+$", ""))
+        F.lower(unicode_trim(F.try_element_at("fields", F.lit("Entry type"))))
         == "bank receipt").alias("_receipt"))
     j = kept.join(receipt, "reply_id", "left")
     n, s = F.col("n_rows"), F.col("n_sent")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitledger.functions.amounts import AMOUNT_TOKEN, signed_amount
+from remitledger.functions.amounts import AMOUNT_TOKEN, signed_amount, unicode_trim
 
 # Layout vocabulary of printed tables.
 DATE_HEAD = r"\d{2}-[A-Za-z]{3}-"          # 'DD-MON-' printed above the anchor
@@ -53,7 +53,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
     after white-space runs are collapsed.
     """
     exploded = docs.select("file_id", F.posexplode(F.split(F.col("text"), r"\r?\n")).alias("line_no", "_raw"))
-    line = F.regexp_replace("_raw", r"(?U)^\s+|\s+$", "")
+    line = unicode_trim("_raw")
     # The running header is the document's second line (the first after the
     # page marker). It is read with a window over the exploded lines, so the
     # text is split once per document, not once per line.
@@ -156,8 +156,8 @@ def labelled_records(lines: DataFrame) -> DataFrame:
         "block", F.sum(F.col("blank").cast("int")).over(_by_line().rowsBetween(Window.unboundedPreceding, 0)))
     content = blocks.where(~F.col("blank"))
     # The first colon splits label from value; both are trimmed.
-    label = F.regexp_replace(F.expr("substring(line, 1, instr(line, ':') - 1)"), r"(?U)^\s+|\s+$", "")
-    value = F.regexp_replace(F.expr("substring(line, instr(line, ':') + 1)"), r"(?U)^\s+|\s+$", "")
+    label = unicode_trim(F.expr("substring(line, 1, instr(line, ':') - 1)"))
+    value = unicode_trim(F.expr("substring(line, instr(line, ':') + 1)"))
     pairs = content.select(
         "file_id", "block", "line_no",
         F.when(F.instr("line", ":") > 0, label).alias("label"),

@@ -11,17 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitledger.functions.amounts import signed_amount
+from remitledger.functions.amounts import signed_amount, unicode_trim
 from remitledger.functions.dates import ENTRY_DATE_FORMATS, SHEET_DATE_FORMATS, parse_date
 
 CANONICAL_FIELDS = ["serial", "doc_number", "doc_date", "description", "amount"]
-_TRIM = r"(?U)^\s+|\s+$"
 ALIAS_ROW_LIMIT = 10000
 
 
 def _key(c: Column) -> Column:
     """Heading comparison key: trimmed, case ignored."""
-    return F.lower(F.regexp_replace(c, _TRIM, ""))
+    return F.lower(unicode_trim(c))
 
 
 def _blank_to_null(c: Column) -> Column:
@@ -52,7 +51,7 @@ def sheet_advice_lines(sheet_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     per_field = mapped.groupBy("sheet_row_id", "file_id", "row_no", "field").agg(
         F.min_by(F.col("cell.value"), F.col("cell_pos")).alias("value"))
     wide = per_field.groupBy("sheet_row_id", "file_id", "row_no").agg(
-        *[F.max(F.when(F.col("field") == f, _blank_to_null(F.regexp_replace("value", _TRIM, "")))).alias(f)
+        *[F.max(F.when(F.col("field") == f, _blank_to_null(unicode_trim("value")))).alias(f)
           for f in CANONICAL_FIELDS])
     keep = ((F.col("doc_number").isNotNull() | F.col("amount").isNotNull())
             & ~F.coalesce(F.lower(F.col("serial")) == "total", F.lit(False)))
@@ -72,7 +71,7 @@ def canonical_lines(entries: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     kv = entries.select("file_id", "run_id", "entry_idx", F.explode("fields").alias("k", "v"))
     mapped = (kv.join(alias_lookup(aliases), _key(F.col("k")) == F.col("_hkey"))
-              .withColumn("v", _blank_to_null(F.regexp_replace("v", _TRIM, "")))
+              .withColumn("v", _blank_to_null(unicode_trim("v")))
               .where(F.col("v").isNotNull()))
     per_field = mapped.groupBy("file_id", "run_id", "entry_idx", "field").agg(F.min_by("v", "k").alias("v"))
     wide = per_field.groupBy("file_id", "run_id", "entry_idx").agg(
