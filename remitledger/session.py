@@ -32,6 +32,9 @@ def build_session(master: str | None = None, app_name: str = "remitledger",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local") and "spark.sql.warehouse.dir" not in (extra_conf or {}):
+            # Local runs keep catalog folders out of the working directory.
+            builder = builder.config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="remitledger-warehouse-"))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
