@@ -45,7 +45,7 @@ def components(links: DataFrame) -> DataFrame:
     from their lineage in the shared checkpoint folder after each round.
     """
     a, b = (F.col(c) for c in links.columns[:2])
-    edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v")
+    edges = checkpointed(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v"))
     while True:
         edges = edges.mapInArrow(_forest, "u bigint, v bigint")
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))

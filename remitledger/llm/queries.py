@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from remitledger.llm import simhash
+from remitledger.llm import simhash, substrings
 from remitledger.llm.tables import corpus_table
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash over three-word shingles and its group of near copies (3 bits or fewer apart)."""
     return simhash.near_duplicates(corpus_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words, those removed as repeats of 20 words or more, and a digest of the rest."""
+    kept = substrings.without_repeats(corpus_table(spark, folder, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
