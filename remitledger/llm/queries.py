@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitledger.llm import simhash, substrings
+from remitledger.llm import licenses, mixing, neighbours, packing, quality, simhash, substrings
 from remitledger.llm.tables import corpus_table
 
 
@@ -18,3 +20,41 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words, those removed as repeats of 20 words or more, and a digest of the rest."""
     kept = substrings.without_repeats(corpus_table(spark, folder, "documents"), window=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and licence-like lines of each document."""
+    scanned = licenses.license_scan(corpus_table(spark, folder, "documents"))
+    starts = F.transform("places", lambda p: p["start"])
+    return scanned.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform("places", lambda p: p["label"]))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of each document, next to its source's size and target."""
+    sizes, pieces = mixing.mix(corpus_table(spark, folder, "documents"))
+    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    return sizes.join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens packed into sequences of 1024."""
+    packed = packing.packed_documents(corpus_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packed.withColumn("length", F.col("length").cast("long"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Length, symbol and repetition counts of each document, and whether it is kept."""
+    judged = quality.quality_verdicts(corpus_table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                         "n_span_words", "longest_repeat")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = corpus_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
