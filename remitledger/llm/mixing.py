@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitledger.llm.tables import checkpointed, with_offsets, word_count
+from remitledger.llm.tables import WORD, checkpointed, with_offsets, word_count
 
 
 def target_words(sizes: Sequence[int], weights: Sequence[float], share: float = 1.5, limit: float = 2.0) -> list[float]:
@@ -125,3 +125,19 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     parts = parts.select("source_no", "block", "doc_id", first.alias("first"), (last - first).alias("words"))
     pieces = filled.join(parts, ["source_no", "block"]).select("shard", "doc_id", "turn", "first", "words")
     return sizes.select("doc_id", "size", "source_size", "target"), pieces
+
+
+def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
+    """The mixed corpus as documents: a row for each turn in which a document is used, with the columns of ``documents``.
+
+    A document whose blocks are all taken in a turn is unchanged; else its text
+    is the words taken, in order, joined by spaces. See ``mix`` for the settings.
+    """
+    sizes, pieces = mix(documents, **settings)
+    used = pieces.groupBy("doc_id", "turn").agg(F.sum("words").alias("words"), F.array_sort(F.collect_list(F.struct("first", "words"))).alias("parts"))
+    used = used.join(sizes.select("doc_id", "size"), "doc_id").select(
+        F.col("doc_id").alias("_id"), F.when(F.col("words") < F.col("size"), F.col("parts")).alias("_parts"))
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    some = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")))), " ")
+    joined = documents.join(used.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"))
+    return joined.withColumn("text", F.when(F.col("_parts").isNull(), F.col("text")).otherwise(some)).select(*documents.columns)

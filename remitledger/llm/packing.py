@@ -213,7 +213,7 @@ def pack(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     rows = np.array(sorted(plan_packing(counts, max_tokens).rows), "i8").reshape(-1, 5)
     key = rows[:, 0] << 44 | rows[:, 1]
-    ranked = with_offsets(pieces.withColumn("_one", F.lit(1)), "length", ["doc_id", "piece"], "_one", "_rank").drop("_one")
+    ranked = with_offsets(pieces.withColumn("_one", F.lit(1)), "length", pieces.columns, "_one", "_rank").drop("_one")
 
     @F.pandas_udf("sequence_id bigint, offset bigint")
     def place(length, rank):

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitledger.llm import licenses, mixing, neighbours, packing, quality, simhash, substrings
+from remitledger.llm import language, licenses, lines, mixing, neighbours, packing, quality, simhash, substrings, toxicity
 from remitledger.llm.tables import corpus_table
 
 
@@ -58,3 +58,25 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = corpus_table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them and held out for the rest."""
+    documents, model = corpus_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language.identify(documents, *language.piece_chances(documents.where(~held_out), model), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the labelled ones."""
+    documents, labels = (corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    score = toxicity.scorer(*toxicity.learn(documents, labels.where(~held_out)))
+    scored = documents.select("doc_id", score("text").alias("score"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_duplicate_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the lines that nearly equal no earlier line."""
+    return lines.unique_lines(corpus_table(spark, folder, "documents"))
