@@ -182,7 +182,7 @@ def _out(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x) for x in columns.values()], names=list(columns))
 
 
-def without_repeats(documents: DataFrame, window: int = 20, rounds: int = 3) -> DataFrame:
+def without_repeats(documents: DataFrame, window: int = 20, rounds: int = 2) -> DataFrame:
     """Documents without the long passages that stand earlier in the corpus.
 
     A word goes if it lies in a run of ``window`` words that also starts earlier,
@@ -191,7 +191,7 @@ def without_repeats(documents: DataFrame, window: int = 20, rounds: int = 3) ->
     and ``kept`` (the words that stay, joined by one space).
 
     Recompression gives equal passages the same interior symbols. Each window is
-    represented by one of them, about one for six words, and only windows whose
+    represented by one of them, one for six words or so, and only windows whose
     symbol occurs again are compared as a whole, by 64-bit names. Both times a
     task sends one row for each name it meets, whatever the number of repeats, so
     a passage that a third of all documents share is no hot key.
@@ -214,6 +214,8 @@ def without_repeats(documents: DataFrame, window: int = 20, rounds: int = 3) ->
         for b in _batches(arrow, window):
             edges = np.zeros(len(b.words) + 1, "i4")
             for begin, (_, _, ranges) in zip(b.begin.tolist(), b.rows, strict=True):
+                if not ranges:
+                    continue
                 ends = np.array([(r["first"], r["last"] + 1) for r in ranges]) + begin
                 np.add.at(edges, ends[:, 0], 1)
                 np.add.at(edges, ends[:, 1], -1)
@@ -242,7 +244,8 @@ def without_repeats(documents: DataFrame, window: int = 20, rounds: int = 3) ->
     named = texts.mapInArrow(symbols, "key bigint, again boolean, doc_id bigint, first int, last int")
     shared = (named.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("again or n > 1")
               .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
-    compared = (texts.join(shared.hint("shuffle_hash"), "doc_id")
+    # Both joins keep all texts, so that they read the same exchange.
+    compared = (texts.join(shared.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "ranges")
                 .mapInArrow(windows, "key bigint, again boolean, doc_id bigint, start int"))
     earliest = Window.partitionBy("again", "key").orderBy("doc_id", "start")
     repeated = (compared.withColumn("n", F.row_number().over(earliest)).where("again or n > 1")
