@@ -7,13 +7,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from remitledger.llm.components import components
-from remitledger.llm.tables import checkpointed
+from remitledger.llm.tables import checkpointed, loosened, squeezed
 
 LETTERS_AT_ONCE = 2_000_000
 
@@ -101,25 +100,18 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
     wanted = (buckets.select("node").distinct().join(first, "node").select(F.col("first.doc_id").alias("doc_id"), F.struct("first.line", "node").alias("at"))
               .groupBy("doc_id").agg(F.collect_list("at").alias("at")))
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
-            small = [None if t.as_py() is None else squeeze(t.as_py().encode()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(small, pa.binary()), batch.column(2)], names=["doc_id", "packed", "rest"])
-
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loosen = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             nodes, lines = [], []
             for value, places in zip(batch.column(0), batch.column(1), strict=True):
-                own = loosen(value.as_py()).decode().split("\n")
+                own = loosened(value.as_py()).decode().split("\n")
                 for place in places.as_py():
                     nodes.append(place["node"])
                     lines.append(own[place["line"]])
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(lines, pa.string())], names=["node", "content"])
 
-    squeezed = texts.mapInArrow(packed, StructType().add("doc_id", "long").add("packed", "binary").add("rest", rest_type))
-    contents = checkpointed(squeezed.join(wanted.hint("shuffle_hash"), "doc_id").select("packed", "at")
+    small = texts.select("doc_id", squeezed(F.col("text")).alias("packed"), "rest")
+    contents = checkpointed(small.select("doc_id", "packed").join(wanted.hint("shuffle_hash"), "doc_id").select("packed", "at")
                             .mapInArrow(picked, "node bigint, content string").dropDuplicates(["node"]))
 
     def alike(pairs: DataFrame) -> DataFrame:
@@ -153,20 +145,19 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
                .where(F.struct("doc_id", "line") != F.col("kept")).groupBy("doc_id").agg(F.collect_list("line").alias("removed")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loosen = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
             for value, gone in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
                 if value.as_py() is None:
                     rows.append((None, 0, 0))
                     continue
-                lines, gone = loosen(value.as_py()).decode().split("\n"), set(gone or ())
+                lines, gone = loosened(value.as_py()).decode().split("\n"), set(gone or ())
                 rows.append(("\n".join(line for n, line in enumerate(lines) if n not in gone), len(lines), len(gone)))
             text, total, less = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(text, pa.string()), batch.column(3), pa.array(total, pa.int32()), pa.array(less, pa.int32())],
                                              names=["doc_id", "text", "rest", "n_lines", "n_removed"])
 
     out = StructType().add("doc_id", "long").add("text", "string").add("rest", rest_type).add("n_lines", "integer").add("n_removed", "integer")
-    stay = (squeezed.join(removed.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "packed", "removed", "rest").mapInArrow(cut, out))
+    stay = (small.join(removed.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "packed", "removed", "rest").mapInArrow(cut, out))
     return stay.select(*(F.col(f"rest.{c}") if c in others else c for c in documents.columns if c not in ("n_lines", "n_removed")),
                        "n_lines", "n_removed")

@@ -12,6 +12,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitledger.llm.tables import loosened, squeezed
+
 WORDS_AT_ONCE = 400_000
 NEVER = np.uint64(0xFFFF_FFFF_FFFF_FFFF)
 
@@ -151,12 +153,11 @@ class Batch:
 
 
 def _batches(arrow: Iterator[pa.RecordBatch], size: int) -> Iterator[Batch]:
-    """Texts of at least one window, some hundred thousand words at a time; a longer text stands alone."""
+    """Texts (squeezed) of at least one window, some hundred thousand words at a time; a longer text stands alone."""
     rows, total = [], 0
     for batch in arrow:
-        texts = batch.column(1).cast(pa.binary())
         for i, doc_id in enumerate(batch.column(0).to_pylist()):
-            words = (texts[i].as_py() or b"").split()
+            words = loosened(batch.column(1)[i].as_py()).split()
             if doc_id is None or len(words) < size:
                 continue
             rows.append((doc_id, words, *(column[i].as_py() for column in batch.columns[2:])))
@@ -168,14 +169,14 @@ def _batches(arrow: Iterator[pa.RecordBatch], size: int) -> Iterator[Batch]:
         yield Batch(rows, size)
 
 
-def _told_apart(name: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first of its name here, is there another here, a key): repeats get keys of their own, so that no key is frequent."""
+def _told_apart(name: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first of its name here, is there another here, a key): repeats get their document as key, so that no name is frequent."""
     order = np.argsort(name, kind="stable")
     new = np.concatenate(([True], name[order][1:] != name[order][:-1])) if len(name) else np.empty(0, bool)
     first, again = np.empty(len(name), bool), np.empty(len(name), bool)
     first[order] = new
     again[order] = ~(new & np.concatenate((new[1:], [True]))) if len(name) else new
-    return first, again, np.where(first, name, _mixed(name + np.arange(len(name), dtype="u8"))).view("i8")
+    return first, again, np.where(first, name.view("i8"), doc_id)
 
 
 def _out(**columns: np.ndarray) -> pa.RecordBatch:
@@ -200,13 +201,13 @@ def without_repeats(documents: DataFrame, window: int = 20, rounds: int = 2) ->
     than the window stay whole. Rows without a ``doc_id`` stay whole and remove
     nothing elsewhere. Rows with the same ``doc_id`` count as one document.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = documents.select(F.col("doc_id").cast("long"), squeezed(F.col("text").cast("string")).alias("text"))
 
     def symbols(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _batches(arrow, window):
             name, first, last = anchors(b.words, b.text, b.starts, window, rounds)
-            _, again, key = _told_apart(name)
             text = b.text[first]
+            _, again, key = _told_apart(name, b.ids[text])
             yield _out(key=key, again=again, doc_id=b.ids[text], first=(first - b.begin[text]).astype("i4"),
                        last=(last - b.begin[text]).astype("i4"))
 
@@ -220,14 +221,14 @@ def without_repeats(documents: DataFrame, window: int = 20, rounds: int = 2) ->
                 np.add.at(edges, ends[:, 0], 1)
                 np.add.at(edges, ends[:, 1], -1)
             at = np.flatnonzero((np.cumsum(edges)[:-1] > 0) & b.starts)
-            first, _, key = _told_apart(window_names(b.words, window)[at])
+            first, _, key = _told_apart(window_names(b.words, window)[at], b.ids[b.text[at]])
             yield _out(key=key, again=~first, doc_id=b.ids[b.text[at]], start=(at - b.begin[b.text[at]]).astype("i4"))
 
     def cut(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow:
-            raw, rows = batch.column(1).cast(pa.binary()), []
-            for i in range(len(raw)):
-                words = (raw[i].as_py() or b"").split()
+            rows = []
+            for i, text in enumerate(batch.column(1)):
+                words = loosened(text.as_py()).split()
                 n, starts = len(words), batch.column(2)[i].values
                 if starts is not None:
                     edges = np.zeros(n + window + 1, "i8")
