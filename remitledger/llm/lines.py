@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,11 @@ LETTERS_AT_ONCE = 2_000_000
 
 
 def signatures(lines: list[str], shingle: int, bands: int, rows: int) -> np.ndarray:
-    """MinHash band keys (one row for each line) over runs of ``shingle`` characters; a shorter line is one run."""
+    """MinHash signatures over runs of ``shingle`` characters, one row for each line; a shorter line is one run.
+
+    A row has a key for each band and then three numbers that hold three bits of
+    each minimum, by which two signatures are compared as a whole.
+    """
     lengths = np.array([max(shingle, len(line)) for line in lines])
     letters = np.frombuffer("".join(line.ljust(shingle, "\0") for line in lines).encode("utf-32-le", "surrogatepass"), "<u4")
     key = np.zeros(len(letters) - shingle + 1, "u4")
@@ -30,12 +35,15 @@ def signatures(lines: list[str], shingle: int, bands: int, rows: int) -> np.ndar
     begin = np.cumsum(lengths) - lengths
     edges = np.stack([begin, begin + lengths - shingle + 1], axis=1).ravel()[:-1]
     dice = np.random.default_rng(7).integers(1, 2**32, (bands * rows, 2), dtype="u4") | np.array([1, 0], "u4")
-    out = np.zeros((bands, len(lines)), "u8")
+    out, bits = np.zeros((bands, len(lines)), "u8"), np.zeros((3, len(lines)), "u8")
     for i, (a, b) in enumerate(dice):
         least = np.minimum.reduceat(key * a + b, edges)[::2]
         out[i // rows] = (out[i // rows] ^ least) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(i)
         out[i // rows] ^= out[i // rows] >> np.uint64(29)
-    return out.T
+        mixed = least * np.uint32(0x9E3779B1)
+        for k in range(3):
+            bits[k] |= (mixed >> np.uint32(29 + k) & np.uint32(1)).astype("u8") << np.uint64(i % 64)
+    return np.concatenate([out, bits]).T
 
 
 def _runs(line: str, shingle: int) -> set[str]:
@@ -56,8 +64,10 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
     Equal lines are collapsed first. Two lines that agree in one of ``bands``
     parts of their MinHash signature are candidates (at the default values 99.5 %
     of pairs at the similarity asked for, more above it). Candidates are compared
-    exactly: first every line with one line of its bucket, then only pairs of a
-    bucket that are not yet connected. So a bucket of thousands of alike lines
+    exactly: first every line with the commonest one of its bucket, of which the
+    others tend to be variants, then only pairs of a bucket that are not yet
+    connected and whose whole signatures agree as far as alike lines' do (but for
+    one pair in some hundreds at the similarity asked for). So a bucket of thousands of alike lines
     costs as many comparisons as it has lines. Texts travel compressed.
     """
     others = [c for c in documents.columns if c not in ("doc_id", "text", "n_lines", "n_removed")]
@@ -93,9 +103,10 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
 
     held = checkpointed(texts.select("doc_id", "text").mapInArrow(signed, "node bigint, doc_id bigint, line int, keys array<bigint>"))
     first = held.groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
-    keyed = held.where("keys is not null").select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("tail")).where("head < tail")
-    buckets = checkpointed(keyed.join(shared, "key").select("key", "node", "head").distinct())
+    keyed = held.where("keys is not null").select("node", F.explode(F.slice("keys", 1, bands)).alias("key"))
+    keyed = keyed.groupBy("key", "node").agg(F.count("*").alias("n"))
+    shared = keyed.groupBy("key").agg(F.max(F.struct("n", "node")).alias("most"), F.count("*").alias("nodes")).where("nodes > 1")
+    buckets = checkpointed(keyed.join(shared, "key").select("key", "node", F.col("most.node").alias("head")))
 
     wanted = (buckets.select("node").distinct().join(first, "node").select(F.col("first.doc_id").alias("doc_id"), F.struct("first.line", "node").alias("at"))
               .groupBy("doc_id").agg(F.collect_list("at").alias("at")))
@@ -116,15 +127,15 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
 
     def alike(pairs: DataFrame) -> DataFrame:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            last, head = None, set()
-            for batch in batches:
-                same = []
-                for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                    if b != last:
-                        last, head = b, _runs(b, shingle)
-                    own = _runs(a, shingle)
-                    both = len(own & head)
-                    same.append(both >= similarity * (len(own) + len(head) - both))
+            for batch in batches:  # ordered by the first line, so that its runs are listed once
+                runs = lru_cache(maxsize=500)(lambda line: _runs(line, shingle))
+                first, second = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+                same = [False] * len(first)
+                for k in sorted(range(len(first)), key=first.__getitem__):
+                    own, other = runs(first[k]), runs(second[k])
+                    if min(len(own), len(other)) >= similarity * max(len(own), len(other)):
+                        both = len(own & other)
+                        same[k] = both >= similarity * (len(own) + len(other) - both)
                 yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(same, pa.bool_()))
 
         own, other = contents.toDF("a", "x"), contents.toDF("b", "y")
@@ -134,8 +145,14 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
     groups = components(links)
     member = buckets.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
     apart = member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    member = checkpointed(member.join(apart, "key"))
-    rest = (member.toDF("key", "a", "i").join(member.toDF("key", "b", "j"), "key").where("i < j").select("a", "b").distinct()
+    bits = held.where("keys is not null").select("node", F.slice("keys", bands + 1, 3).alias("bits")).dropDuplicates(["node"])
+    member = checkpointed(member.join(apart, "key").join(bits, "node").select("key", "node", "group", "bits"))
+    x, y = F.col("x"), F.col("y")
+    differ = F.bit_count(x[0].bitwiseXOR(y[0]).bitwiseOR(x[1].bitwiseXOR(y[1])).bitwiseOR(x[2].bitwiseXOR(y[2])))
+    share = (1 - similarity) * 7 / 8  # of the minima, expected to differ in these bits at the similarity asked for
+    most = bands * rows * share + 3 * (bands * rows * share * (1 - share)) ** 0.5
+    rest = (member.toDF("key", "a", "i", "x").join(member.toDF("key", "b", "j", "y"), "key").where((F.col("i") < F.col("j")) & (differ <= most))
+            .select("a", "b").distinct()
             .join(buckets.select(F.col("node").alias("a"), F.col("head").alias("b")), ["a", "b"], "left_anti"))
     groups = components(links.unionByName(alike(rest)))
 
