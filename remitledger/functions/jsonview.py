@@ -52,12 +52,16 @@ VIEW = StructType([
 ])
 
 
+class Number(str):
+    """A JSON number exactly as it was written."""
+
+
 def kind_of(value) -> str:
     if value is None:
         return "null"
     if isinstance(value, bool):
         return "boolean"
-    if isinstance(value, (int, float)):
+    if isinstance(value, (Number, int, float)):
         return "number"
     if isinstance(value, str):
         return "string"
@@ -68,10 +72,16 @@ def kind_of(value) -> str:
 
 def render(value) -> str | None:
     """A value as text: strings as is, null as None, the rest as JSON text."""
-    if value is None:
-        return None
-    if isinstance(value, str):
-        return value
+    return value if value is None or isinstance(value, str) else _as_json(value)
+
+
+def _as_json(value) -> str:
+    if isinstance(value, Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ", ".join(f"{_as_json(k)}: {_as_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ", ".join(map(_as_json, value)) + "]"
     return json.dumps(value, ensure_ascii=False)
 
 
@@ -99,7 +109,7 @@ def view(text: str | None) -> dict | None:
     if text is None:
         return None
     try:
-        value = json.loads(text)
+        value = json.loads(text, parse_int=Number, parse_float=Number)
     except (ValueError, RecursionError):
         return {"kind": None, "text": None, "members": None}
     if isinstance(value, dict):

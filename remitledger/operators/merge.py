@@ -61,14 +61,14 @@ def null_profile(rows: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(rows.columns)}, {stack}) as (column_name, n_null)")
 
 
-def approx_invoice_cardinality(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct invoice numbers per payer with HyperLogLog++.
+def approx_invoice_cardinality(rows: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct invoice numbers per payer with HyperLogLog sketches.
 
-    With a relative standard deviation of 1%, estimates fall well within 5%
-    of the exact count; sketches merge map-side, so a payer holding a tenth
-    of all rows costs one small sketch per task, not a shuffle of its rows.
-    HLL++ counts small sets exactly in its sparse mode.
+    At 2**14 registers the standard error is under 1%, and a hundred or fewer
+    numbers are counted to within one. Sketches merge map-side, so a payer
+    holding a tenth of all rows costs one small sketch per task, not a shuffle of
+    its rows.
     """
-    return (rows.where(F.col("invoice_number").isNotNull())
-            .groupBy("customer_name")
-            .agg(F.approx_count_distinct("invoice_number", rsd).cast("double").alias("n_invoices_est")))
+    sketch = F.hll_sketch_agg("invoice_number", log2_size)
+    return (rows.where(F.col("invoice_number").isNotNull()).groupBy("customer_name")
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_invoices_est")))

@@ -103,6 +103,12 @@ def infer(requests: DataFrame, backend_factory: Callable[[], Backend], prompt_co
     if partitions:
         requests = requests.repartition(partitions)
 
+    def answered(call: Backend, prompt: str) -> tuple[str | None, str | None]:
+        try:
+            return call([prompt])[0]
+        except Exception as exc:
+            return None, f"{type(exc).__name__}: {exc}"
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         call = backend_factory()
         for pdf in batches:
@@ -110,8 +116,8 @@ def infer(requests: DataFrame, backend_factory: Callable[[], Backend], prompt_co
             t0 = time.monotonic()
             try:
                 results = call(prompts)
-            except Exception as exc:  # a failing backend fails its requests, not the job
-                results = [(None, f"{type(exc).__name__}: {exc}")] * len(prompts)
+            except Exception:  # one bad request must not fail the others
+                results = [answered(call, prompt) for prompt in prompts]
             elapsed = int((time.monotonic() - t0) * 1000 / max(len(prompts), 1))
             out = pdf[keep_names].copy()
             out["reply"] = [r for r, _ in results]

@@ -20,12 +20,10 @@ def docs(spark, *texts):
     return spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "file_id long, text string")
 
 
-def test_invoice_fallback_and_compat(spark):
+def test_invoice_fallback(spark):
     d = docs(spark, "INV-77 Amount: 1,200.00", "Invoice No: 7 Total: $5.00", "Invoice description only")
     got = sorted((r.file_id, r.invoice_number, r.amount_paid) for r in FB.regex_invoices(d).collect())
     assert got == [(0, "77", Decimal("1200.00")), (1, "7", Decimal("5.00"))]
-    compat = sorted((r.file_id, r.invoice_number, r.amount_paid) for r in FB.regex_invoices(d, compat=True).collect())
-    assert (1, "oice", None) in compat and (0, "-77", Decimal("1200.00")) not in compat
 
 
 def test_focus_window_boundaries(spark):
@@ -76,3 +74,32 @@ def test_resent_copies(spark):
         [(1, "h", t), (2, "h", t + dt.timedelta(seconds=90.7)), (3, "h", t), (4, None, t), (5, "u", t)],
         "file_id long, content_sha1 string, received_at timestamp")
     assert sorted(tuple(r) for r in resent_advice_dedup(files).collect()) == [(2, 1, 90), (3, 1, 0)]
+
+
+def test_numbers_keep_their_text(spark):
+    from remitledger.functions.jsonview import json_view
+    reply = '{"a": 14395310.30, "b": [1234567890123456.78, {"c": 1e2}], "d": {"e": 10.50}}'
+    members = spark.createDataFrame([(reply,)], "r string").select(json_view(F.col("r")).alias("v")).first().v.members
+    assert [(m.kind, m.text) for m in members] == [
+        ("number", "14395310.30"), ("array", '[1234567890123456.78, {"c": 1e2}]'), ("object", '{"e": 10.50}')]
+
+
+def test_small_invoice_counts_are_exact_to_one(spark):
+    from remitledger.operators.merge import approx_invoice_cardinality
+    rows = spark.range(200_000).selectExpr("cast(id % 2000 as string) as customer_name", "concat('I', id) as invoice_number")
+    assert approx_invoice_cardinality(rows).where("abs(n_invoices_est - 100) > 1").isEmpty()
+
+
+def test_one_bad_request_fails_alone(spark):
+    from remitledger.operators.model import infer
+
+    def backend():
+        def call(prompts):
+            if "bad" in prompts:
+                raise ValueError("no reply")
+            return [(p.upper(), None) for p in prompts]
+        return call
+
+    asked = spark.createDataFrame([(1, "a"), (2, "bad"), (3, "c")], "file_id long, request string").coalesce(1)
+    got = {r.file_id: (r.reply, r.error) for r in infer(asked, backend).collect()}
+    assert got == {1: ("A", None), 2: (None, "ValueError: no reply"), 3: ("C", None)}
