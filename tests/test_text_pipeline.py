@@ -124,11 +124,16 @@ def test_rows_match_bruteforce(spark, data_dir, which):
     assert got == want
 
 
+def _headers(built):
+    return {r.file_id: r.asDict() for r in built.header.collect()}
+
+
 @pytest.mark.parametrize("which", ["odd", "sf0.001"])
 def test_ledger_matches_bruteforce(spark, data_dir, which):
     pages = read_table(spark, f"{data_dir}/{which}", "advice_pages")
-    want = sorted(B.ledger(_rows(pages)), key=lambda t: (t[0], t[1]))
-    got = sorted((tuple(r) for r in advice.build(pages).ledger.collect()), key=lambda t: (t[0], t[1]))
+    built = advice.build(pages)
+    want = sorted(B.ledger(_rows(pages), _headers(built)), key=lambda t: (t[0], t[1]))
+    got = sorted((tuple(r) for r in built.ledger.collect()), key=lambda t: (t[0], t[1]))
     assert got == want
 
 
@@ -137,17 +142,25 @@ def test_headers_match_bruteforce(spark, data_dir, which):
     pages = read_table(spark, f"{data_dir}/{which}", "advice_pages")
     docs = B.assemble(_rows(pages))
     fr = advice.build(pages)
-    got = {r.file_id: r.asDict() for r in fr.metadata.collect()}
+    got, hdr = {r.file_id: r.asDict() for r in fr.metadata.collect()}, _headers(fr)
     for f, d in docs.items():
         if not d["text"]:
             continue
-        want = B.global_metadata(d["text"])
+        want = B.global_metadata(d["text"], hdr[f])
         have = {k: v for k, v in got[f].items() if k != "file_id"}
         assert have == want, f
-    hdr = {r.file_id: r.asDict() for r in fr.header.collect()}
-    for f, d in docs.items():
-        have = {k: v for k, v in hdr[f].items() if k != "file_id"}
-        assert have == B.extract_header(d["text"]), f
+
+
+def test_header_fields(spark):
+    texts = ["Remittance Advice - Acme Soap Ltd Payment# 700\nPayment date: 02-MAR-2024\nPayment currency: INR",
+             "PA Number: 12\nDate: 03/04/2024\nClient Name: Foo & Sons\nAmount (EUR)\nCurrency: USD",
+             "Payee: Bar\nPayment Advice No: 9\npayment DATE: 1 May", "nothing of use"]
+    pages = _pages(spark, [(i, i, 1, 1, text, None, T0) for i, text in enumerate(texts)])
+    got = _headers(advice.build(pages))
+    fields = "payment_advice_no", "payment_date", "customer_name", "currency"
+    assert [tuple(got[i][f] for f in fields) for i in range(4)] == [
+        ("700", "02-MAR-2024", "Acme Soap Ltd", "INR"), ("12", "03/04/2024", "Foo & Sons", "USD"),
+        ("9", None, "Bar", None), (None, None, None, None)]
 
 
 def test_labelled_records(spark):
@@ -180,7 +193,8 @@ def test_tds_by_invoice_matches_bruteforce(spark, small_dir):
 
     from remitledger.plans.advice_queries import tds_by_invoice
 
-    ledger = B.ledger(_rows(read_table(spark, small_dir, "advice_pages")))
+    pages = read_table(spark, small_dir, "advice_pages")
+    ledger = B.ledger(_rows(pages), _headers(advice.build(pages)))
     tds = defaultdict(lambda: Decimal("0"))
     for r in ledger:
         if r[7] == "TDS" and not r[11] and r[9] and "-TDS" in r[9]:
