@@ -25,7 +25,7 @@ class Pieces:
     Number 0 stands for any letter that is no piece of its own.
     """
 
-    def __init__(self, model_file: str, longest: int = 8) -> None:
+    def __init__(self, model_file: str, longest: int = 6) -> None:
         model = SentencePieceProcessor(model_file=model_file)
         known = (model.id_to_piece(i) for i in range(model.vocab_size()))
         self.names = sorted({p for p in known if len(p) <= longest and p == p.lower() and (p == START or p.removeprefix(START).isalpha())})
@@ -188,7 +188,7 @@ def identify(documents: DataFrame, languages: list[str], chances: np.ndarray, mo
                 ids.append(doc_id)
                 texts.append(LETTERS.findall((text.as_py() or "").lower()))
                 held += len(texts[-1])
-                if held >= 500_000:
+                if held >= 1_000_000:
                     yield scored(ids, texts)
                     ids, texts, held = [], [], 0
         if ids:
