@@ -63,11 +63,12 @@ def phrase_places(documents: DataFrame, phrases: dict[str, str] = PHRASES) -> Da
     lowered = _words(F.translate(text, UPPER, LOWER))
     struct = "array<struct<start:int,label:string>>"
 
-    def labelled(phrase: str, label: str) -> Column:
-        starts = F.when(F.size(lowered) >= len(phrase.split()), _places(lowered, phrase))
+    def labelled(words: Column, phrase: str, label: str) -> Column:
+        starts = F.when(F.size(words) >= len(phrase.split()), _places(words, phrase))
         return F.coalesce(F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(label).alias("label"))), F.array().cast(struct))
 
-    places = F.concat(*(labelled(phrase, label) for phrase, label in phrases.items()))
+    # An array of one array binds the words to a name; else they would be cut again for every place.
+    places = F.flatten(F.transform(F.array(lowered), lambda words: F.concat(*(labelled(words, p, label) for p, label in phrases.items()))))
     return documents.select(
         "doc_id", F.regexp_count(text, F.lit(f"[{LETTERS}]+")).cast("long").alias("n_words"),
         F.when(text.rlike(f"(?i)(?<![{LETTERS}])({either})(?![{LETTERS}])"), places).otherwise(F.array()).cast(struct).alias("places"))
