@@ -39,7 +39,9 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("at_once", [10, 100_000])
+def test_components_of_a_long_chain(spark, monkeypatch, at_once):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", at_once)
     links = [(i + 1, i) for i in range(1, 60)] + [(100, 101), (7, 7), (None, 3)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert found == {i: 1 for i in range(2, 61)} | {101: 100}
