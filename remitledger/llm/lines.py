@@ -16,6 +16,29 @@ from remitledger.llm.components import components
 from remitledger.llm.tables import checkpointed, loosened, squeezed
 
 LETTERS_AT_ONCE = 2_000_000
+MAP_WORDS = 16  # 64-bit words in the map of a line's runs
+
+
+def _run_keys(text: str, shingle: int) -> np.ndarray:
+    """A 32-bit key for the run of ``shingle`` characters at each place of a text."""
+    letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    key = np.zeros(len(letters) - shingle + 1, "u4")
+    for k in range(shingle):
+        key = key * np.uint32(0x01000193) + letters[k:len(key) + k]
+    key ^= key >> np.uint32(15)
+    key *= np.uint32(0x2C1B3C6D)
+    return key ^ (key >> np.uint32(12))
+
+
+def run_map(line: str, shingle: int) -> list[int]:
+    """A map of 1024 bits in which every run of a line sets one.
+
+    A bit that only one of two lines sets stands for at least one run that only
+    that line has, so the bits that differ never outnumber the runs that differ.
+    """
+    held = np.zeros(64 * MAP_WORDS, bool)
+    held[_run_keys(line.ljust(shingle, "\0"), shingle) % (64 * MAP_WORDS)] = True
+    return np.packbits(held).view("i8").tolist()
 
 
 def signatures(lines: list[str], shingle: int, bands: int, rows: int) -> np.ndarray:
@@ -25,13 +48,7 @@ def signatures(lines: list[str], shingle: int, bands: int, rows: int) -> np.ndar
     each minimum, by which two signatures are compared as a whole.
     """
     lengths = np.array([max(shingle, len(line)) for line in lines])
-    letters = np.frombuffer("".join(line.ljust(shingle, "\0") for line in lines).encode("utf-32-le", "surrogatepass"), "<u4")
-    key = np.zeros(len(letters) - shingle + 1, "u4")
-    for k in range(shingle):
-        key = key * np.uint32(0x01000193) + letters[k:len(key) + k]
-    key ^= key >> np.uint32(15)
-    key *= np.uint32(0x2C1B3C6D)
-    key ^= key >> np.uint32(12)
+    key = _run_keys("".join(line.ljust(shingle, "\0") for line in lines), shingle)
     begin = np.cumsum(lengths) - lengths
     edges = np.stack([begin, begin + lengths - shingle + 1], axis=1).ravel()[:-1]
     dice = np.random.default_rng(7).integers(1, 2**32, (bands * rows, 2), dtype="u4") | np.array([1, 0], "u4")
@@ -66,9 +83,10 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
     of pairs at the similarity asked for, more above it). Candidates are compared
     exactly: first every line with the commonest one of its bucket, of which the
     others tend to be variants, then only pairs of a bucket that are not yet
-    connected and whose whole signatures agree as far as alike lines' do (but for
-    one pair in some hundreds at the similarity asked for). So a bucket of thousands of alike lines
-    costs as many comparisons as it has lines. Texts travel compressed.
+    connected, whose whole signatures agree as far as alike lines' do (but for one
+    pair in some hundreds at the similarity asked for) and whose maps of runs allow
+    the similarity (no pair is lost by these). So a bucket of thousands of alike
+    lines costs as many comparisons as it has lines. Texts travel compressed.
     """
     others = [c for c in documents.columns if c not in ("doc_id", "text", "n_lines", "n_removed")]
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
@@ -119,11 +137,13 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
                 for place in places.as_py():
                     nodes.append(place["node"])
                     lines.append(own[place["line"]])
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(lines, pa.string())], names=["node", "content"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes, pa.int64()), pa.array(lines, pa.string()), pa.array([len(_runs(line, shingle)) for line in lines], pa.int32()),
+                 pa.array([run_map(line, shingle) for line in lines], pa.list_(pa.int64()))], names=["node", "content", "runs", "map"])
 
     small = texts.select("doc_id", squeezed(F.col("text")).alias("packed"), "rest")
     contents = checkpointed(small.select("doc_id", "packed").join(wanted.hint("shuffle_hash"), "doc_id").select("packed", "at")
-                            .mapInArrow(picked, "node bigint, content string").dropDuplicates(["node"]))
+                            .mapInArrow(picked, "node bigint, content string, runs int, map array<bigint>").dropDuplicates(["node"]))
 
     def alike(pairs: DataFrame) -> DataFrame:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +158,7 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
                         same[k] = both >= similarity * (len(own) + len(other) - both)
                 yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-        own, other = contents.toDF("a", "x"), contents.toDF("b", "y")
+        own, other = (contents.select("node", "content").toDF(*names) for names in (("a", "x"), ("b", "y")))
         return pairs.join(own, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
 
     links = checkpointed(alike(buckets.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()))
@@ -146,12 +166,16 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
     member = buckets.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
     apart = member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     bits = held.where("keys is not null").select("node", F.slice("keys", bands + 1, 3).alias("bits")).dropDuplicates(["node"])
-    member = checkpointed(member.join(apart, "key").join(bits, "node").select("key", "node", "group", "bits"))
+    member = checkpointed(member.join(apart, "key").join(bits, "node").join(contents.drop("content"), "node")
+                          .select("key", "node", "group", "bits", "runs", "map"))
     x, y = F.col("x"), F.col("y")
     differ = F.bit_count(x[0].bitwiseXOR(y[0]).bitwiseOR(x[1].bitwiseXOR(y[1])).bitwiseOR(x[2].bitwiseXOR(y[2])))
     share = (1 - similarity) * 7 / 8  # of the minima, expected to differ in these bits at the similarity asked for
     most = bands * rows * share + 3 * (bands * rows * share * (1 - share)) ** 0.5
-    rest = (member.toDF("key", "a", "i", "x").join(member.toDF("key", "b", "j", "y"), "key").where((F.col("i") < F.col("j")) & (differ <= most))
+    apart_runs = sum((F.bit_count(F.col("xmap")[k].bitwiseXOR(F.col("ymap")[k])) for k in range(MAP_WORDS)), F.lit(0))
+    may = apart_runs * (1 + similarity) <= (F.col("xruns") + F.col("yruns")) * (1 - similarity) + 1e-6
+    rest = (member.toDF("key", "a", "i", "x", "xruns", "xmap").join(member.toDF("key", "b", "j", "y", "yruns", "ymap"), "key")
+            .where((F.col("i") < F.col("j")) & (differ <= most) & may)
             .select("a", "b").distinct()
             .join(buckets.select(F.col("node").alias("a"), F.col("head").alias("b")), ["a", "b"], "left_anti"))
     groups = components(links.unionByName(alike(rest)))
