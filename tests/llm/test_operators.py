@@ -86,11 +86,17 @@ def test_first_of_similar_lines_stays(documents, texts):
 
 def test_license_labels(documents):
     got = {r.doc_id: ([tuple(p) for p in r.places], r.labels) for r in licenses.license_scan(documents).collect()}
-    assert got[38] == ([(1, "mit")], ["mit"])
+    assert got[38] == ([(0, "mit")], ["mit"])
     assert got[39] == ([(3, "apache-2")], ["apache-2"])
     assert got[30] == got[33] == ([], [])
 
 
+def test_a_licence_that_is_only_mentioned_is_no_notice(spark):
+    table = spark.createDataFrame([(1, "For details see the MIT License"), (2, "Free under the MIT License")], "doc_id bigint, text string")
+    got = {r.doc_id: ([tuple(p) for p in r.places], r.labels, r.score) for r in licenses.license_scan(table).collect()}
+    assert got == {1: ([], [], 0.0), 2: ([(1, "mit")], ["mit"], 1.0)}
+
+
 def test_targets_stop_at_twice_the_size():
     assert mixing.target_words([100, 100, 1000], [5, 2, 1]) == [200, 200, 1400]
     assert mixing.target_words([0, 0], [5, 2]) == [0, 0]
