@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,33 +76,59 @@ def phrase_places(documents: DataFrame, phrases: dict[str, str] = PHRASES) -> Da
 
 
 def similar_notices(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.9) -> DataFrame:
-    """Every line of every text that holds at least ``threshold`` of a template's distinct words.
-
-    Returns ``doc_id``, ``line``, ``label`` and ``containment``. Only words that
-    some template has can count, so a line is reduced to those at once. They are
-    ordered by how many lines of the whole corpus have them, rarest first. A line
-    and a template that share enough must share one of their first few words in
-    that order; lines are joined to templates on these only, if both are long
-    enough and enough words are left behind the shared one, and what remains is
-    counted exactly. Templates are a fixed list, so their table is broadcast.
+    """Every place in a text that holds at least ``threshold`` of a template's distinct words.
+
+    Returns ``doc_id``, ``line``, ``label`` and ``containment``. A notice may be
+    wrapped anywhere, so what is compared with a template is a block: a line and
+    as many words after it as the template has, less one. ``line`` is the one
+    that the block begins with. Texts that lack the words of every template are
+    left out first. Only words that some template has can count, so a block is
+    reduced to those. They are ordered by how many blocks of the whole corpus
+    have them, rarest first. A block and a template that share enough must share
+    one of their first few words in that order; blocks are joined to templates
+    on these only, if both are long enough and enough words are left behind the
+    shared one, and what remains is counted exactly. Templates are a fixed list,
+    so their table is broadcast.
     """
-    sets = [(sorted({w for w in "".join(c if c.isalnum() else " " for c in text.lower()).split()}), label) for text, label in templates]
-    vocabulary = F.array(*(F.lit(w) for w in sorted({w for words, _ in sets for w in words})))
-    least = min(math.ceil(threshold * len(words)) for words, _ in sets)
-    lines = documents.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "text"))
-    held = F.array_intersect(vocabulary, F.split("text", f"[^{LETTERS}]+"))
-    lines = checkpointed(lines.select("doc_id", "line", held.alias("held")).where(F.size("held") > 0))
-    spread = {r.word: r.n for r in lines.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
-
-    order = sorted({w for words, _ in sets for w in words}, key=lambda w: (spread.get(w, 0), w))
+    texts = [("".join(c if c.isalnum() else " " for c in text.lower()).split(), label) for text, label in templates]
+    sets = [(sorted(set(words)), len(words), label) for words, label in texts]
+    vocabulary = F.array(*(F.lit(w) for w in sorted({w for words, _, _ in sets for w in words})))
+    needs = [math.ceil(threshold * len(words)) for words, _, _ in sets]
+    least, reach = min(needs), max(length for _, length, _ in sets) - 1
+
+    def enough(held: Column) -> Column:
+        return reduce(Column.__or__, (F.size(F.array_intersect(F.array(*map(F.lit, words)), held)) >= need
+                                      for (words, _, _), need in zip(sets, needs, strict=True)))
+
+    # An array of one array binds it to a name; else it would be made again wherever it is used.
+    known = documents.select("doc_id", F.lower("text").alias("text")).where(
+        F.exists(F.array(F.array_intersect(vocabulary, F.split("text", f"[^{LETTERS}]+"))), enough))
+    lines = F.transform(F.split("text", "\n"), lambda text, line: F.struct(line.alias("line"), _words(text).alias("words")))
+    lines = F.filter(lines, lambda line: F.size(line["words"]) > 0)
+
+    def blocks(lines: Column) -> Column:
+        """Each line with the words after it; every line counted here has a word, so ``reach`` lines are enough."""
+        starts = F.transform(lines, lambda line: F.slice(line["words"], 1, reach))
+        return F.flatten(F.transform(F.array(starts), lambda starts: F.transform(lines, lambda line, i: F.struct(
+            line["line"].alias("line"), F.array_intersect(vocabulary, line["words"]).alias("own"),
+            F.slice(F.flatten(F.slice(starts, i + 2, reach)), 1, reach).alias("after")))))
+
+    found = F.flatten(F.transform(F.array(lines), blocks))
+    found = known.select("doc_id", F.inline(found))
+    found = found.withColumn("held", F.array_intersect(vocabulary, F.concat("own", "after")))
+    found = checkpointed(found.where(F.size("held") >= least))
+    spread = {r.word: r.n for r in found.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
+
+    order = sorted({w for words, _, _ in sets for w in words}, key=lambda w: (spread.get(w, 0), w))
     heads = []
-    for k, (words, label) in enumerate(sets):
-        words, need = sorted(words, key=order.index), math.ceil(threshold * len(words))
-        heads += [(w, k, label, words, need, len(words) - p - 1) for p, w in enumerate(words[:len(words) - need + 1])]
+    for k, ((words, length, label), need) in enumerate(zip(sets, needs, strict=True)):
+        words = sorted(words, key=order.index)
+        heads += [(w, k, label, words, length, need, len(words) - p - 1) for p, w in enumerate(words[:len(words) - need + 1])]
     heads = documents.sparkSession.createDataFrame(
-        heads, "word string, template int, label string, words array<string>, need int, behind int")
-    sized = lines.where(F.size("held") >= least).withColumn("held", F.array_intersect(F.array(*map(F.lit, order)), "held"))
-    shared = F.size(F.array_intersect("words", "held"))
+        heads, "word string, template int, label string, words array<string>, length int, need int, behind int")
+    sized = found.withColumn("held", F.array_intersect(F.array(*map(F.lit, order)), "held"))
+    block = F.concat("own", F.slice("after", 1, F.col("length") - 1))
+    shared = F.size(F.array_intersect("words", block))
     return (sized.select("*", F.posexplode("held").alias("at", "word")).where(F.col("at") <= F.size("held") - least)
             .join(F.broadcast(heads), "word")
             .where((F.size("held") >= F.col("need")) & (F.col("at") <= F.size("held") - F.col("need"))
@@ -115,10 +142,10 @@ def license_scan(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Licences that each document names.
 
     Returns ``doc_id``, ``n_words``, ``places`` (start and label of each exact
-    phrase), ``labels`` (of phrases and similar lines, distinct and sorted) and
+    phrase), ``labels`` (of phrases and similar places, distinct and sorted) and
     ``score``: 1 with a phrase, else the largest containment of a template, else
     0. A NULL text is empty. Rows with the same ``doc_id`` share the labels of
-    their lines. Built on SQL functions alone.
+    their similar places. Built on SQL functions alone.
     """
     similar = similar_notices(documents, threshold=threshold).groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set("label").alias("found"), F.max("containment").alias("containment"))

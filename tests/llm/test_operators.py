@@ -97,6 +97,17 @@ def test_a_licence_that_is_only_mentioned_is_no_notice(spark):
     assert got == {1: ([], [], 0.0), 2: ([(1, "mit")], ["mit"], 1.0)}
 
 
+def test_notices_wrapped_over_lines(spark):
+    """The last text has the words of a notice, but too far apart."""
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           'of this software and associated documentation files (the "Software"), to deal\nin the Software')
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+           "#\n# the Free Software Foundation, either version 3")
+    texts = ["Copyright\n\n" + mit, mit.replace(" ", "\r\n"), gpl, "x\nLicensed under\nCC BY-SA 4.0", "Licensed under" + "\nw" * 9 + "\nCC BY-SA 4.0"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.labels for r in licenses.license_scan(table).collect()} == {0: ["mit"], 1: ["mit"], 2: ["gpl"], 3: ["cc-by-sa"], 4: []}
+
+
 def test_targets_stop_at_twice_the_size():
     assert mixing.target_words([100, 100, 1000], [5, 2, 1]) == [200, 200, 1400]
     assert mixing.target_words([0, 0], [5, 2]) == [0, 0]
