@@ -7,7 +7,7 @@ from base64 import b64decode
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +20,16 @@ from remitledger.llm.tables import checkpointed, with_offsets
 # How the byte-level BPE vocabulary cuts a text before merging bytes.
 PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# A marker in a text that is one token of its own; its id follows those of the vocabulary.
+MARKER = "<|endoftext|>"
+
 
 @lru_cache(maxsize=2)
 def encoder(ranks_file: str) -> tiktoken.Encoding:
     """The vocabulary of a ``.tiktoken`` file: base64 bytes and rank on each line. Kept while a worker lives."""
     with open(ranks_file, "rb") as lines:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={MARKER: len(ranks)})
 
 
 def token_pieces(documents: DataFrame, ranks_file: str, max_tokens: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:
@@ -41,7 +44,7 @@ def token_pieces(documents: DataFrame, ranks_file: str, max_tokens: int = 1024,
     schema = "doc_id bigint, piece int, start bigint, length int, ids_crc32 bigint"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_file).encode_ordinary
+        encode = partial(encoder(ranks_file).encode, allowed_special="all")
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part, rows = batch.slice(at, 500), []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -9,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from remitledger.llm import components, licenses, lines, mixing, neighbours, packing, quality, simhash, substrings, toxicity
 
@@ -147,6 +149,18 @@ def test_quality_counts(documents, texts):
             assert r.longest_repeat == 5998 and not r.kept
 
 
+def test_token_ids_equal_those_of_the_full_tokenizer(spark, texts):
+    folder = os.environ["TOKENIZER_DIR"]
+    full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = texts | {50: "one <|endoftext|> two", 51: "<|endoftext|><|endoftext|>\n", 52: "<|endoftext |> it's  12 Ünï\t\n x"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = defaultdict(list)
+    for r in sorted(packing.token_pieces(table, os.path.join(folder, "byte_bpe_50k.tiktoken"), with_ids=True).collect(), key=lambda r: r.piece):
+        got[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert got == {i: [*full.encode(t or "", add_special_tokens=False).ids, 2] for i, t in texts.items()}
+    assert got[50].count(50256) == 1
+
+
 def test_packing_leaves_no_gap_and_little_room():
     counts = {1024: 3, 700: 500, 300: 450, 511: 77, 20: 900, 1: 5}
     plan, used, placed = packing.plan_packing(counts, 1024), defaultdict(list), Counter()
