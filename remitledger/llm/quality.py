@@ -141,14 +141,17 @@ def quality_signals(documents: DataFrame, window: int = 5, span: int = 10) -> Da
         run, ", ".join(f"{name} bigint" for name in names))
 
 
-def quality_verdicts(documents: DataFrame, max_span_share: float = 0.2, max_repeat: int = 100) -> DataFrame:
+def quality_verdicts(documents: DataFrame, max_span_share: float = 0.1, max_repeat: int = 100, sentence: int = 20) -> DataFrame:
     """``quality_signals`` with ``base_failed`` and ``kept``.
 
     A document fails the base rules with under 10 words or with over a fifth of
     them in repeated five-word runs. It is kept if it passes, if at most
     ``max_span_share`` of its words lie in long repeated passages and none of
-    these is longer than ``max_repeat`` words.
+    these is longer than ``max_repeat`` words. The share does not count against a
+    text that repeats nothing of ``sentence`` words or more: one sentence said
+    twice is much of a short text and no sign of a bad one.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    calm = (F.col("n_span_words") <= max_span_share * F.col("n_words")) & (F.col("longest_repeat") <= max_repeat)
+    covered = (F.col("n_span_words") > max_span_share * F.col("n_words")) & (F.col("longest_repeat") >= sentence)
+    calm = ~covered & (F.col("longest_repeat") <= max_repeat)
     return quality_signals(documents).withColumn("base_failed", failed).withColumn("kept", ~failed & calm)

@@ -149,6 +149,14 @@ def test_quality_counts(documents, texts):
             assert r.longest_repeat == 5998 and not r.kept
 
 
+def test_a_long_passage_said_twice_fails_by_its_share_alone(spark):
+    words = [f"w{i}" for i in range(1000)]
+    texts = [words[:905] + words[:95], words[:117] + words[:13], words]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_span_words, r.longest_repeat, r.base_failed, r.kept) for r in quality.quality_verdicts(table).collect()}
+    assert got == {0: (190, 95, False, False), 1: (26, 13, False, True), 2: (0, 0, False, True)}
+
+
 def test_token_ids_equal_those_of_the_full_tokenizer(spark, texts):
     folder = os.environ["TOKENIZER_DIR"]
     full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
