@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import sys
 import time
 import urllib.request
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from remitledger.functions.text import focus_window
+from remitledger.operators import rows as R
 
 # Instructions of the extraction request; the document window follows them.
 EXTRACTION_INSTRUCTIONS = (
@@ -72,6 +74,52 @@ def extraction_requests(docs: DataFrame, max_chars: int = 16000, lead: int = 300
                     F.length("_w").cast("int").alias("n_chars")))
 
 
+def cut_text(text: str, spans: list[tuple[int, int]], max_chars: int) -> list[str]:
+    """Consecutive parts of at most ``max_chars`` characters that together are the text.
+
+    ``spans`` are the first and last lines of its entries. No entry is cut, so
+    a part is longer if one entry is. Other lines are cut only if too long.
+    """
+    joined = {n for first, last in spans for n in range(first + 1, last + 1)}
+    entry = joined | {first for first, _ in spans}
+    units: list[str] = []
+    for n, line in enumerate(re.findall(r"[^\n]*\n|[^\n]+", text)):
+        if n in joined:
+            units[-1] += line
+        elif n in entry:
+            units.append(line)
+        else:
+            units += [line[at:at + max_chars] for at in range(0, len(line), max_chars)]
+    parts = [""]
+    for unit in units:
+        if parts[-1] and len(parts[-1]) + len(unit) > max_chars:
+            parts.append("")
+        parts[-1] += unit
+    return parts
+
+
+def window_requests(docs: DataFrame, max_chars: int = 16000) -> DataFrame:
+    """Extraction requests that together hold the whole text of each document.
+
+    Returns file_id, batch_no and request. A text that fits one request has
+    batch_no 0; a longer one is cut between entries into windows from 1 on.
+    """
+    docs = docs.where(F.length("text") > 0).select("file_id", "text")
+    long = docs.where(F.length("text") > max_chars)
+    lines = R.document_lines(long)
+    found = [f(lines, spans=True).select("file_id", F.array("first_line", "last_line").alias("span")) for f in (R.table_rows, R.labelled_records)]
+    spans = found[0].unionByName(found[1]).groupBy("file_id").agg(F.collect_list("span").alias("spans"))
+
+    @F.pandas_udf("array<string>")
+    def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([cut_text(t, [] if s is None else [tuple(span) for span in s], max_chars) for t, s in zip(text, spans, strict=True)])
+
+    windows = long.join(spans, "file_id", "left").select("file_id", F.posexplode(cut("text", "spans")).alias("at", "window"))
+    windows = windows.select("file_id", (F.col("at") + 1).alias("batch_no"), "window").unionByName(
+        docs.where(F.length("text") <= max_chars).select("file_id", F.lit(0).alias("batch_no"), F.col("text").alias("window")))
+    return windows.select("file_id", "batch_no", F.concat(F.lit(EXTRACTION_INSTRUCTIONS), "window", F.lit(EXTRACTION_END)).alias("request"))
+
+
 def normalization_requests(batches: DataFrame, payments: DataFrame, headers: DataFrame,
                            retry: bool = False) -> DataFrame:
     """One request per batch: entries and header as JSON, plus the payment

@@ -105,6 +105,26 @@ def chosen_extractions(structures: DataFrame) -> DataFrame:
             .withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick"))
 
 
+def joined_windows(structures: DataFrame) -> DataFrame:
+    """One extraction per (file_id, run_id) from those of its windows (batch_no).
+
+    Of each window the lowest attempt with a usable structure counts. Entries
+    follow each other in window order; a header field has its first value that
+    is not empty.
+    """
+    window = F.struct("batch_no", F.map_entries("header").alias("header"), "entry_items")
+    best = (structures.where(F.col("shape") != "none").groupBy("file_id", "run_id", "batch_no")
+            .agg(F.min_by(window, "attempt").alias("window")))
+    joined = best.groupBy("file_id", "run_id").agg(F.array_sort(F.collect_list("window")).alias("windows")).select(
+        "file_id", "run_id", F.flatten("windows.header").alias("pairs"), F.flatten("windows.entry_items").alias("entry_items"))
+
+    def value(key: Column) -> Column:
+        same = F.filter("pairs", lambda p: p["key"] == key)
+        return F.coalesce(F.get(F.filter(same, lambda p: p["value"] != ""), 0), F.get(same, 0))
+
+    return joined.select("file_id", "run_id", F.map_from_entries(F.transform(F.array_distinct("pairs.key"), value)).alias("header"), "entry_items")
+
+
 def explode_entries(chosen: DataFrame) -> DataFrame:
     """One row per entry of each chosen extraction that is a JSON object."""
     return (chosen.select("file_id", "run_id", F.posexplode("entry_items").alias("entry_idx", "item"))

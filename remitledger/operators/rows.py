@@ -70,18 +70,21 @@ def document_lines(docs: DataFrame) -> DataFrame:
             .select("file_id", "line_no", "line", (F.length("line") == 0).alias("blank")))
 
 
-def table_rows(lines: DataFrame) -> DataFrame:
+def table_rows(lines: DataFrame, spans: bool = False) -> DataFrame:
     """Anchored and one-line table rows, in text order.
 
     Returns file_id, line_no, serial, doc_number, doc_date, description,
-    discount, amount_paid, remaining, parsed.
+    discount, amount_paid, remaining, parsed; with ``spans`` also first_line
+    and last_line, between which the row is printed.
     """
     content = lines.where(~F.col("blank"))
     line = F.col("line")
     with_ctx = content.select(
         "file_id", "line_no", "line",
         F.lag("line", 1).over(_by_line()).alias("p1"), F.lag("line", 2).over(_by_line()).alias("p2"),
-        F.lead("line", 1).over(_by_line()).alias("n1"), F.lead("line", 2).over(_by_line()).alias("n2"))
+        F.lead("line", 1).over(_by_line()).alias("n1"), F.lead("line", 2).over(_by_line()).alias("n2"),
+        *(F.lag("line_no", k).over(_by_line()).alias(f"_before{k}") for k in (1, 2) if spans),
+        *(F.lead("line_no", k).over(_by_line()).alias(f"_after{k}") for k in (1, 2) if spans))
     is_anchor = line.rlike(ANCHOR)
     is_one_line = line.rlike(ONE_LINE)
     rows = with_ctx.where(is_anchor | is_one_line).select(
@@ -123,6 +126,8 @@ def table_rows(lines: DataFrame) -> DataFrame:
     paid = (F.when(wrapped, F.when(three, signed_amount("_a2")).otherwise(signed_amount("_a1")))
             .when(s == "one_line", signed_amount(F.regexp_extract(line, ONE_LINE, 5))))
     remaining = F.when(wrapped, F.when(three, signed_amount("_a3")).otherwise(signed_amount("_a2")))
+    reach = [F.when(s.isin("A", "B"), F.col(f"_{side}1")).when(s == "C", F.col(f"_{side}2")).otherwise(F.col("line_no")).alias(name)
+             for side, name in (("before", "first_line"), ("after", "last_line")) if spans]
     return rows.select(
         "file_id", "line_no",
         F.when(s == "one_line", F.regexp_extract(line, ONE_LINE, 1)).alias("serial"),
@@ -130,7 +135,7 @@ def table_rows(lines: DataFrame) -> DataFrame:
         _blank_to_null(doc_date).alias("doc_date"),
         _blank_to_null(description).alias("description"),
         discount.alias("discount"), paid.alias("amount_paid"), remaining.alias("remaining"),
-        s.isNotNull().alias("parsed"))
+        s.isNotNull().alias("parsed"), *reach)
 
 
 def _entry_index(df: DataFrame, order: str = "line_no") -> Column:
@@ -145,12 +150,13 @@ def extract_rows(docs: DataFrame) -> DataFrame:
         "description", "discount", "amount_paid", "remaining", "parsed")
 
 
-def labelled_records(lines: DataFrame) -> DataFrame:
+def labelled_records(lines: DataFrame, spans: bool = False) -> DataFrame:
     """``Label: value`` records: blocks separated by blank lines that hold a
     line starting ``Invoice Number:``. A block that holds table anchors is the
     heading of a printed table, not a record.
 
-    Returns file_id, line_no (the block's first line), fields.
+    Returns file_id, line_no (the block's first line), fields; with ``spans``
+    also first_line (where the record starts) and last_line.
     """
     blocks = lines.withColumn(
         "block", F.sum(F.col("blank").cast("int")).over(_by_line().rowsBetween(Window.unboundedPreceding, 0)))
@@ -174,11 +180,13 @@ def labelled_records(lines: DataFrame) -> DataFrame:
                   lambda e: F.struct(e["label"], e["value"]))).alias("fields")))
     marks = (pairs.groupBy("file_id", "block")
              .agg(F.min("line_no").alias("line_no"), F.bool_or("starts_record").alias("is_record"),
-                  F.bool_or("is_row").alias("has_rows")))
+                  F.bool_or("is_row").alias("has_rows"),
+                  F.min(F.when(F.col("starts_record"), F.col("line_no"))).alias("first_line"), F.max("line_no").alias("last_line")))
     return (marks.where(F.col("is_record") & ~F.col("has_rows"))
             .join(fields, ["file_id", "block"], "left")
             .select("file_id", "line_no",
-                    F.coalesce("fields", F.create_map().cast("map<string,string>")).alias("fields")))
+                    F.coalesce("fields", F.create_map().cast("map<string,string>")).alias("fields"),
+                    *(["first_line", "last_line"] if spans else [])))
 
 
 def extract_labelled_rows(docs: DataFrame) -> DataFrame:

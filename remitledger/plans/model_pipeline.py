@@ -1,6 +1,6 @@
 """The model-backed ledger job.
 
-    documents -> extraction requests -> model (up to 3 attempts per file)
+    documents -> windows -> model (up to 3 attempts per window)
               -> structures -> entries -> batches of 5 -> normalization
                  requests -> model (retry short batches, up to 3 attempts)
               -> kept replies -> rows -> ledger
@@ -58,22 +58,24 @@ def run(pages: DataFrame, backend_factory: Callable[[], MD.Backend], cache: Data
         run_id: int = 0, max_attempts: int = 3, partitions: int | None = None) -> ModelFrames:
     """Model-backed extraction of every document in ``pages``."""
     docs = P.assemble_pages(pages).where(F.length("text") > 0).select("file_id", "text")
-    requests = MD.extraction_requests(docs)
+    requests = MD.window_requests(docs).checkpoint()
+    if cache is not None:  # a saved reply need not cover a text that takes several requests
+        cache = cache.join(requests.where("batch_no > 0").select("file_id").distinct(), "file_id", "left_anti")
 
-    # Extraction: files whose reply has no usable structure are asked again.
+    # Extraction: windows whose reply has no usable structure are asked again.
     rounds = []
-    pending = requests.select("file_id", "request")
+    pending = requests
     for attempt in range(1, max_attempts + 1):
         got = _round(pending, "extract", attempt, backend_factory, cache, partitions)
         rounds.append(got)
         parsed = RP.parse_structure(got.withColumn("reply_id", F.lit(None).cast("long")))
-        failed = parsed.where(F.col("shape") == "none").select("file_id")
-        pending = requests.join(failed, "file_id", "left_semi").select("file_id", "request")
+        failed = parsed.where(F.col("shape") == "none").select("file_id", "batch_no")
+        pending = requests.join(failed, ["file_id", "batch_no"], "left_semi")
     extract_replies = _union(rounds)
     structures = RP.parse_structure(
         extract_replies.withColumn("run_id", F.lit(run_id).cast("long"))
         .withColumn("reply_id", F.lit(None).cast("long")))
-    chosen = RP.chosen_extractions(structures)
+    chosen = RP.joined_windows(structures)
     entries = RP.explode_entries(chosen)
     batches = RP.batch_entries(entries)
     payments = RP.payment_info(chosen)
@@ -114,7 +116,7 @@ def write_audit_tables(frames: ModelFrames, out_dir: str) -> dict[str, str]:
     """Every stage as a table keyed by file_id, for audit and replay."""
     tables = {
         "text": frames.documents,
-        "structures": frames.structures.select("file_id", "attempt", "shape", "header", "n_entries"),
+        "structures": frames.structures.select("file_id", "batch_no", "attempt", "shape", "header", "n_entries"),
         "batches": frames.batches,
         "replies": frames.replies,
         "kept_batches": frames.kept,

@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import json
 import os
+import re
 import sys
 import tempfile
 
@@ -108,6 +109,28 @@ def test_model_pipeline_retries_short_batches(spark):
     assert tries == 3 and fr.ledger.where("file_id = 11").count() == 0
 
 
+def row_reading_backend():
+    """Made-up model for the test: reads whole rows, each wrapped over three lines."""
+    def answer(prompt: str):
+        if prompt.startswith(MD.EXTRACTION_INSTRUCTIONS[:40]):
+            rows = re.findall(r"05-FEB-\n(SI\d+) goods ([\d.]+) 0.00\n2024\n", prompt)
+            return json.dumps({"global_metadata": {"payment_utr": "UTR9" if "UTR9" in prompt else ""},
+                               "financial_entries": [{"Invoice Number": n, "Amount Paid": a} for n, a in rows]}), None
+        sent = json.loads(prompt[prompt.rfind("\nENTRIES: ") + len("\nENTRIES: "):])
+        return json.dumps([{"Invoice number": e["Invoice Number"], "Amount settled": e["Amount Paid"]} for e in sent]), None
+    return lambda prompts: [answer(p) for p in prompts]
+
+
+def test_long_advices_reach_the_model_whole(spark):
+    text = "Header UTR9\n" + "".join(f"05-FEB-\nSI{i} goods {i}.00 0.00\n2024\n" for i in range(1200))
+    pages = spark.createDataFrame([(1, 10, 1, 1, text, None, T0), (2, 11, 1, 1, text[:500], None, T0)], ADVICE_PAGES)
+    fr = MP.run(pages, row_reading_backend)
+    whole = fr.documents.where("file_id = 10").first().text
+    sent = [r.request[len(MD.EXTRACTION_INSTRUCTIONS):-len(MD.EXTRACTION_END)] for r in fr.requests.where("file_id = 10").orderBy("batch_no").collect()]
+    assert "".join(sent) == whole and len(sent) > 1 and max(map(len, sent)) <= 16000
+    assert [r.invoice_number for r in fr.ledger.where("file_id = 10").orderBy("row_idx").collect()] == [f"SI{i}" for i in range(1200)]
+
+
 def test_saved_replies_answer_before_the_backend(spark, small_dir):
     def failing():
         def call(prompts):
