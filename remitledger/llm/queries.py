@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitledger.llm import language, licenses, lines, mixing, neighbours, packing, quality, simhash, substrings, toxicity
+from remitledger.llm import language, licenses, lines, merkle, mixing, neighbours, packing, quality, simhash, substrings, toxicity, urls, whitening
 from remitledger.llm.tables import corpus_table
 
 
@@ -80,3 +81,33 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the lines that nearly equal no earlier line."""
     return lines.unique_lines(corpus_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the eight leading principal components, scaled to unit variance."""
+    return whitening.whitened(corpus_table(spark, folder, "embeddings"), components=8)
+
+
+URL_RULES = [
+    urls.Rule("com", "/", "allow"),
+    urls.Rule("example.com", "/en/", "block"),
+    urls.Rule("www.example.com", "/en/", "allow"),
+    urls.Rule("net", "/es/", "block"),
+    urls.Rule("net", "/fr/", "block"),
+]
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by rules or else by its words."""
+    return urls.url_verdicts(corpus_table(spark, folder, "pages"), URL_RULES)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus as a Merkle tree, checked against a copy in which a third of the texts is lower-cased."""
+    documents = corpus_table(spark, folder, "documents")
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    received = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lowered).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = documents.select("doc_id", "lang", merkle.leaf_digest(*fields, F.col("text")).alias("leaf"),
+                              merkle.leaf_digest(*fields, received).alias("presented"))
+    return merkle.proofs(leaves).withColumnRenamed("proof", "proof_sha256")
