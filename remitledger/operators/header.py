@@ -47,17 +47,8 @@ def _nullif_blank(c: Column) -> Column:
     return F.when(F.length(c) > 0, c)
 
 
-def extract_global_metadata(docs: DataFrame) -> DataFrame:
-    """The extended header of each advice.
-
-    Advice number and date as in ``extract_header``; sender address from the
-    angle brackets on the first ``' via `` line; original sender after the
-    first ``Reply-To:``; payee from the first ``Payment made to:``/``Payee:``/
-    ``Paid to:`` line; payer from the text before `` issued the following
-    payment``; bank reference from the earliest reference label; the stated
-    total is the largest positive amount after a total label.
-    """
-    text = F.col("text")
+def metadata_columns(text: Column) -> list[Column]:
+    """The extended header of an advice's text, see ``extract_global_metadata``."""
     via_line = F.regexp_extract(text, r"(?im)^[^\n]*' via [^\n]*$", 0)
     sender = F.regexp_extract(via_line, r"<([^>]*)>", 1)
     reply_to = F.regexp_extract(text, r"(?iU)Reply-To:\s*(\S+)", 1)
@@ -66,8 +57,7 @@ def extract_global_metadata(docs: DataFrame) -> DataFrame:
     utr = F.regexp_extract(text, r"(?iU)" + _alternation(UTR_LABELS) + r"\s*(\S+)", 1)
     totals = F.regexp_extract_all(text, F.lit(r"(?iU)" + _alternation(TOTAL_LABELS) + r"\s*(\S+)"), F.lit(1))
     positive = F.filter(F.transform(totals, lambda t: signed_amount(t)), lambda a: a > 0)
-    return docs.select(
-        "file_id",
+    return [
         first_matching_pattern(text, HEADER_PATTERNS["payment_advice_no"]).alias("payment_advice_number"),
         _nullif_blank(unicode_trim(sender)).alias("sender_mail"),
         _nullif_blank(unicode_trim(reply_to)).alias("original_sender_mail"),
@@ -76,4 +66,17 @@ def extract_global_metadata(docs: DataFrame) -> DataFrame:
         first_matching_pattern(text, HEADER_PATTERNS["payment_date"]).alias("payment_date"),
         _nullif_blank(unicode_trim(utr)).alias("payment_utr"),
         F.array_max(positive).alias("payment_amount"),
-    )
+    ]
+
+
+def extract_global_metadata(docs: DataFrame) -> DataFrame:
+    """The extended header of each advice.
+
+    Advice number and date as in ``extract_header``; sender address from the
+    angle brackets on the first ``' via `` line; original sender after the
+    first ``Reply-To:``; payee from the first ``Payment made to:``/``Payee:``/
+    ``Paid to:`` line; payer from the text before `` issued the following
+    payment``; bank reference from the earliest reference label; the stated
+    total is the largest positive amount after a total label.
+    """
+    return docs.select("file_id", *metadata_columns(F.col("text")))

@@ -1,9 +1,8 @@
-"""Typed lines to the nine-column ledger.
+"""Printed entries and headers to the nine-column ledger.
 
-Every join here is on file_id between two sides that are already
-hash-partitioned on file_id, so the planner joins them without another
-exchange. Header tables hold one row per file and grow with the corpus, so
-they are never broadcast.
+Everything an advice's ledger needs stands in one row of the advice table (its
+header and the array of its entries), so these steps are projections: no join,
+no window and no shuffle.
 """
 
 from __future__ import annotations
@@ -11,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitledger.functions.amounts import unicode_trim
+from remitledger.functions.amounts import signed_amount, unicode_trim
 from remitledger.operators.classify import classify_entries, route_document_number
-from remitledger.schemas import AMOUNT, LEDGER_LABELS
+from remitledger.schemas import AMOUNT, LEDGER, LEDGER_LABELS
 
 HEADER_COPY = [
     ("advice_number", "payment_advice_number"),
@@ -26,53 +25,62 @@ PAYMENT_ROW_TYPE = "BDPO"
 PAYMENT_ROW_AFTER = 5
 
 
-def typed_lines(entries: DataFrame, rules=None) -> DataFrame:
-    """Printed entries with entry_type and the two number columns."""
-    return route_document_number(classify_entries(entries, rules))
+def _nonblank(c: Column) -> Column:
+    return F.when(F.length(unicode_trim(c)) > 0, c)
 
 
-def propagate_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Copies the advice's five header values onto every line of the advice.
+def with_payment(advices: DataFrame) -> DataFrame:
+    """Adds what the payment row holds: ``reference`` (the first non-blank of bank reference and advice number) and ``stated`` (total)."""
+    return advices.withColumns({
+        "reference": F.coalesce(_nonblank(F.col("metadata.payment_utr")), _nonblank(F.col("metadata.payment_advice_number"))),
+        "stated": F.col("metadata.payment_amount")})
 
-    ``lines`` carries file_id, entry_idx, entry_type, amount_paid and the two
-    number columns; ``headers`` is one row per file. Lines of files without a
-    header keep NULL header values.
-    """
-    h = headers.select("file_id", *[F.col(src).alias(dst) for dst, src in HEADER_COPY])
-    return (lines.join(h, "file_id", "left")
-            .select("file_id", "entry_idx", *[dst for dst, _ in HEADER_COPY], "entry_type",
-                    F.col("amount_paid").cast(AMOUNT).alias("amount_settled"),
-                    "other_document_number", "invoice_number"))
 
-
-def _nonblank(c: Column) -> Column:
-    return F.when(F.length(unicode_trim(c)) > 0, c)
+def has_payment_row() -> Column:
+    """Whether an advice has entries and payment information: a reference or a stated total."""
+    return (F.size("entries") > 0) & (F.col("reference").isNotNull() | (F.coalesce("stated", F.lit(0)) != 0))
 
 
-def payment_reference(headers: DataFrame) -> Column:
-    return F.coalesce(_nonblank(F.col("payment_utr")), _nonblank(F.col("payment_advice_number")))
+def payment_position(after: int = PAYMENT_ROW_AFTER) -> Column:
+    return F.least(F.size("entries"), F.lit(after))
 
 
-def add_payment_row(entry_counts: DataFrame, headers: DataFrame,
-                    entry_type: str = PAYMENT_ROW_TYPE, after: int = PAYMENT_ROW_AFTER) -> DataFrame:
+def add_payment_row(advices: DataFrame, entry_type: str = PAYMENT_ROW_TYPE, after: int = PAYMENT_ROW_AFTER) -> DataFrame:
     """One payment row per advice that has entries and payment information.
 
-    ``entry_counts`` is (file_id, n_entries). The row carries the stated total
-    and the payment reference and follows the first ``after`` entries (or is
-    last when there are fewer). It is flagged ``is_payment_row`` so totals can
-    leave it out.
+    The row carries the stated total and the payment reference and follows the
+    first ``after`` entries, of either layout (or is last when there are fewer). It
+    is flagged ``is_payment_row`` so totals can leave it out.
+    """
+    return advices.where(has_payment_row()).select(
+        "file_id", payment_position(after).alias("row_idx"), F.lit(entry_type).alias("entry_type"),
+        F.col("stated").cast(AMOUNT).alias("amount_settled"), F.col("reference").alias("other_document_number"),
+        F.lit(None).cast("string").alias("invoice_number"), F.lit(True).alias("is_payment_row"))
+
+
+def ledger_lines(advices: DataFrame, entry_type: str = PAYMENT_ROW_TYPE, after: int = PAYMENT_ROW_AFTER, rules=None) -> DataFrame:
+    """The ledger with what stands behind each line: ``entry`` (NULL on the payment
+    row), ``header`` and ``metadata`` of its advice.
+
+    The payment row takes its place among the entries as a NULL element, so one
+    pass numbers and types all lines.
     """
-    ref = payment_reference(headers)
-    joined = entry_counts.where(F.col("n_entries") > 0).join(headers, "file_id", "inner")
-    has_info = ref.isNotNull() | (F.coalesce(F.col("payment_amount"), F.lit(0)) != 0)
-    return joined.where(has_info).select(
-        "file_id",
-        F.least(F.col("n_entries"), F.lit(after)).cast("int").alias("row_idx"),
-        F.lit(entry_type).alias("entry_type"),
-        F.col("payment_amount").cast(AMOUNT).alias("amount_settled"),
-        ref.alias("other_document_number"),
-        F.lit(None).cast("string").alias("invoice_number"),
-        F.lit(True).alias("is_payment_row"))
+    with_row = F.array_insert("entries", payment_position(after) + 1, F.lit(None))
+    lines = advices.select("file_id", "header", "metadata", "reference", "stated",
+                           F.posexplode(F.when(has_payment_row(), with_row).otherwise(F.col("entries"))).alias("row_idx", "entry"))
+    lines = lines.select("*", *(F.col(f"entry.{c}").alias(c) for c in ("serial", "doc_number", "description")), F.col("entry").isNull().alias("is_payment_row"))
+    lines = route_document_number(classify_entries(lines, rules))
+
+    def either(payment: Column, printed: Column | str) -> Column:
+        return F.when(F.col("is_payment_row"), payment).otherwise(F.col(printed) if isinstance(printed, str) else printed)
+
+    values = {dst: F.col(f"metadata.{src}") for dst, src in HEADER_COPY} | {
+        "file_id": F.col("file_id"), "row_idx": F.col("row_idx"), "is_payment_row": F.col("is_payment_row"),
+        "entry_type": either(F.lit(entry_type), "entry_type"),
+        "amount_settled": either(F.col("stated"), signed_amount("entry.amount_paid")).cast(AMOUNT),
+        "other_document_number": either(F.col("reference"), "other_document_number"),
+        "invoice_number": either(F.lit(None), "invoice_number")}
+    return lines.select(*(values[name].alias(name) for name in LEDGER.fieldNames()), "entry", "header", "metadata")
 
 
 def to_printed_labels(ledger: DataFrame) -> DataFrame:

@@ -106,15 +106,13 @@ def window_requests(docs: DataFrame, max_chars: int = 16000) -> DataFrame:
     """
     docs = docs.where(F.length("text") > 0).select("file_id", "text")
     long = docs.where(F.length("text") > max_chars)
-    lines = R.document_lines(long)
-    found = [f(lines, spans=True).select("file_id", F.array("first_line", "last_line").alias("span")) for f in (R.table_rows, R.labelled_records)]
-    spans = found[0].unionByName(found[1]).groupBy("file_id").agg(F.collect_list("span").alias("spans"))
+    long = R.with_entries(long).withColumn("spans", F.transform("entries", lambda e: F.array(e["first_line"], e["last_line"])))
 
     @F.pandas_udf("array<string>")
     def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([cut_text(t, [] if s is None else [tuple(span) for span in s], max_chars) for t, s in zip(text, spans, strict=True)])
+        return pd.Series([cut_text(t, [tuple(span) for span in s], max_chars) for t, s in zip(text, spans, strict=True)])
 
-    windows = long.join(spans, "file_id", "left").select("file_id", F.posexplode(cut("text", "spans")).alias("at", "window"))
+    windows = long.select("file_id", F.posexplode(cut("text", "spans")).alias("at", "window"))
     windows = windows.select("file_id", (F.col("at") + 1).alias("batch_no"), "window").unionByName(
         docs.where(F.length("text") <= max_chars).select("file_id", F.lit(0).alias("batch_no"), F.col("text").alias("window")))
     return windows.select("file_id", "batch_no", F.concat(F.lit(EXTRACTION_INSTRUCTIONS), "window", F.lit(EXTRACTION_END)).alias("request"))

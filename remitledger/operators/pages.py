@@ -35,35 +35,18 @@ def assemble_pages(pages: DataFrame) -> DataFrame:
     ``n_pages`` counts the page numbers kept and ``has_error`` tells whether
     any row of the file reported a decode error.
     """
-    # One exchange on file_id, with the session's shuffle partition count
-    # stated explicitly: the version pick, the assembly and the error flag
-    # reuse it, and so do later per-document windows, aggregates and joins
-    # (a checkpoint of the documents keeps this partitioning, which an
-    # adaptively coalesced exchange would not).
-    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pages = pages.repartition(n, "file_id")
-    kept = page_versions(pages)
-    parts = kept.select(
-        "file_id", "page_no",
-        F.when(F.coalesce(F.length("text"), F.lit(0)) > 0,
-               F.concat(F.lit("--- PAGE "), F.col("page_no").cast("string"), F.lit(" ---\n"),
-                        F.col("text"), F.lit("\n\n"))).alias("part"))
-    docs = parts.groupBy("file_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("page_no", "part"))),
-                                 lambda s: s["part"]), "").alias("text"),
-        F.count_distinct("page_no").cast("int").alias("n_pages"))
-    errors = pages.groupBy("file_id").agg(F.bool_or(F.col("error").isNotNull()).alias("has_error"))
-    return (errors.join(docs, "file_id", "left")
-            .select("file_id", F.coalesce("text", F.lit("")).alias("text"),
-                    F.coalesce("n_pages", F.lit(0)).alias("n_pages"), "has_error"))
+    # One exchange on file_id serves both aggregates and every later step by file.
+    versions = pages.repartition("file_id").groupBy("file_id", "page_no").agg(
+        F.max_by("text", F.struct("decoded_at", "page_id")).alias("text"), F.bool_or(F.col("error").isNotNull()).alias("failed"))
+    found = F.when(F.col("page_no").isNotNull(), F.struct("page_no", "text"))
+    docs = versions.groupBy("file_id").agg(
+        F.array_sort(F.collect_list(found)).alias("found"), F.count("page_no").cast("int").alias("n_pages"), F.bool_or("failed").alias("has_error"))
+    parts = F.transform(F.filter("found", lambda p: F.length(p["text"]) > 0),
+                        lambda p: F.concat(F.lit("--- PAGE "), p["page_no"].cast("string"), F.lit(" ---\n"), p["text"], F.lit("\n\n")))
+    return docs.select("file_id", F.array_join(parts, "").alias("text"), "n_pages", "has_error")
 
 
 def first_page(pages: DataFrame) -> DataFrame:
     """Text of physical page one of each file, unmarked; ``''`` when it is empty."""
     return (page_versions(pages).where(F.col("page_no") == 1)
             .select("file_id", F.coalesce("text", F.lit("")).alias("text")))
-
-
-def page_texts(pages: DataFrame) -> DataFrame:
-    """Documents that have non-empty text: (file_id, text)."""
-    return assemble_pages(pages).where(F.length("text") > 0).select("file_id", "text")

@@ -1,20 +1,17 @@
 """Printed entries from document text.
 
-The text of each advice is cut into lines with ``posexplode``; page furniture
-(page markers, print footers, the running header) is dropped, and each row of
-the table is found from its *anchor*, the line that ends in two or three
-amounts. Cells are centred vertically, so the number and date of a row wrap
-onto the lines around the anchor; ``lag``/``lead`` over the document's lines
-rejoin them. Records written as ``Label: value`` blocks are grouped by a
-running count of blank lines.
-
-All windows are partitioned by file_id, which the page assembly already
-hash-partitioned on, so no step here adds a shuffle.
+One pass over each document, in the JVM and without a shuffle: the text is split
+into lines once, page furniture (page markers, print footers, the running
+header) is dropped, and both kinds of entries are read off the array of lines.
+Each row of a table is found from its *anchor*, the line that ends in two or
+three amounts. Cells are centred vertically, so the number and date of a row wrap
+onto the lines around the anchor, from which they are rejoined. Records written
+as ``Label: value`` lines are blocks between blank lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitledger.functions.amounts import AMOUNT_TOKEN, signed_amount, unicode_trim
@@ -28,168 +25,181 @@ ONE_LINE = (r"(?U)^(\d+)\s+(\S+)\s+(\d{2}/\d{2}/\d{4})\s+(.+?)\s+(" + AMOUNT_TOK
 PAGE_MARKER_LINE = r"^--- PAGE \d+ ---$"
 FOOTER_LINE = r"(?U)^(?:\S+\s+)?(\d+)/(\d+)$"
 RECORD_START = "Invoice Number:"
+IS_ROW = f"{ANCHOR}|{ONE_LINE}"
+B_PREV, B_NEXT = f"(?U)^(.+?)\\s+({DATE_HEAD})$", f"(?U)^(.+?)\\s+({YEAR})$"
+C_PREV, C_NEXT = f"(?U)^({DATE_HEAD})\\s+(.+)$", f"(?U)^({YEAR})\\s+(.+)$"
 
 
-def _by_line():
-    """Lines of one document in text order."""
-    return Window.partitionBy("file_id").orderBy("line_no")
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column that is computed once for each row, however often it is used.
+
+    A plain projection would be merged into the expressions that use it, and so
+    be computed again for every line; what a generator returns is not.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
 
 
 def _blank_to_null(c: Column) -> Column:
     return F.when(F.length(c) > 0, c)
 
 
-def _collapse(c: Column) -> Column:
-    return F.regexp_replace(c, r"(?U)\s+", " ")
+def _collapsed(c: Column) -> Column:
+    return F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
 
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """Lines of each document without page furniture, blank lines kept.
+def _struct(**columns: Column) -> Column:
+    return F.struct(*(c.alias(name) for name, c in columns.items()))
 
-    Columns: file_id, line_no (position in the text), line (trimmed of
-    Unicode white space), blank. ``\\r\\n`` and ``\\n`` end a line. Dropped:
-    page markers, print footers (at most one token before a final ``n/N`` with
-    n <= N) and every line equal to the running header, page one's first line,
-    after white-space runs are collapsed.
-    """
-    exploded = docs.select("file_id", F.posexplode(F.split(F.col("text"), r"\r?\n")).alias("line_no", "_raw"))
-    line = unicode_trim("_raw")
-    # The running header is the document's second line (the first after the
-    # page marker). It is read with a window over the exploded lines, so the
-    # text is split once per document, not once per line.
-    norm = F.trim(_collapse(F.col("line")))
-    header = F.first(F.when(F.col("line_no") == 1, norm), ignorenulls=True).over(_by_line())
-    lines = (exploded.select("file_id", "line_no", line.alias("line"))
-             .withColumn("_header", header))
-    footer_n = F.regexp_extract("line", FOOTER_LINE, 1).try_cast("long")
-    footer_of = F.regexp_extract("line", FOOTER_LINE, 2).try_cast("long")
-    is_footer = F.col("line").rlike(FOOTER_LINE) & (footer_n <= footer_of)
-    is_marker = F.col("line").rlike(PAGE_MARKER_LINE)
-    is_header = (norm == F.col("_header")) & (F.length("line") > 0)
-    return (lines.where(~(is_footer | is_marker | F.coalesce(is_header, F.lit(False))))
-            .select("file_id", "line_no", "line", (F.length("line") == 0).alias("blank")))
-
-
-def table_rows(lines: DataFrame, spans: bool = False) -> DataFrame:
-    """Anchored and one-line table rows, in text order.
-
-    Returns file_id, line_no, serial, doc_number, doc_date, description,
-    discount, amount_paid, remaining, parsed; with ``spans`` also first_line
-    and last_line, between which the row is printed.
-    """
-    content = lines.where(~F.col("blank"))
-    line = F.col("line")
-    with_ctx = content.select(
-        "file_id", "line_no", "line",
-        F.lag("line", 1).over(_by_line()).alias("p1"), F.lag("line", 2).over(_by_line()).alias("p2"),
-        F.lead("line", 1).over(_by_line()).alias("n1"), F.lead("line", 2).over(_by_line()).alias("n2"),
-        *(F.lag("line_no", k).over(_by_line()).alias(f"_before{k}") for k in (1, 2) if spans),
-        *(F.lead("line_no", k).over(_by_line()).alias(f"_after{k}") for k in (1, 2) if spans))
-    is_anchor = line.rlike(ANCHOR)
-    is_one_line = line.rlike(ONE_LINE)
-    rows = with_ctx.where(is_anchor | is_one_line).select(
-        "*", is_anchor.alias("_anchor"),
-        F.regexp_extract(line, ANCHOR, 1).alias("_body"),
-        F.regexp_extract(line, ANCHOR, 2).alias("_a1"),
-        F.regexp_extract(line, ANCHOR, 3).alias("_a2"),
-        F.regexp_extract(line, ANCHOR, 4).alias("_a3"))
-
-    p1, n1, p2, n2 = F.col("p1"), F.col("n1"), F.col("p2"), F.col("n2")
-    body = F.col("_body")
-    shape_a = p1.rlike(f"^{DATE_HEAD}$") & n1.rlike(f"^{YEAR}$")
-    b_prev, b_next = f"(?U)^(.+?)\\s+({DATE_HEAD})$", f"(?U)^(.+?)\\s+({YEAR})$"
-    shape_b = p1.rlike(b_prev) & n1.rlike(b_next)
-    c_prev, c_next = f"(?U)^({DATE_HEAD})\\s+(.+)$", f"(?U)^({YEAR})\\s+(.+)$"
-    shape_c = p1.rlike(c_prev) & n1.rlike(c_next)
-    shape = (F.when(~F.col("_anchor"), F.lit("one_line"))
-             .when(F.coalesce(shape_a, F.lit(False)), F.lit("A"))
-             .when(F.coalesce(shape_b, F.lit(False)), F.lit("B"))
-             .when(F.coalesce(shape_c, F.lit(False)) & p2.isNotNull() & n2.isNotNull(), F.lit("C")))
-    rows = rows.withColumn("_shape", shape)
-    s = F.col("_shape")
-
-    number = (F.when(s == "A", F.regexp_extract(body, r"(?U)^(\S+)", 1))
-              .when(s == "B", F.concat(F.regexp_extract(p1, b_prev, 1), F.regexp_extract(n1, b_next, 1)))
-              .when(s == "C", F.concat(p2, body, n2))
-              .when(s == "one_line", F.regexp_extract(line, ONE_LINE, 2)))
-    description = (F.when(s == "A", F.regexp_extract(body, r"(?U)^\S+\s+(.*)$", 1))
+
+def _is_furniture(line: Column, running_header: Column) -> Column:
+    """Page markers, print footers (at most one token before a final ``n/N`` with
+    n <= N) and lines equal to the running header after white-space runs are collapsed."""
+    n, of = (F.regexp_extract(line, FOOTER_LINE, k).try_cast("long") for k in (1, 2))
+    is_footer = line.rlike(FOOTER_LINE) & F.coalesce(n <= of, F.lit(False))
+    is_header = (F.length(line) > 0) & F.coalesce(_collapsed(line) == running_header, F.lit(False))
+    return is_footer | line.rlike(PAGE_MARKER_LINE) | is_header
+
+
+def _wrapped_cells(r: Column) -> Column:
+    """Which of the three wrapped layouts the lines around an anchor have."""
+    def both(prev: str, after: str) -> Column:
+        return F.coalesce(r["p1"].rlike(prev) & r["n1"].rlike(after), F.lit(False))
+
+    return (F.when(~r["anchor"], F.lit("one_line"))
+            .when(both(f"^{DATE_HEAD}$", f"^{YEAR}$"), F.lit("A"))
+            .when(both(B_PREV, B_NEXT), F.lit("B"))
+            .when(both(C_PREV, C_NEXT) & r["p2"].isNotNull() & r["n2"].isNotNull(), F.lit("C")))
+
+
+def _table_entry(r: Column) -> Column:
+    """The cells of one table row from its anchor and the lines around it."""
+    s, line, body, p1, n1 = r["shape"], r["line"], r["body"], r["p1"], r["n1"]
+
+    def part(c: Column, pattern: str, group: int) -> Column:
+        return F.regexp_extract(c, pattern, group)
+
+    number = (F.when(s == "A", part(body, r"(?U)^(\S+)", 1))
+              .when(s == "B", F.concat(part(p1, B_PREV, 1), part(n1, B_NEXT, 1)))
+              .when(s == "C", F.concat(r["p2"], body, r["n2"]))
+              .when(s == "one_line", part(line, ONE_LINE, 2)))
+    description = (F.when(s == "A", part(body, r"(?U)^\S+\s+(.*)$", 1))
                    .when(s == "B", body)
-                   .when(s == "C", F.concat(F.regexp_extract(p1, c_prev, 2), F.regexp_extract(n1, c_next, 2)))
-                   .when(s == "one_line", F.regexp_extract(line, ONE_LINE, 4)))
+                   .when(s == "C", F.concat(part(p1, C_PREV, 2), part(n1, C_NEXT, 2)))
+                   .when(s == "one_line", part(line, ONE_LINE, 4)))
     doc_date = (F.when(s == "A", F.concat(p1, n1))
-                .when(s == "B", F.concat(F.regexp_extract(p1, b_prev, 2), F.regexp_extract(n1, b_next, 2)))
-                .when(s == "C", F.concat(F.regexp_extract(p1, c_prev, 1), F.regexp_extract(n1, c_next, 1)))
-                .when(s == "one_line", F.regexp_extract(line, ONE_LINE, 3)))
-    three = F.length("_a3") > 0
-    wrapped = s.isin("A", "B", "C")
-    discount = F.when(wrapped & three, signed_amount("_a1"))
-    paid = (F.when(wrapped, F.when(three, signed_amount("_a2")).otherwise(signed_amount("_a1")))
-            .when(s == "one_line", signed_amount(F.regexp_extract(line, ONE_LINE, 5))))
-    remaining = F.when(wrapped, F.when(three, signed_amount("_a3")).otherwise(signed_amount("_a2")))
-    reach = [F.when(s.isin("A", "B"), F.col(f"_{side}1")).when(s == "C", F.col(f"_{side}2")).otherwise(F.col("line_no")).alias(name)
-             for side, name in (("before", "first_line"), ("after", "last_line")) if spans]
-    return rows.select(
-        "file_id", "line_no",
-        F.when(s == "one_line", F.regexp_extract(line, ONE_LINE, 1)).alias("serial"),
-        _blank_to_null(number).alias("doc_number"),
-        _blank_to_null(doc_date).alias("doc_date"),
-        _blank_to_null(description).alias("description"),
-        discount.alias("discount"), paid.alias("amount_paid"), remaining.alias("remaining"),
-        s.isNotNull().alias("parsed"), *reach)
-
-
-def _entry_index(df: DataFrame, order: str = "line_no") -> Column:
-    return (F.row_number().over(Window.partitionBy("file_id").orderBy(order)) - 1).cast("int")
+                .when(s == "B", F.concat(part(p1, B_PREV, 2), part(n1, B_NEXT, 2)))
+                .when(s == "C", F.concat(part(p1, C_PREV, 1), part(n1, C_NEXT, 1)))
+                .when(s == "one_line", part(line, ONE_LINE, 3)))
+    wrapped, three = s.isin("A", "B", "C"), F.length(part(line, ANCHOR, 4)) > 0
+    first, second, third = (part(line, ANCHOR, k) for k in (2, 3, 4))
+    return _struct(
+        line_no=r["n"],
+        first_line=F.when(s.isin("A", "B"), r["from1"]).when(s == "C", r["from2"]).otherwise(r["n"]),
+        last_line=F.when(s.isin("A", "B"), r["to1"]).when(s == "C", r["to2"]).otherwise(r["n"]),
+        serial=F.when(s == "one_line", part(line, ONE_LINE, 1)),
+        doc_number=_blank_to_null(number), doc_date=_blank_to_null(doc_date), description=_blank_to_null(description),
+        discount=F.when(wrapped & three, first),
+        amount_paid=F.when(wrapped, F.when(three, second).otherwise(first)).when(s == "one_line", part(line, ONE_LINE, 5)),
+        remaining=F.when(wrapped, F.when(three, third).otherwise(second)),
+        parsed=s.isNotNull(), labels=F.lit(None).cast("array<struct<label:string,value:string>>"))
+
+
+def _table_rows(printed: Column) -> Column:
+    """Anchored and one-line table rows of an array of printed lines, in text order."""
+    def near(r: Column, by: int, field: str) -> Column:
+        return F.get(printed, r["at"] + by)[field]
+
+    lines = F.transform(printed, lambda x, i: _struct(at=i, n=x["n"], line=x["line"], anchor=x["line"].rlike(ANCHOR)))
+    found = F.filter(lines, lambda r: r["anchor"] | r["line"].rlike(ONE_LINE))
+    found = F.transform(found, lambda r: _struct(
+        n=r["n"], line=r["line"], anchor=r["anchor"], body=F.regexp_extract(r["line"], ANCHOR, 1),
+        p1=near(r, -1, "line"), p2=near(r, -2, "line"), n1=near(r, 1, "line"), n2=near(r, 2, "line"),
+        from1=near(r, -1, "n"), from2=near(r, -2, "n"), to1=near(r, 1, "n"), to2=near(r, 2, "n")))
+    names = "n", "line", "anchor", "body", "p1", "p2", "n1", "n2", "from1", "from2", "to1", "to2"
+    found = F.transform(found, lambda r: _struct(**{name: r[name] for name in names}, shape=_wrapped_cells(r)))
+    return F.transform(found, _table_entry)
+
+
+def _records(content: Column) -> Column:
+    """``Label: value`` records of an array of lines: blocks between blank lines
+    with a line starting ``Invoice Number:``. A block that holds table rows is the
+    heading of a printed table, not a record."""
+    def edges(step: int) -> Column:
+        lines = F.transform(content, lambda x, i: _struct(at=i, full=F.length(x["line"]) > 0,
+                                                          beyond=F.coalesce(F.length(F.get(content, i + step)["line"]), F.lit(0))))
+        return F.transform(F.filter(lines, lambda r: r["full"] & (r["beyond"] == 0)), lambda r: r["at"])
+
+    blocks = F.zip_with(edges(-1), edges(1), lambda a, b: F.slice(content, a + 1, b - a + 1))
+    records = F.filter(blocks, lambda lines: F.exists(lines, lambda x: x["line"].startswith(RECORD_START))
+                       & ~F.exists(lines, lambda x: x["line"].rlike(IS_ROW)))
+
+    def pair(x: Column) -> Column:
+        colon = F.instr(x["line"], ":")
+        return _struct(label=unicode_trim(x["line"].substr(F.lit(1), colon - 1)), value=unicode_trim(x["line"].substr(colon + 1, F.length(x["line"]))))
+
+    records = F.transform(records, lambda lines: _struct(
+        lines=lines, pairs=F.filter(F.transform(F.filter(lines, lambda x: F.instr(x["line"], ":") > 0), pair), lambda p: F.length(p["label"]) > 0)))
+    # A repeated label keeps its first value.
+    records = F.transform(records, lambda r: _struct(lines=r["lines"], labels=F.filter(
+        r["pairs"], lambda p, i: F.array_position(F.transform(r["pairs"], lambda q: q["label"]), p["label"]) == i + 1)))
+
+    def entry(r: Column) -> Column:
+        def value(label: str) -> Column:
+            return F.get(F.filter(r["labels"], lambda p: p["label"] == label), 0)["value"]
+
+        none = F.lit(None).cast("string")
+        return _struct(
+            line_no=F.get(r["lines"], 0)["n"],
+            first_line=F.get(F.filter(r["lines"], lambda x: x["line"].startswith(RECORD_START)), 0)["n"],
+            last_line=F.element_at(r["lines"], -1)["n"],
+            serial=none, doc_number=value("Invoice Number"), doc_date=value("Date"), description=value("Description"),
+            discount=none, amount_paid=value("Amount Paid"), remaining=none, parsed=F.lit(True), labels=r["labels"])
+
+    return F.transform(records, entry)
+
+
+def with_entries(docs: DataFrame) -> DataFrame:
+    """Adds ``entries``: every printed entry of ``text``, in text order.
+
+    An entry has line_no (``\\r\\n`` and ``\\n`` end a line), first_line and last_line
+    (between which it is printed), serial, doc_number, doc_date, description,
+    discount, amount_paid, remaining (as printed), parsed, and labels: the ``label``,
+    ``value`` pairs of a record, NULL for a table row. Texts without entries, empty and NULL
+    texts have an empty array.
+    """
+    columns = docs.columns
+    text = F.coalesce("text", F.lit(""))
+    docs = _once(docs, "_lines", F.transform(F.split(text, r"\r?\n"), unicode_trim))
+    # The running header is page one's first line, below the page marker.
+    docs = _once(docs, "_header", F.coalesce(_collapsed(F.get("_lines", F.lit(1))), F.lit("")))
+    numbered = F.transform("_lines", lambda x, i: _struct(n=i, line=x))
+    docs = _once(docs, "_content", F.filter(numbered, lambda x: ~_is_furniture(x["line"], F.col("_header")))).drop("_lines", "_header")
+    docs = _once(docs, "_printed", F.filter("_content", lambda x: F.length(x["line"]) > 0))
+    both = F.concat(_table_rows(F.col("_printed")), _records(F.col("_content")))
+    return _once(docs, "entries", F.array_sort(both, lambda a, b: a["line_no"] - b["line_no"])).select(*columns, "entries")
 
 
-def extract_rows(docs: DataFrame) -> DataFrame:
-    """Every printed table row of each document, numbered from 0 in text order."""
-    rows = table_rows(document_lines(docs))
-    return rows.select(
-        "file_id", _entry_index(rows).alias("entry_idx"), "serial", "doc_number", "doc_date",
-        "description", "discount", "amount_paid", "remaining", "parsed")
+def table_entries(entries: Column) -> Column:
+    return F.filter(entries, lambda e: e["labels"].isNull())
 
 
-def labelled_records(lines: DataFrame, spans: bool = False) -> DataFrame:
-    """``Label: value`` records: blocks separated by blank lines that hold a
-    line starting ``Invoice Number:``. A block that holds table anchors is the
-    heading of a printed table, not a record.
+def record_entries(entries: Column) -> Column:
+    return F.filter(entries, lambda e: e["labels"].isNotNull())
 
-    Returns file_id, line_no (the block's first line), fields; with ``spans``
-    also first_line (where the record starts) and last_line.
-    """
-    blocks = lines.withColumn(
-        "block", F.sum(F.col("blank").cast("int")).over(_by_line().rowsBetween(Window.unboundedPreceding, 0)))
-    content = blocks.where(~F.col("blank"))
-    # The first colon splits label from value; both are trimmed.
-    label = unicode_trim(F.expr("substring(line, 1, instr(line, ':') - 1)"))
-    value = unicode_trim(F.expr("substring(line, instr(line, ':') + 1)"))
-    pairs = content.select(
-        "file_id", "block", "line_no",
-        F.when(F.instr("line", ":") > 0, label).alias("label"),
-        F.when(F.instr("line", ":") > 0, value).alias("value"),
-        F.col("line").startswith(RECORD_START).alias("starts_record"),
-        (F.col("line").rlike(ANCHOR) | F.col("line").rlike(ONE_LINE)).alias("is_row"))
-    first_per_label = (pairs.where(F.length("label") > 0)
-                       .groupBy("file_id", "block", "label")
-                       .agg(F.min_by("value", "line_no").alias("value"),
-                            F.min("line_no").alias("at")))
-    fields = (first_per_label.groupBy("file_id", "block")
-              .agg(F.map_from_entries(F.transform(
-                  F.array_sort(F.collect_list(F.struct("at", "label", "value"))),
-                  lambda e: F.struct(e["label"], e["value"]))).alias("fields")))
-    marks = (pairs.groupBy("file_id", "block")
-             .agg(F.min("line_no").alias("line_no"), F.bool_or("starts_record").alias("is_record"),
-                  F.bool_or("is_row").alias("has_rows"),
-                  F.min(F.when(F.col("starts_record"), F.col("line_no"))).alias("first_line"), F.max("line_no").alias("last_line")))
-    return (marks.where(F.col("is_record") & ~F.col("has_rows"))
-            .join(fields, ["file_id", "block"], "left")
-            .select("file_id", "line_no",
-                    F.coalesce("fields", F.create_map().cast("map<string,string>")).alias("fields"),
-                    *(["first_line", "last_line"] if spans else [])))
+
+def entry_columns(entry: str) -> list[Column]:
+    """The columns of a table row from an element of ``entries``."""
+    texts, amounts = ("serial", "doc_number", "doc_date", "description"), ("discount", "amount_paid", "remaining")
+    return [*(F.col(f"{entry}.{c}") for c in texts), *(signed_amount(f"{entry}.{c}").alias(c) for c in amounts), F.col(f"{entry}.parsed")]
+
+
+def extract_rows(docs: DataFrame) -> DataFrame:
+    """Every printed table row of each document, numbered from 0 in text order."""
+    rows = with_entries(docs.select("file_id", "text")).select("file_id", F.posexplode(table_entries(F.col("entries"))).alias("entry_idx", "e"))
+    return rows.select("file_id", "entry_idx", *entry_columns("e"))
 
 
 def extract_labelled_rows(docs: DataFrame) -> DataFrame:
     """One map of ``label -> value`` per labelled record, numbered in text order."""
-    recs = labelled_records(document_lines(docs))
-    return recs.select("file_id", _entry_index(recs).alias("entry_idx"), "fields")
+    recs = with_entries(docs.select("file_id", "text")).select("file_id", F.posexplode(record_entries(F.col("entries"))).alias("entry_idx", "e"))
+    return recs.select("file_id", "entry_idx", F.map_from_entries("e.labels").alias("fields"))

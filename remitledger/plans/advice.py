@@ -1,111 +1,65 @@
 """The rules-based advice pipeline, composed from the operators.
 
-    pages -> documents -> lines -> entries (table rows, labelled records)
-          -> typed lines -> + header -> + payment row -> ledger
+    pages -> documents -> advices (header, metadata and entries of each) -> ledger
 
 The whole plan is lazy and stays in the JVM. The only exchange is the one on
-file_id made when pages are assembled; every later window, aggregate and join
-is keyed by file_id and reuses it.
+file_id that assembles the pages. Each document is then read and split once: its
+row carries both headers and the array of its entries, and the ledger unfolds
+that array.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitledger.functions.amounts import signed_amount
 from remitledger.operators import header as H
 from remitledger.operators import ledger as L
 from remitledger.operators import pages as P
 from remitledger.operators import rows as R
-from remitledger.plans import model_pipeline
-from remitledger.session import materialize_by_key
+from remitledger.schemas import LEDGER
 
 
 @dataclass
-class AdviceFrames:
-    """Lazily built intermediate tables of one run of the rules pipeline."""
-
-    docs: DataFrame          # file_id, text, n_pages, has_error (every file seen)
-    texts: DataFrame         # file_id, text (non-empty only)
-    lines: DataFrame         # file_id, line_no, line, blank
-    table_rows: DataFrame    # extract_rows with line_no
-    records: DataFrame       # labelled records with line_no
-    entries: DataFrame       # both kinds, numbered in print order
-    header: DataFrame        # extract_header per file
-    metadata: DataFrame      # extract_global_metadata per file
-    ledger: DataFrame        # the ledger
-
-
-def build(pages: DataFrame, materialize: bool = True) -> AdviceFrames:
-    """Builds every stage of the rules pipeline over ``pages``.
-
-    The assembled documents feed the lines, both entry kinds and both
-    headers. With ``materialize`` they are written once to the shared
-    checkpoint folder as a table bucketed by file_id, so each branch reads the
-    written text instead of re-assembling the pages, and no later step keyed
-    by file_id shuffles again.
+class Advices:
+    """One run of the rules pipeline.
+
+    ``table`` has a row for every file seen: file_id, text, n_pages, has_error,
+    header (``extract_header``), metadata (``extract_global_metadata``), reference and
+    stated (payment reference and total) and entries (see ``rows.with_entries``). The
+    rest is derived from it.
     """
+
+    table: DataFrame
+
+    @property
+    def header(self) -> DataFrame:
+        return self.table.select("file_id", "header.*")
+
+    @property
+    def metadata(self) -> DataFrame:
+        return self.table.select("file_id", "metadata.*")
+
+    @property
+    def entries(self) -> DataFrame:
+        """Entries of both layouts, numbered in print order."""
+        return self.table.select("file_id", F.posexplode("entries").alias("entry_idx", "e")).select("file_id", "entry_idx", *R.entry_columns("e"))
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The ledger with each line's entry and headers."""
+        return L.ledger_lines(self.table)
+
+    @property
+    def ledger(self) -> DataFrame:
+        return self.lines.select(*LEDGER.fieldNames())
+
+
+def build(pages: DataFrame) -> Advices:
+    """Header and entries of every file in ``pages``."""
     docs = P.assemble_pages(pages)
-    if materialize:
-        docs = materialize_by_key(docs, "file_id", "advice_docs")
-    texts = docs.where(F.length("text") > 0).select("file_id", "text")
-    lines = R.document_lines(texts)
-    table = R.table_rows(lines)
-    records = R.labelled_records(lines)
-    entries = _entries(table, records)
-    metadata = H.extract_global_metadata(texts)
-    header = H.extract_header(docs)
-    payment_counts = table.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_entries"))
-    ledger = _ledger(entries, metadata, payment_counts)
-    return AdviceFrames(docs, texts, lines, table, records, entries, header, metadata, ledger)
-
-
-def _entries(table: DataFrame, records: DataFrame) -> DataFrame:
-    t = table.select("file_id", "line_no", "serial", "doc_number", "doc_date", "description",
-                     "amount_paid", "parsed", F.lit("table").alias("source"))
-    f = F.col("fields")
-    r = records.select(
-        "file_id", "line_no", F.lit(None).cast("string").alias("serial"),
-        F.try_element_at(f, F.lit("Invoice Number")).alias("doc_number"),
-        F.try_element_at(f, F.lit("Date")).alias("doc_date"),
-        F.try_element_at(f, F.lit("Description")).alias("description"),
-        signed_amount(F.try_element_at(f, F.lit("Amount Paid"))).alias("amount_paid"),
-        F.lit(True).alias("parsed"), F.lit("labelled").alias("source"))
-    both = t.unionByName(r)
-    w = Window.partitionBy("file_id").orderBy("line_no")
-    return both.withColumn("entry_idx", (F.row_number().over(w) - 1).cast("int"))
-
-
-def _ledger(entries: DataFrame, metadata: DataFrame, payment_counts: DataFrame) -> DataFrame:
-    """Entries and header to the ledger; the payment row is placed by the
-    count of printed table rows, as ``add_payment_row`` defines it."""
-    lines = L.typed_lines(entries)
-    payment = L.add_payment_row(payment_counts, metadata)
-    pay_at = payment.select("file_id", F.col("row_idx").alias("_pay_at"))
-    entry_rows = (L.propagate_header(lines, metadata)
-                  .join(pay_at, "file_id", "left")
-                  .select("file_id",
-                          F.when(F.col("entry_idx") >= F.col("_pay_at"), F.col("entry_idx") + 1)
-                          .otherwise(F.col("entry_idx")).cast("int").alias("row_idx"),
-                          "advice_number", "sender_mail", "original_sender_mail", "vendor_name",
-                          "customer_name", "entry_type", "amount_settled",
-                          "other_document_number", "invoice_number",
-                          F.lit(False).alias("is_payment_row")))
-    h = metadata.select("file_id", *[F.col(src).alias(dst) for dst, src in L.HEADER_COPY])
-    payment_rows = payment.join(h, "file_id", "left").select(*entry_rows.columns)
-    return entry_rows.unionByName(payment_rows)
-
-
-def extract_ledger(pages: DataFrame, backend=None, cache: DataFrame | None = None) -> DataFrame:
-    """The whole pipeline from decoded pages to the ledger.
-
-    ``backend=None`` runs the rules (no model, stays in the JVM). Otherwise
-    ``backend`` is a backend factory and the model-backed job runs; saved
-    replies in ``cache`` answer the requests they cover.
-    """
-    if backend is None:
-        return build(pages).ledger
-    return model_pipeline.run(pages, backend, cache=cache).ledger
+    header, metadata = F.struct(*H.header_columns(F.col("text"))), F.struct(*H.metadata_columns(F.col("text")))
+    return Advices(R.with_entries(L.with_payment(docs.withColumns({"header": header, "metadata": metadata}))))

@@ -61,7 +61,7 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "advice_pages")
 
 
-def _frames(spark: SparkSession, root: str) -> advice.AdviceFrames:
+def _advices(spark: SparkSession, root: str) -> advice.Advices:
     return advice.build(_pages(spark, root))
 
 
@@ -116,17 +116,12 @@ def prefix_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every printed table row, rejoined from its wrapped lines."""
-    fr = _frames(spark, root)
-    rows = fr.table_rows
-    w = Window.partitionBy("file_id").orderBy("line_no")
-    return rows.select("file_id", (F.row_number().over(w) - 1).cast("int").alias("entry_idx"),
-                       "serial", "doc_number", "doc_date", "description", "discount",
-                       "amount_paid", "remaining", "parsed")
+    return R.extract_rows(P.assemble_pages(_pages(spark, root)))
 
 
 def extract_labelled_rows(spark: SparkSession, root: str) -> DataFrame:
     """``Label: value`` records, one map per record."""
-    return R.extract_labelled_rows(_frames(spark, root).texts)
+    return R.extract_labelled_rows(P.assemble_pages(_pages(spark, root)))
 
 
 def classify_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -141,25 +136,26 @@ def route_document_number(spark: SparkSession, root: str) -> DataFrame:
 
 
 def propagate_header(spark: SparkSession, root: str) -> DataFrame:
-    fr = _frames(spark, root)
-    rows = C.route_document_number(C.classify_entries(extract_rows(spark, root)))
-    return L.propagate_header(rows, fr.metadata)
+    """Typed table rows with the five header values of their advice."""
+    table = _advices(spark, root).table
+    lines = L.ledger_lines(table.withColumn("entries", R.table_entries(F.col("entries")))).where("not is_payment_row")
+    by_file = Window.partitionBy("file_id").orderBy("row_idx")
+    return lines.select("file_id", (F.row_number().over(by_file) - 1).alias("entry_idx"), *(dst for dst, _ in L.HEADER_COPY),
+                        "entry_type", "amount_settled", "other_document_number", "invoice_number")
 
 
 def add_payment_row(spark: SparkSession, root: str) -> DataFrame:
-    fr = _frames(spark, root)
-    counts = fr.table_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_entries"))
-    return L.add_payment_row(counts, fr.metadata)
+    return L.add_payment_row(_advices(spark, root).table)
 
 
 def advice_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The rules-based ledger: one row per printed entry plus a payment row."""
-    return _frames(spark, root).ledger
+    return _advices(spark, root).ledger
 
 
 def settled_by_entry_type(spark: SparkSession, root: str) -> DataFrame:
     """Entries and settled total per entry type, from text alone."""
-    entries = C.classify_entries(_frames(spark, root).entries)
+    entries = C.classify_entries(_advices(spark, root).entries)
     return entries.groupBy("entry_type").agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum("amount_paid"), F.lit(0)).cast(TOTAL).alias("total"))
@@ -167,7 +163,7 @@ def settled_by_entry_type(spark: SparkSession, root: str) -> DataFrame:
 
 def advice_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per advice: do the entries add up to the stated payment?"""
-    ledger = _frames(spark, root).ledger
+    ledger = _advices(spark, root).ledger
     per_file = ledger.groupBy("file_id").agg(
         F.count(F.when(~F.col("is_payment_row"), 1)).alias("n_entry_rows"),
         F.coalesce(F.sum(F.when(~F.col("is_payment_row"), F.col("amount_settled"))), F.lit(0)).alias("entries_total"),
@@ -182,9 +178,8 @@ def advice_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_summary(spark: SparkSession, root: str) -> DataFrame:
     """Ledger lines, distinct invoices and total per header currency."""
-    fr = _frames(spark, root)
-    rows = fr.ledger.where(~F.col("is_payment_row")).join(fr.header.select("file_id", "currency"), "file_id", "left")
-    return rows.groupBy("currency").agg(
+    rows = _advices(spark, root).lines.where("not is_payment_row")
+    return rows.groupBy(F.col("header.currency").alias("currency")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("invoice_number").alias("n_invoices"),
         F.coalesce(F.sum("amount_settled"), F.lit(0)).cast(TOTAL).alias("total_amount"))
@@ -192,7 +187,7 @@ def ledger_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def entry_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """How often each entry type occurs, most common first."""
-    ledger = _frames(spark, root).ledger
+    ledger = _advices(spark, root).ledger
     return (ledger.where(F.col("entry_type").isNotNull()).groupBy("entry_type")
             .agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.col("n").desc(), F.col("entry_type").asc()))
@@ -200,14 +195,14 @@ def entry_type_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` ledger rows in document and row order (a top-k, not a sort)."""
-    return _frames(spark, root).ledger.orderBy("file_id", "row_idx").limit(n)
+    return _advices(spark, root).ledger.orderBy("file_id", "row_idx").limit(n)
 
 
 def payer_monthly_settlement(spark: SparkSession, root: str) -> DataFrame:
     """Per payer, payment month and currency: advices, gross, deductions, net."""
-    fr = _frames(spark, root)
-    h = fr.header.select("file_id", first_of_month(F.col("payment_date")).alias("month"), "currency")
-    rows = fr.ledger.where(~F.col("is_payment_row")).join(h, "file_id", "left")
+    rows = _advices(spark, root).lines.where("not is_payment_row").select(
+        "file_id", "customer_name", first_of_month(F.col("header.payment_date")).alias("month"), F.col("header.currency").alias("currency"),
+        "entry_type", "amount_settled")
     amount = F.col("amount_settled")
     is_invoice = F.col("entry_type") == "Invoice"
     grouped = rows.groupBy("customer_name", "month", "currency").agg(
@@ -222,7 +217,7 @@ def payer_monthly_settlement(spark: SparkSession, root: str) -> DataFrame:
 
 def vendor_deduction_share(spark: SparkSession, root: str) -> DataFrame:
     """Per payee: invoiced amount and the share withheld as tax, co-op and debit notes."""
-    rows = _frames(spark, root).ledger.where(~F.col("is_payment_row"))
+    rows = _advices(spark, root).ledger.where(~F.col("is_payment_row"))
 
     def total(kind: str):
         return F.coalesce(F.sum(F.when(F.col("entry_type") == kind, F.col("amount_settled"))), F.lit(0)).cast(TOTAL)
@@ -237,25 +232,15 @@ def vendor_deduction_share(spark: SparkSession, root: str) -> DataFrame:
 
 def wide_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The thirteen-column layout: ledger rows with dates, bank reference, TDS and currency."""
-    fr = _frames(spark, root)
-    entries = fr.entries.select("file_id", "entry_idx", "doc_date")
-    ledger = fr.ledger.where(~F.col("is_payment_row"))
-    pay_at = fr.ledger.where("is_payment_row").select("file_id", F.col("row_idx").alias("_pay_at"))
-    ledger = ledger.join(pay_at, "file_id", "left").withColumn(
-        "entry_idx", F.when(F.col("row_idx") > F.col("_pay_at"), F.col("row_idx") - 1).otherwise(F.col("row_idx")))
-    meta = fr.metadata.select("file_id", "payment_date", "payment_utr")
-    head = fr.header.select("file_id", "currency")
-    j = (ledger.join(entries, ["file_id", "entry_idx"], "left")
-         .join(meta, "file_id", "left").join(head, "file_id", "left"))
     null = F.lit(None).cast("string")
-    return j.select(
-        "file_id", "row_idx", "payment_date", F.col("advice_number").alias("payment_advice_number"),
-        "invoice_number", F.col("doc_date").alias("invoice_date"), "customer_name",
-        null.alias("customer_id"), F.col("payment_utr").alias("utr"), F.col("entry_type").alias("doc_type"),
+    return _advices(spark, root).lines.where("not is_payment_row").select(
+        "file_id", "row_idx", F.col("metadata.payment_date").alias("payment_date"), F.col("advice_number").alias("payment_advice_number"),
+        "invoice_number", F.col("entry.doc_date").alias("invoice_date"), "customer_name",
+        null.alias("customer_id"), F.col("metadata.payment_utr").alias("utr"), F.col("entry_type").alias("doc_type"),
         F.coalesce("invoice_number", "other_document_number").alias("doc_number"),
         F.col("amount_settled").alias("amount_paid"),
         F.when(F.col("entry_type") == "TDS", F.col("amount_settled")).alias("tds_deducted"),
-        "currency", null.alias("pa_link"))
+        F.col("header.currency").alias("currency"), null.alias("pa_link"))
 
 
 def regex_invoices(spark: SparkSession, root: str) -> DataFrame:
@@ -279,7 +264,7 @@ def tds_by_invoice(spark: SparkSession, root: str) -> DataFrame:
     the same advice. One row per invoice row with its TDS total and rate;
     invoices without a TDS row show 0. Keyed by file_id, so the join needs no
     exchange beyond the document bucketing."""
-    ledger = _frames(spark, root).ledger.where(~F.col("is_payment_row"))
+    ledger = _advices(spark, root).ledger.where(~F.col("is_payment_row"))
     invoices = ledger.where(F.col("entry_type") == "Invoice").select(
         "file_id", "row_idx", "invoice_number", F.col("amount_settled").alias("invoice_amount"))
     tds = (ledger.where(F.col("entry_type") == "TDS")

@@ -17,44 +17,38 @@ from remitledger.operators import fallback as FB
 from remitledger.operators import intake as I
 from remitledger.operators import pages as P
 from remitledger.operators import replies as RP
+from remitledger.operators.ledger import has_payment_row
 from remitledger.plans import advice
 from remitledger.sources import sinks
 from remitledger.schemas import LEDGER
 
 
-def quarantine(fr: advice.AdviceFrames) -> DataFrame:
+def quarantine(advices: DataFrame) -> DataFrame:
     """Files that give no ledger rows, with the reason: decode_error (only
     error rows), empty_pages (pages but no text) or no_entries."""
-    has_rows = fr.ledger.select("file_id").distinct()
-    docs = fr.docs.join(has_rows, "file_id", "left_anti")
     reason = (F.when(F.col("has_error") & (F.col("n_pages") == 0), F.lit("decode_error"))
               .when(F.length("text") == 0, F.lit("empty_pages"))
               .otherwise(F.lit("no_entries")))
-    return docs.select("file_id", reason.alias("reason"))
+    return advices.where(F.size("entries") == 0).select("file_id", reason.alias("reason"))
 
 
 def advice_ledger_job(pages: DataFrame, out_dir: str | None = None) -> DataFrame:
     """The rules-based ledger job.
 
-    With ``out_dir``: the stage tables (documents, entries, headers), the
-    ledger table (partitioned by nothing, keyed by file_id), the quarantine
-    table, and the ledger as CSV with printed labels and as JSON Lines.
+    With ``out_dir``: the advices (text, headers and entries of each file), the
+    ledger table (keyed by file_id), the quarantine table, and the ledger as CSV
+    with printed labels and as JSON Lines. The text is only read for the first
+    table, the others are derived from it.
     """
-    fr = advice.build(pages)
+    built = advice.build(pages)
     if out_dir is None:
-        return fr.ledger
-    stages = {
-        "documents": fr.docs,
-        "entries": fr.entries,
-        "headers": fr.metadata.join(
-            fr.header.select("file_id", *[F.col(c).alias(f"pattern_{c}") for c in fr.header.columns[1:]]),
-            "file_id", "left"),
-    }
-    for name, df in stages.items():
-        sinks.write_stage(df, out_dir, name)
-    sinks.write_stage(fr.ledger, out_dir, "ledger")
-    ledger = sinks.read_stage(pages.sparkSession, out_dir, "ledger", LEDGER)
-    sinks.write_stage(quarantine(fr), out_dir, "quarantine")
+        return built.ledger
+    spark = pages.sparkSession
+    sinks.write_stage(built.table, out_dir, "advices")
+    built = advice.Advices(sinks.read_stage(spark, out_dir, "advices", built.table.schema))
+    sinks.write_stage(built.ledger, out_dir, "ledger")
+    ledger = sinks.read_stage(spark, out_dir, "ledger", LEDGER)
+    sinks.write_stage(quarantine(built.table), out_dir, "quarantine")
     sinks.write_ledger_csv(ledger, os.path.join(out_dir, "ledger_csv"))
     sinks.write_ledger_json(ledger, os.path.join(out_dir, "ledger_json"))
     return ledger
@@ -95,8 +89,8 @@ def mailbox_batch(files: DataFrame, pages: DataFrame, prefix: str = "", pattern:
     """
     selected = I.scan_files(files, prefix, pattern).select("file_id", "path", "size_bytes")
     chosen_pages = pages.join(selected.select("file_id"), "file_id", "left_semi")
-    fr = advice.build(chosen_pages)
-    n_rows = fr.ledger.groupBy("file_id").agg(F.count(F.lit(1)).cast("int").alias("n_rows"))
+    built = advice.build(chosen_pages)
+    n_rows = built.table.where(F.size("entries") > 0).select("file_id", (F.size("entries") + has_payment_row().cast("int")).alias("n_rows"))
     page_state = chosen_pages.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("_n"), F.bool_and(F.col("error").isNotNull()).alias("_all_err"))
     j = selected.join(page_state, "file_id", "left").join(n_rows, "file_id", "left")
@@ -108,7 +102,7 @@ def mailbox_batch(files: DataFrame, pages: DataFrame, prefix: str = "", pattern:
     report = j.select("file_id", "path", status.alias("status"),
                       F.when(status == "ok", F.coalesce("n_rows", F.lit(0))).otherwise(F.lit(0)).cast("int").alias("n_rows"))
     ok = report.where(F.col("status") == "ok").select("file_id")
-    ledger = fr.ledger.join(ok, "file_id", "left_semi")
+    ledger = built.ledger.join(ok, "file_id", "left_semi")
     if out_dir is not None:
         sinks.write_stage(ledger, out_dir, "ledger")
         sinks.write_stage(report, out_dir, "file_status")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitledger.functions import amounts as A
+from remitledger.operators import header as H
 from remitledger.operators import merge as M
+from remitledger.operators import pages as P
 from remitledger.operators import quality as Q
 from remitledger.operators import runs as RU
 from remitledger.plans import advice
@@ -115,8 +117,8 @@ def approx_invoice_cardinality(spark: SparkSession, root: str) -> DataFrame:
 def fill_from_header(spark: SparkSession, root: str) -> DataFrame:
     """Stored lines with missing advice number and customer filled from the
     regex header of the advice's text; payment date and currency added."""
-    fr = advice.build(read_table(spark, root, "advice_pages"))
-    h = fr.header.select("file_id", F.col("payment_advice_no").alias("_adv"),
+    header = H.extract_header(P.assemble_pages(read_table(spark, root, "advice_pages")))
+    h = header.select("file_id", F.col("payment_advice_no").alias("_adv"),
                          F.col("customer_name").alias("_cust"), "payment_date", "currency")
     j = _once(spark, root).join(h, "file_id", "left")
     return j.select("ledger_row_id", "file_id",
@@ -127,8 +129,7 @@ def fill_from_header(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per file of the current ledger: printed entries against ledger lines."""
-    fr = advice.build(read_table(spark, root, "advice_pages"))
-    n_in = fr.entries.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_in"))
+    n_in = advice.build(read_table(spark, root, "advice_pages")).table.select("file_id", F.size("entries").alias("n_in"))
     return Q.reconcile_counts(M.ledger_run_merge(_rows(spark, root)), n_in)
 
 

@@ -254,8 +254,8 @@ def ledger(pages, headers):
         meta = global_metadata(text, headers[f])
         ref = next((v for v in (meta["payment_utr"], meta["payment_advice_number"]) if v and v.strip()), None)
         pay_at = None
-        if trows and (ref is not None or (meta["payment_amount"] or 0) != 0):
-            pay_at = min(len(trows), 5)
+        if ref is not None or (meta["payment_amount"] or 0) != 0:
+            pay_at = min(len(entries), 5)
         head = [meta["payment_advice_number"], meta["sender_mail"], meta["original_sender_mail"],
                 meta["vendor_name"], meta["customer_name"]]
         for i, e in enumerate(entries):

@@ -41,7 +41,7 @@ def test_advice_ledger_job_writes_and_reads_back(spark, small_dir):
     q = spark.read.parquet(os.path.join(out, "quarantine"))
     assert set(r.reason for r in q.collect()) <= {"decode_error", "empty_pages", "no_entries"}
     fr = advice.build(pages)
-    assert q.count() + fr.ledger.select("file_id").distinct().count() == fr.docs.count()
+    assert q.count() + fr.ledger.select("file_id").distinct().count() == fr.table.count()
 
 
 def test_mailbox_batch(spark, small_dir):

@@ -205,8 +205,10 @@ def test_tds_by_invoice_matches_bruteforce(spark, small_dir):
     assert got == want
 
 
-def test_document_bucketing_removes_exchanges(spark, small_dir):
-    import re
+def test_ledger_plan_reads_and_shuffles_once(spark, small_dir):
+    """No join means no broadcast either; the one exchange assembles the pages of each file."""
+    tables = spark.catalog.listTables()
     ledger = advice.build(read_table(spark, small_dir, "advice_pages")).ledger
     plan = ledger._jdf.queryExecution().executedPlan().toString()
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) <= 2
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1 and "Join" not in plan and "Window" not in plan
+    assert spark.catalog.listTables() == tables
