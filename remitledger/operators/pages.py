@@ -36,7 +36,10 @@ def assemble_pages(pages: DataFrame) -> DataFrame:
     any row of the file reported a decode error.
     """
     # One exchange on file_id serves both aggregates and every later step by file.
-    versions = pages.repartition("file_id").groupBy("file_id", "page_no").agg(
+    # Its partition count is stated, as adaptive execution would merge partitions by
+    # their bytes, while reading entries off the text takes most of the time.
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    versions = pages.repartition(n, "file_id").groupBy("file_id", "page_no").agg(
         F.max_by("text", F.struct("decoded_at", "page_id")).alias("text"), F.bool_or(F.col("error").isNotNull()).alias("failed"))
     found = F.when(F.col("page_no").isNotNull(), F.struct("page_no", "text"))
     docs = versions.groupBy("file_id").agg(

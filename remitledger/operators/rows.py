@@ -56,10 +56,16 @@ def _is_furniture(line: Column, running_header: Column) -> Column:
     n <= N) and lines equal to the running header after white-space runs are collapsed."""
     n, of = (F.regexp_extract(line, FOOTER_LINE, k).try_cast("long") for k in (1, 2))
     is_footer = line.rlike(FOOTER_LINE) & F.coalesce(n <= of, F.lit(False))
-    is_header = (F.length(line) > 0) & F.coalesce(_collapsed(line) == running_header, F.lit(False))
+    # Comparing first letters spares most lines the collapsing.
+    is_header = (F.length(line) > 0) & (F.left(line, F.lit(1)) == F.left(running_header, F.lit(1))) & (_collapsed(line) == running_header)
     return is_footer | line.rlike(PAGE_MARKER_LINE) | is_header
 
 
+def _matches_row(line: Column, pattern: str) -> Column:
+    """Whether a line is a table row; the cheap test for an amount's decimal point near its end comes first."""
+    return ((F.substring(line, -3, 1) == ".") | (F.substring(line, -4, 1) == ".")) & line.rlike(pattern)
+
+
 def _wrapped_cells(r: Column) -> Column:
     """Which of the three wrapped layouts the lines around an anchor have."""
     def both(prev: str, after: str) -> Column:
@@ -90,17 +96,16 @@ def _table_entry(r: Column) -> Column:
                 .when(s == "B", F.concat(part(p1, B_PREV, 2), part(n1, B_NEXT, 2)))
                 .when(s == "C", F.concat(part(p1, C_PREV, 1), part(n1, C_NEXT, 1)))
                 .when(s == "one_line", part(line, ONE_LINE, 3)))
-    wrapped, three = s.isin("A", "B", "C"), F.length(part(line, ANCHOR, 4)) > 0
-    first, second, third = (part(line, ANCHOR, k) for k in (2, 3, 4))
+    wrapped, three = s.isin("A", "B", "C"), F.length(r["a3"]) > 0
     return _struct(
         line_no=r["n"],
         first_line=F.when(s.isin("A", "B"), r["from1"]).when(s == "C", r["from2"]).otherwise(r["n"]),
         last_line=F.when(s.isin("A", "B"), r["to1"]).when(s == "C", r["to2"]).otherwise(r["n"]),
         serial=F.when(s == "one_line", part(line, ONE_LINE, 1)),
         doc_number=_blank_to_null(number), doc_date=_blank_to_null(doc_date), description=_blank_to_null(description),
-        discount=F.when(wrapped & three, first),
-        amount_paid=F.when(wrapped, F.when(three, second).otherwise(first)).when(s == "one_line", part(line, ONE_LINE, 5)),
-        remaining=F.when(wrapped, F.when(three, third).otherwise(second)),
+        discount=F.when(wrapped & three, r["a1"]),
+        amount_paid=F.when(wrapped, F.when(three, r["a2"]).otherwise(r["a1"])).when(s == "one_line", part(line, ONE_LINE, 5)),
+        remaining=F.when(wrapped, F.when(three, r["a3"]).otherwise(r["a2"])),
         parsed=s.isNotNull(), labels=F.lit(None).cast("array<struct<label:string,value:string>>"))
 
 
@@ -109,13 +114,14 @@ def _table_rows(printed: Column) -> Column:
     def near(r: Column, by: int, field: str) -> Column:
         return F.get(printed, r["at"] + by)[field]
 
-    lines = F.transform(printed, lambda x, i: _struct(at=i, n=x["n"], line=x["line"], anchor=x["line"].rlike(ANCHOR)))
-    found = F.filter(lines, lambda r: r["anchor"] | r["line"].rlike(ONE_LINE))
+    lines = F.transform(printed, lambda x, i: _struct(at=i, n=x["n"], line=x["line"], anchor=_matches_row(x["line"], ANCHOR)))
+    found = F.filter(lines, lambda r: r["anchor"] | _matches_row(r["line"], ONE_LINE))
     found = F.transform(found, lambda r: _struct(
-        n=r["n"], line=r["line"], anchor=r["anchor"], body=F.regexp_extract(r["line"], ANCHOR, 1),
+        n=r["n"], line=r["line"], anchor=r["anchor"],
+        **{name: F.regexp_extract(r["line"], ANCHOR, k) for k, name in enumerate(("body", "a1", "a2", "a3"), 1)},
         p1=near(r, -1, "line"), p2=near(r, -2, "line"), n1=near(r, 1, "line"), n2=near(r, 2, "line"),
         from1=near(r, -1, "n"), from2=near(r, -2, "n"), to1=near(r, 1, "n"), to2=near(r, 2, "n")))
-    names = "n", "line", "anchor", "body", "p1", "p2", "n1", "n2", "from1", "from2", "to1", "to2"
+    names = "n", "line", "anchor", "body", "a1", "a2", "a3", "p1", "p2", "n1", "n2", "from1", "from2", "to1", "to2"
     found = F.transform(found, lambda r: _struct(**{name: r[name] for name in names}, shape=_wrapped_cells(r)))
     return F.transform(found, _table_entry)
 
@@ -131,7 +137,7 @@ def _records(content: Column) -> Column:
 
     blocks = F.zip_with(edges(-1), edges(1), lambda a, b: F.slice(content, a + 1, b - a + 1))
     records = F.filter(blocks, lambda lines: F.exists(lines, lambda x: x["line"].startswith(RECORD_START))
-                       & ~F.exists(lines, lambda x: x["line"].rlike(IS_ROW)))
+                       & ~F.exists(lines, lambda x: _matches_row(x["line"], IS_ROW)))
 
     def pair(x: Column) -> Column:
         colon = F.instr(x["line"], ":")
