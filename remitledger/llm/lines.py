@@ -16,6 +16,7 @@ from remitledger.llm.components import components
 from remitledger.llm.tables import checkpointed, loosened, squeezed
 
 LETTERS_AT_ONCE = 2_000_000
+PAIRS_UP_TO = 50  # lines of a bucket that are compared in pairs; larger buckets are joined by rare runs
 MAP_WORDS = 16  # 64-bit words in the map of a line's runs
 
 
@@ -42,31 +43,62 @@ def run_map(line: str, shingle: int) -> list[int]:
 
 
 def signatures(lines: list[str], shingle: int, bands: int, rows: int) -> np.ndarray:
-    """MinHash signatures over runs of ``shingle`` characters, one row for each line; a shorter line is one run.
-
-    A row has a key for each band and then three numbers that hold three bits of
-    each minimum, by which two signatures are compared as a whole.
-    """
+    """MinHash signatures over runs of ``shingle`` characters: a key for each band, one row for each line; a shorter line is one run."""
     lengths = np.array([max(shingle, len(line)) for line in lines])
     key = _run_keys("".join(line.ljust(shingle, "\0") for line in lines), shingle)
     begin = np.cumsum(lengths) - lengths
     edges = np.stack([begin, begin + lengths - shingle + 1], axis=1).ravel()[:-1]
     dice = np.random.default_rng(7).integers(1, 2**32, (bands * rows, 2), dtype="u4") | np.array([1, 0], "u4")
-    out, bits = np.zeros((bands, len(lines)), "u8"), np.zeros((3, len(lines)), "u8")
+    out = np.zeros((bands, len(lines)), "u8")
     for i, (a, b) in enumerate(dice):
         least = np.minimum.reduceat(key * a + b, edges)[::2]
         out[i // rows] = (out[i // rows] ^ least) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(i)
         out[i // rows] ^= out[i // rows] >> np.uint64(29)
-        mixed = least * np.uint32(0x9E3779B1)
-        for k in range(3):
-            bits[k] |= (mixed >> np.uint32(29 + k) & np.uint32(1)).astype("u8") << np.uint64(i % 64)
-    return np.concatenate([out, bits]).T
+    return out.T
 
 
 def _runs(line: str, shingle: int) -> set[str]:
     return {line[i:i + shingle] for i in range(max(1, len(line) - shingle + 1))}
 
 
+def _name(line: str) -> int:
+    """A line's 64-bit name."""
+    return xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - 2**63
+
+
+def _worded_lines(doc_id: int | None, text: str | None) -> Iterator[tuple[int, str]]:
+    """The numbered lines of a text that hold a word."""
+    return ((n, line) for n, line in enumerate((text or "").split("\n")) if doc_id is not None and line and not line.isspace())
+
+
+def _table(names: str, kinds: tuple, rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names.split())
+
+
+def sharing_rare_runs(lines: DataFrame, similarity: float, shingle: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``lines`` (node, content) that share one of their rarest runs; all alike pairs are among them.
+
+    Of n runs, alike lines share at least ``similarity`` n. So if all lines order
+    their runs alike, two alike ones share a run among the first n - similarity n + 1.
+    Ordered from rare to common, these are runs that few lines hold: a passage that
+    thousands of otherwise different lines share brings none of them together.
+    """
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                runs = sorted({_name(run) for run in _runs(line, shingle)})
+                yield pa.RecordBatch.from_arrays([pa.array([node] * len(runs), pa.int64()), pa.array(runs, pa.int64())], names=["node", "run"])
+
+    runs = lines.select("node", "content").mapInArrow(listed, "node bigint, run bigint")
+    common = runs.groupBy("run").agg(F.count("*").alias("lines"))
+    ordered = runs.join(common, "run").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("lines", "run"))).alias("runs"))
+    reach = F.size("runs") - F.ceil(F.size("runs") * F.lit(similarity) - 1e-6) + 1
+    rare = ordered.select("node", F.explode(F.slice("runs", F.lit(1), reach.cast("int"))).alias("r")).where("r.lines > 1").select("node", "r.run")
+    return (rare.withColumnRenamed("node", "a").join(rare.withColumnRenamed("node", "b"), "run")
+            .where("a < b").select("a", "b").distinct())
+
+
 def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7, bands: int = 10, rows: int = 4) -> DataFrame:
     """Documents without the lines that nearly equal an earlier line of the corpus.
 
@@ -82,47 +114,46 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
     parts of their MinHash signature are candidates (at the default values 99.5 %
     of pairs at the similarity asked for, more above it). Candidates are compared
     exactly: first every line with the commonest one of its bucket, of which the
-    others tend to be variants, then only pairs of a bucket that are not yet
-    connected, whose whole signatures agree as far as alike lines' do (but for one
-    pair in some hundreds at the similarity asked for) and whose maps of runs allow
-    the similarity (no pair is lost by these). So a bucket of thousands of alike
-    lines costs as many comparisons as it has lines. Texts travel compressed.
+    others tend to be variants, then the lines of a bucket that are not yet
+    connected. Few of these are compared in pairs; many are joined by their rarest
+    runs (see ``sharing_rare_runs``), so a bucket of thousands of lines that share a
+    passage costs about as much as it has lines. Neither way loses a pair. Texts
+    travel compressed, and documents of any length are cut up line by line.
     """
     others = [c for c in documents.columns if c not in ("doc_id", "text", "n_lines", "n_removed")]
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                              F.struct(F.lit(None).cast("int").alias("_"), *others).alias("rest"))
     rest_type = texts.schema["rest"].dataType
 
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, int] = {}
-        places: list[tuple[int, int, int]] = []
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [(_name(line), doc_id, n) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
+                      for n, line in _worded_lines(doc_id, text.as_py())]
+            yield _table("node doc_id line", (pa.int64(), pa.int64(), pa.int32()), places)
 
-        def out() -> pa.RecordBatch:
-            names, first = np.fromiter(map(xxhash.xxh3_64_intdigest, (s.encode() for s in seen)), "u8", len(seen)).view("i8"), set()
-            keys = signatures(list(seen), shingle, bands, rows).view("i8").tolist()
-            columns = [[names[k] for _, _, k in places], [d for d, _, _ in places], [n for _, n, _ in places],
-                       [None if k in first or first.add(k) else keys[k] for _, _, k in places]]
-            kinds = pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["node", "doc_id", "line", "keys"])
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def out(lines: list[str]) -> pa.RecordBatch:
+            keys = signatures(lines, shingle, bands, rows).view("i8")
+            return pa.RecordBatch.from_arrays([pa.array(np.repeat([_name(line) for line in lines], bands)), pa.array(keys.ravel())], names=["node", "key"])
 
+        seen: set[str] = set()
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for n, line in enumerate((text.as_py() or "").split("\n")):
-                    if not line.isspace() and line and doc_id is not None:
-                        if line not in seen:
-                            held += len(line)
-                        places.append((doc_id, n, seen.setdefault(line, len(seen))))
+                new = {line for _, line in _worded_lines(doc_id, text.as_py())} - seen
+                seen |= new
+                held += sum(map(len, new))
                 if held > LETTERS_AT_ONCE:
-                    yield out()
-                    seen, places, held = {}, [], 0
-        if places:
-            yield out()
+                    yield out(list(seen))
+                    seen, held = set(), 0
+        if seen:
+            yield out(list(seen))
 
-    held = checkpointed(texts.select("doc_id", "text").mapInArrow(signed, "node bigint, doc_id bigint, line int, keys array<bigint>"))
+    lines = texts.select("doc_id", "text")
+    held = lines.mapInArrow(placed, "node bigint, doc_id bigint, line int")
     first = held.groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
-    keyed = held.where("keys is not null").select("node", F.explode(F.slice("keys", 1, bands)).alias("key"))
-    keyed = keyed.groupBy("key", "node").agg(F.count("*").alias("n"))
+    # Partitioned by key once, for both counts and the join of the two.
+    keyed = lines.mapInArrow(signed, "node bigint, key bigint").repartition("key").groupBy("key", "node").agg(F.count("*").alias("n"))
     shared = keyed.groupBy("key").agg(F.max(F.struct("n", "node")).alias("most"), F.count("*").alias("nodes")).where("nodes > 1")
     buckets = checkpointed(keyed.join(shared, "key").select("key", "node", F.col("most.node").alias("head")))
 
@@ -164,19 +195,17 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
     links = checkpointed(alike(buckets.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()))
     groups = components(links)
     member = buckets.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
-    apart = member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    bits = held.where("keys is not null").select("node", F.slice("keys", bands + 1, 3).alias("bits")).dropDuplicates(["node"])
-    member = checkpointed(member.join(apart, "key").join(bits, "node").join(contents.drop("content"), "node")
-                          .select("key", "node", "group", "bits", "runs", "map"))
-    x, y = F.col("x"), F.col("y")
-    differ = F.bit_count(x[0].bitwiseXOR(y[0]).bitwiseOR(x[1].bitwiseXOR(y[1])).bitwiseOR(x[2].bitwiseXOR(y[2])))
-    share = (1 - similarity) * 7 / 8  # of the minima, expected to differ in these bits at the similarity asked for
-    most = bands * rows * share + 3 * (bands * rows * share * (1 - share)) ** 0.5
+    apart = (member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"))
+             .where("low < high").select("key", "size"))
+    member = checkpointed(member.join(apart, "key"))
+    runs = contents.drop("content")
+    few = member.where(F.col("size") <= PAIRS_UP_TO).join(runs, "node").select("key", "node", "group", "runs", "map")
+    many = member.where(F.col("size") > PAIRS_UP_TO).select("node").distinct().join(contents, "node")
     apart_runs = sum((F.bit_count(F.col("xmap")[k].bitwiseXOR(F.col("ymap")[k])) for k in range(MAP_WORDS)), F.lit(0))
     may = apart_runs * (1 + similarity) <= (F.col("xruns") + F.col("yruns")) * (1 - similarity) + 1e-6
-    rest = (member.toDF("key", "a", "i", "x", "xruns", "xmap").join(member.toDF("key", "b", "j", "y", "yruns", "ymap"), "key")
-            .where((F.col("i") < F.col("j")) & (differ <= most) & may)
-            .select("a", "b").distinct()
+    rest = (few.toDF("key", "a", "i", "xruns", "xmap").join(few.toDF("key", "b", "j", "yruns", "ymap"), "key")
+            .where((F.col("i") < F.col("j")) & may).select("a", "b")
+            .unionByName(sharing_rare_runs(many, similarity, shingle)).distinct()
             .join(buckets.select(F.col("node").alias("a"), F.col("head").alias("b")), ["a", "b"], "left_anti"))
     groups = components(links.unionByName(alike(rest)))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from remitledger.llm.tables import loosened, squeezed
 
-WORDS_AT_ONCE = 400_000
+WORDS_AT_ONCE = 150_000
 NEVER = np.uint64(0xFFFF_FFFF_FFFF_FFFF)
 
 
@@ -160,7 +160,7 @@ def _batches(arrow: Iterator[pa.RecordBatch], size: int) -> Iterator[Batch]:
             words = loosened(batch.column(1)[i].as_py()).split()
             if doc_id is None or len(words) < size:
                 continue
-            rows.append((doc_id, words, *(column[i].as_py() for column in batch.columns[2:])))
+            rows.append((doc_id, words, *(column[i].values for column in batch.columns[2:])))
             total += len(words)
             if total >= WORDS_AT_ONCE:
                 yield Batch(rows, size)
@@ -193,7 +193,7 @@ def without_repeats(documents: DataFrame, window: int = 20, rounds: int = 2) ->
 
     Recompression gives equal passages the same interior symbols. Each window is
     represented by one of them, one for six words or so, and only windows whose
-    symbol occurs again are compared as a whole, by 64-bit names. Both times a
+    symbol occurs again are compared as a whole, by names of 128 bits. Both times a
     task sends one row for each name it meets, whatever the number of repeats, so
     a passage that a third of all documents share is no hot key.
 
@@ -215,14 +215,14 @@ def without_repeats(documents: DataFrame, window: int = 20, rounds: int = 2) ->
         for b in _batches(arrow, window):
             edges = np.zeros(len(b.words) + 1, "i4")
             for begin, (_, _, ranges) in zip(b.begin.tolist(), b.rows, strict=True):
-                if not ranges:
+                if ranges is None:
                     continue
-                ends = np.array([(r["first"], r["last"] + 1) for r in ranges]) + begin
-                np.add.at(edges, ends[:, 0], 1)
-                np.add.at(edges, ends[:, 1], -1)
+                np.add.at(edges, ranges.field("first").to_numpy() + begin, 1)
+                np.add.at(edges, ranges.field("last").to_numpy() + begin + 1, -1)
             at = np.flatnonzero((np.cumsum(edges)[:-1] > 0) & b.starts)
             first, _, key = _told_apart(window_names(b.words, window)[at], b.ids[b.text[at]])
-            yield _out(key=key, again=~first, doc_id=b.ids[b.text[at]], start=(at - b.begin[b.text[at]]).astype("i4"))
+            second = np.where(first, window_names(_mixed(b.words ^ NEVER), window)[at].view("i8"), 0)
+            yield _out(key=key, second=second, again=~first, doc_id=b.ids[b.text[at]], start=(at - b.begin[b.text[at]]).astype("i4"))
 
     def cut(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow:
@@ -247,8 +247,8 @@ def without_repeats(documents: DataFrame, window: int = 20, rounds: int = 2) ->
               .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
     # Both joins keep all texts, so that they read the same exchange.
     compared = (texts.join(shared.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "ranges")
-                .mapInArrow(windows, "key bigint, again boolean, doc_id bigint, start int"))
-    earliest = Window.partitionBy("again", "key").orderBy("doc_id", "start")
+                .mapInArrow(windows, "key bigint, second bigint, again boolean, doc_id bigint, start int"))
+    earliest = Window.partitionBy("again", "key", "second").orderBy("doc_id", "start")
     repeated = (compared.withColumn("n", F.row_number().over(earliest)).where("again or n > 1")
                 .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
     return (texts.join(repeated.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "starts")
