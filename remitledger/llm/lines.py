@@ -16,7 +16,6 @@ from remitledger.llm.components import components
 from remitledger.llm.tables import checkpointed, loosened, squeezed
 
 LETTERS_AT_ONCE = 2_000_000
-PAIRS_UP_TO = 50  # lines of a bucket that are compared in pairs; larger buckets are joined by rare runs
 MAP_WORDS = 16  # 64-bit words in the map of a line's runs
 
 
@@ -76,29 +75,6 @@ def _table(names: str, kinds: tuple, rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names.split())
 
 
-def sharing_rare_runs(lines: DataFrame, similarity: float, shingle: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of ``lines`` (node, content) that share one of their rarest runs; all alike pairs are among them.
-
-    Of n runs, alike lines share at least ``similarity`` n. So if all lines order
-    their runs alike, two alike ones share a run among the first n - similarity n + 1.
-    Ordered from rare to common, these are runs that few lines hold: a passage that
-    thousands of otherwise different lines share brings none of them together.
-    """
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for node, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                runs = sorted({_name(run) for run in _runs(line, shingle)})
-                yield pa.RecordBatch.from_arrays([pa.array([node] * len(runs), pa.int64()), pa.array(runs, pa.int64())], names=["node", "run"])
-
-    runs = lines.select("node", "content").mapInArrow(listed, "node bigint, run bigint")
-    common = runs.groupBy("run").agg(F.count("*").alias("lines"))
-    ordered = runs.join(common, "run").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("lines", "run"))).alias("runs"))
-    reach = F.size("runs") - F.ceil(F.size("runs") * F.lit(similarity) - 1e-6) + 1
-    rare = ordered.select("node", F.explode(F.slice("runs", F.lit(1), reach.cast("int"))).alias("r")).where("r.lines > 1").select("node", "r.run")
-    return (rare.withColumnRenamed("node", "a").join(rare.withColumnRenamed("node", "b"), "run")
-            .where("a < b").select("a", "b").distinct())
-
-
 def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7, bands: int = 10, rows: int = 4) -> DataFrame:
     """Documents without the lines that nearly equal an earlier line of the corpus.
 
@@ -114,11 +90,10 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
     parts of their MinHash signature are candidates (at the default values 99.5 %
     of pairs at the similarity asked for, more above it). Candidates are compared
     exactly: first every line with the commonest one of its bucket, of which the
-    others tend to be variants, then the lines of a bucket that are not yet
-    connected. Few of these are compared in pairs; many are joined by their rarest
-    runs (see ``sharing_rare_runs``), so a bucket of thousands of lines that share a
-    passage costs about as much as it has lines. Neither way loses a pair. Texts
-    travel compressed, and documents of any length are cut up line by line.
+    others tend to be variants, then only pairs of a bucket that are not yet
+    connected and whose maps of runs allow the similarity (no pair is lost by this).
+    So a bucket of thousands of alike lines costs as many comparisons as it has
+    lines. Texts travel compressed, and documents of any length are cut up line by line.
     """
     others = [c for c in documents.columns if c not in ("doc_id", "text", "n_lines", "n_removed")]
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
@@ -195,17 +170,12 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
     links = checkpointed(alike(buckets.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()))
     groups = components(links)
     member = buckets.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
-    apart = (member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"))
-             .where("low < high").select("key", "size"))
-    member = checkpointed(member.join(apart, "key"))
-    runs = contents.drop("content")
-    few = member.where(F.col("size") <= PAIRS_UP_TO).join(runs, "node").select("key", "node", "group", "runs", "map")
-    many = member.where(F.col("size") > PAIRS_UP_TO).select("node").distinct().join(contents, "node")
+    apart = member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+    member = checkpointed(member.join(apart, "key").join(contents.drop("content"), "node").select("key", "node", "group", "runs", "map"))
     apart_runs = sum((F.bit_count(F.col("xmap")[k].bitwiseXOR(F.col("ymap")[k])) for k in range(MAP_WORDS)), F.lit(0))
     may = apart_runs * (1 + similarity) <= (F.col("xruns") + F.col("yruns")) * (1 - similarity) + 1e-6
-    rest = (few.toDF("key", "a", "i", "xruns", "xmap").join(few.toDF("key", "b", "j", "yruns", "ymap"), "key")
-            .where((F.col("i") < F.col("j")) & may).select("a", "b")
-            .unionByName(sharing_rare_runs(many, similarity, shingle)).distinct()
+    rest = (member.toDF("key", "a", "i", "xruns", "xmap").join(member.toDF("key", "b", "j", "yruns", "ymap"), "key")
+            .where((F.col("i") < F.col("j")) & may).select("a", "b").distinct()
             .join(buckets.select(F.col("node").alias("a"), F.col("head").alias("b")), ["a", "b"], "left_anti"))
     groups = components(links.unionByName(alike(rest)))
 

@@ -193,7 +193,7 @@ def without_repeats(documents: DataFrame, window: int = 20, rounds: int = 2) ->
 
     Recompression gives equal passages the same interior symbols. Each window is
     represented by one of them, one for six words or so, and only windows whose
-    symbol occurs again are compared as a whole, by names of 128 bits. Both times a
+    symbol occurs again are compared as a whole, by names of 96 bits. Both times a
     task sends one row for each name it meets, whatever the number of repeats, so
     a passage that a third of all documents share is no hot key.
 
@@ -221,7 +221,7 @@ def without_repeats(documents: DataFrame, window: int = 20, rounds: int = 2) ->
                 np.add.at(edges, ranges.field("last").to_numpy() + begin + 1, -1)
             at = np.flatnonzero((np.cumsum(edges)[:-1] > 0) & b.starts)
             first, _, key = _told_apart(window_names(b.words, window)[at], b.ids[b.text[at]])
-            second = np.where(first, window_names(_mixed(b.words ^ NEVER), window)[at].view("i8"), 0)
+            second = np.where(first, window_names(_mixed(b.words ^ NEVER), window)[at].astype("u4").view("i4"), 0).astype("i4")
             yield _out(key=key, second=second, again=~first, doc_id=b.ids[b.text[at]], start=(at - b.begin[b.text[at]]).astype("i4"))
 
     def cut(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,7 +247,7 @@ def without_repeats(documents: DataFrame, window: int = 20, rounds: int = 2) ->
               .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
     # Both joins keep all texts, so that they read the same exchange.
     compared = (texts.join(shared.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "ranges")
-                .mapInArrow(windows, "key bigint, second bigint, again boolean, doc_id bigint, start int"))
+                .mapInArrow(windows, "key bigint, second int, again boolean, doc_id bigint, start int"))
     earliest = Window.partitionBy("again", "key", "second").orderBy("doc_id", "start")
     repeated = (compared.withColumn("n", F.row_number().over(earliest)).where("again or n > 1")
                 .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))

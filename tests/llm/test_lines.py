@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
-
 from remitledger.llm import lines
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz "
@@ -41,9 +39,7 @@ def stay(all_lines: list[str]) -> set[int]:
     return {i for i, line in enumerate(all_lines) if group[i] == i or not line.strip()}
 
 
-@pytest.mark.parametrize("pairs_up_to", [0, 50])
-def test_lines_that_stay(spark, monkeypatch, pairs_up_to):
-    monkeypatch.setattr(lines, "PAIRS_UP_TO", pairs_up_to)
+def test_lines_that_stay(spark):
     made_up = made_up_lines()
     documents = spark.createDataFrame([(k, "\n".join(made_up[k * 10:k * 10 + 10])) for k in range(-(-len(made_up) // 10))], "doc_id bigint, text string")
     kept = [line for r in sorted(lines.unique_lines(documents).collect()) for line in r.text.split("\n") if line.strip()]
