@@ -1,9 +1,7 @@
 """Stored ledgers: current-run merge, deduplication and profiles.
 
 The merge is an upsert by file: the latest run of each file replaces older
-ones. It is written as an aggregate (the winning run per file, combined
-map-side) and a semi join, so it is idempotent and gives the same result
-however the runs are batched.
+ones. It gives the same result however the runs are ordered or batched.
 """
 
 from __future__ import annotations
@@ -13,21 +11,45 @@ from pyspark.sql import functions as F
 
 from remitledger.functions.amounts import signed_amount
 from remitledger.schemas import LEDGER_COLUMNS
+from remitledger.session import checkpoint_root
+from remitledger.sources.files import folder_exists
+
+MERGED_COLUMNS = ["file_id", "row_idx", "run_id", "ledger_row_id", "extracted_at", *LEDGER_COLUMNS]
 
 
 def ledger_run_merge(rows: DataFrame) -> DataFrame:
     """Rows of each file's current run, one per (file_id, row_idx).
 
     The current run has the latest extracted_at, ties to the highest run_id;
-    within it, a repeated row_idx keeps the highest ledger_row_id.
+    within it, a repeated row_idx keeps the highest ledger_row_id. Both windows
+    and whatever follows by file use one shuffle on file_id.
+    """
+    latest = F.max(F.struct("extracted_at", "run_id")).over(Window.partitionBy("file_id"))
+    newest_copy = Window.partitionBy("file_id", "row_idx").orderBy(F.col("ledger_row_id").desc())
+    return (rows.withColumn("_latest", latest).where(F.col("run_id") == F.col("_latest.run_id"))
+            .withColumn("_r", F.row_number().over(newest_copy)).where("_r = 1").select(*MERGED_COLUMNS))
+
+
+def merge_into_ledger(path: str, rows: DataFrame, buckets: int = 64) -> DataFrame:
+    """Merges ``rows`` into the ledger table at ``path`` and returns the table.
+
+    The table is stored by hash buckets of file_id. Only buckets that hold a file of
+    ``rows`` are read and written again, so a small delivery costs little however
+    long the history is. Merging the same rows again, or runs in any order or in
+    several deliveries, leaves the same table. One merge at a time may write. The
+    merged rows are complete in the checkpoint folder before the first bucket is
+    replaced.
     """
-    rows = rows.dropDuplicates(["ledger_row_id"])
-    current = rows.groupBy("file_id").agg(
-        F.max_by("run_id", F.struct("extracted_at", "run_id")).alias("run_id"))
-    in_run = rows.join(current, ["file_id", "run_id"], "left_semi")
-    w = Window.partitionBy("file_id", "row_idx").orderBy(F.col("ledger_row_id").desc())
-    return (in_run.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-            .select("file_id", "row_idx", "run_id", "ledger_row_id", "extracted_at", *LEDGER_COLUMNS))
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    rows = rows.select(*MERGED_COLUMNS, F.pmod(F.xxhash64("file_id"), F.lit(buckets)).cast("int").alias("bucket"))
+    stored = rows.limit(0)
+    if folder_exists(spark, path):
+        touched = [r.bucket for r in rows.select("bucket").distinct().collect()]  # at most ``buckets`` numbers
+        stored = spark.read.schema(rows.schema).parquet(path).where(F.col("bucket").isin(touched))
+    merged = ledger_run_merge(stored.unionByName(rows)).withColumn("bucket", F.pmod(F.xxhash64("file_id"), F.lit(buckets)).cast("int")).checkpoint()
+    merged.repartition("bucket").write.partitionBy("bucket").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*MERGED_COLUMNS)
 
 
 def _number() -> Column:

@@ -38,8 +38,8 @@ def alias_lookup(aliases: DataFrame) -> DataFrame:
     return bounded_broadcast(aliases.select(_key(F.col("heading")).alias("_hkey"), "field").dropDuplicates(["_hkey", "field"]))
 
 
-def sheet_advice_lines(sheet_rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Typed lines of spreadsheet advices, ordered by file and row.
+def sheet_lines(sheet_rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Typed lines of spreadsheet advices with their sheet_row_id.
 
     Each canonical field takes the trimmed value of the first cell (in cell
     order) whose heading maps to it; blank rows and ``Total`` rows are dropped.
@@ -58,8 +58,12 @@ def sheet_advice_lines(sheet_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return (wide.where(keep)
             .select("file_id", "row_no", "serial", "doc_number",
                     parse_date(F.col("doc_date"), SHEET_DATE_FORMATS).alias("doc_date"),
-                    "description", signed_amount(F.col("amount")).alias("amount"))
-            .orderBy("file_id", "row_no"))
+                    "description", signed_amount(F.col("amount")).alias("amount"), "sheet_row_id"))
+
+
+def sheet_advice_lines(sheet_rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Typed lines of spreadsheet advices, ordered by file and row."""
+    return sheet_lines(sheet_rows, aliases).drop("sheet_row_id").orderBy("file_id", "row_no")
 
 
 def canonical_lines(entries: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from remitledger.operators import pages as P
 from remitledger.operators import quality as Q
 from remitledger.operators import runs as RU
 from remitledger.plans import advice
+from remitledger.session import scratch_path
 from remitledger.sources.tables import read_table
 
 
@@ -79,8 +80,8 @@ def coerce_amount(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_run_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The current ledger: each file's latest run replaces older runs."""
-    return M.ledger_run_merge(_rows(spark, root))
+    """The current ledger as a table of its own: each file's latest run replaces older runs."""
+    return M.merge_into_ledger(scratch_path(spark, "current-ledger"), _rows(spark, root))
 
 
 def dedup_exact(spark: SparkSession, root: str) -> DataFrame:

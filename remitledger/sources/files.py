@@ -92,3 +92,10 @@ def read_structure_files(spark: SparkSession, folder: str, pattern: str = "*.jso
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system Spark can read."""
+    jvm = spark._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

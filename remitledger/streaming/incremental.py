@@ -24,11 +24,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from remitledger.sources.files import folder_exists
+
 RECEIVED = "received"
 RESULTS = "results"
 # Received rows are stored by a hash bucket of their group key, so a
@@ -100,10 +101,9 @@ def run_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir
 def current_results(spark: SparkSession, out_dir: str, schema: StructType, group_keys: list[str]) -> DataFrame:
     """The latest result of every group: rows from the highest batch id that
     wrote the group. Empty, with ``schema``, before any batch."""
-    try:
-        res = spark.read.parquet(os.path.join(out_dir, RESULTS))
-    except AnalysisException:
+    if not folder_exists(spark, os.path.join(out_dir, RESULTS)):
         return spark.createDataFrame([], schema)
+    res = spark.read.parquet(os.path.join(out_dir, RESULTS))
     latest = res.groupBy(*group_keys).agg(F.max("batch_id").alias("batch_id"))
     return (semi_join_null_safe(res, latest, group_keys + ["batch_id"])
             .where(F.col("_present")).select(*schema.fieldNames()))
