@@ -21,10 +21,11 @@ import sys
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -56,6 +57,8 @@ PAYMENT_TEXT = {
 }
 RETRY_EMPHASIS = "IMPORTANT: the previous answer lost rows. Return exactly one row for every entry."
 
+CUT_REPLY = "reply cut at the token limit"
+
 RESULT_FIELDS = [StructField("reply", StringType()), StructField("error", StringType()),
                  StructField("elapsed_ms", LongType())]
 
@@ -74,48 +77,107 @@ def extraction_requests(docs: DataFrame, max_chars: int = 16000, lead: int = 300
                     F.length("_w").cast("int").alias("n_chars")))
 
 
-def cut_text(text: str, spans: list[tuple[int, int]], max_chars: int) -> list[str]:
-    """Consecutive parts of at most ``max_chars`` characters that together are the text.
+def text_units(text: str, spans: list[tuple[int, int]], max_chars: int) -> list[tuple[int, int]]:
+    """Where a text may be cut: the offset and the line number at which each unit starts.
 
-    ``spans`` are the first and last lines of its entries. No entry is cut, so
-    a part is longer if one entry is. Other lines are cut only if too long.
+    ``spans`` are the first and last lines of its entries. An entry is one unit,
+    any other line is one, and is cut itself only where it is longer than ``max_chars``.
     """
     joined = {n for first, last in spans for n in range(first + 1, last + 1)}
     entry = joined | {first for first, _ in spans}
-    units: list[str] = []
+    units, offset = [], 0
     for n, line in enumerate(re.findall(r"[^\n]*\n|[^\n]+", text)):
-        if n in joined:
-            units[-1] += line
-        elif n in entry:
-            units.append(line)
-        else:
-            units += [line[at:at + max_chars] for at in range(0, len(line), max_chars)]
-    parts = [""]
-    for unit in units:
-        if parts[-1] and len(parts[-1]) + len(unit) > max_chars:
-            parts.append("")
-        parts[-1] += unit
-    return parts
+        if n not in joined:
+            units += [(offset + at, n) for at in range(0, len(line) if n not in entry else 1, max_chars)]
+        offset += len(line)
+    return units
 
 
-def window_requests(docs: DataFrame, max_chars: int = 16000) -> DataFrame:
-    """Extraction requests that together hold the whole text of each document.
+def cut_text(text: str, spans: list[tuple[int, int]], max_chars: int) -> list[dict]:
+    """Consecutive windows of at most ``max_chars`` characters that together are the text.
 
-    Returns file_id, batch_no and request. A text that fits one request has
-    batch_no 0; a longer one is cut between entries into windows from 1 on.
+    No entry is cut, so a window is longer if one entry is. Each has its start,
+    its first line, the line after its last, and the places where it may be halved.
     """
-    docs = docs.where(F.length("text") > 0).select("file_id", "text")
-    long = docs.where(F.length("text") > max_chars)
-    long = R.with_entries(long).withColumn("spans", F.transform("entries", lambda e: F.array(e["first_line"], e["last_line"])))
+    units, windows = text_units(text, spans, max_chars), []
+    ends = [*(at for at, _ in units[1:]), len(text)]
+    for (at, line), end in zip(units, ends, strict=True):
+        if not windows or end - windows[-1]["start"] > max_chars:
+            windows.append({"start": at, "line": line, "cuts": []})
+        else:
+            windows[-1]["cuts"].append({"at": at, "line": line})
+    for window, after in zip(windows, [*windows[1:], {"start": len(text), "line": 2**31 - 1}], strict=True):
+        window |= {"window": text[window["start"]:after["start"]], "next_line": after["line"]}
+    return windows
+
+
+WINDOW = "array<struct<start:int,line:int,next_line:int,window:string,cuts:array<struct<at:int,line:int>>>>"
 
-    @F.pandas_udf("array<string>")
+
+def text_windows(docs: DataFrame, max_chars: int = 16000) -> DataFrame:
+    """Each document's whole text in windows that cut no entry (see ``cut_text``); empty texts have none."""
+    docs = R.with_entries(docs.where(F.length("text") > 0).select("file_id", "text"))
+
+    @F.pandas_udf(WINDOW)
     def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([cut_text(t, [tuple(span) for span in s], max_chars) for t, s in zip(text, spans, strict=True)])
 
-    windows = long.select("file_id", F.posexplode(cut("text", "spans")).alias("at", "window"))
-    windows = windows.select("file_id", (F.col("at") + 1).alias("batch_no"), "window").unionByName(
-        docs.where(F.length("text") <= max_chars).select("file_id", F.lit(0).alias("batch_no"), F.col("text").alias("window")))
-    return windows.select("file_id", "batch_no", F.concat(F.lit(EXTRACTION_INSTRUCTIONS), "window", F.lit(EXTRACTION_END)).alias("request"))
+    spans = F.transform("entries", lambda e: F.array(e["first_line"], e["last_line"]))
+    return docs.select("file_id", F.explode(cut("text", spans)).alias("w")).select("file_id", "w.*")
+
+
+def halved(windows: DataFrame) -> DataFrame:
+    """Both halves of each window, cut at the place nearest its middle; ``cuts`` must not be empty."""
+    middle = F.col("start") + F.length("window") / 2
+    nearest = F.array_min(F.transform("cuts", lambda c: F.struct(F.abs(c["at"] - middle).alias("off"), c["at"].alias("at"), c["line"].alias("line"))))
+    windows, at = windows.withColumn("_cut", nearest), F.col("_cut.at")
+    left = F.struct(F.col("start"), F.col("line"), F.col("_cut.line").alias("next_line"), F.substring("window", F.lit(1), at - F.col("start")).alias("window"),
+                    F.filter("cuts", lambda c: c["at"] < at).alias("cuts"))
+    right = F.struct(at.alias("start"), F.col("_cut.line").alias("line"), F.col("next_line"),
+                     F.substring("window", at - F.col("start") + 1, F.length("window")).alias("window"), F.filter("cuts", lambda c: c["at"] > at).alias("cuts"))
+    return windows.select("file_id", F.explode(F.array(left, right)).alias("w")).select("file_id", "w.*")
+
+
+def is_cut(reply: Column, error: Column) -> Column:
+    """Whether an unusable reply broke off: the backend says so, or it starts as JSON."""
+    return F.coalesce(error == CUT_REPLY, F.lit(False)) | F.coalesce(reply.rlike(r"^\s*(?:```json)?\s*[\[{]"), F.lit(False))
+
+
+def ask_until_whole(windows: DataFrame, ask: Callable[[DataFrame, int], DataFrame], usable: Callable[[DataFrame], DataFrame],
+                    max_attempts: int = 3, max_halvings: int = 16) -> tuple[DataFrame, DataFrame]:
+    """Asks for every window, and again for what a reply lacks.
+
+    A window whose reply was cut off is halved between entries and both halves are
+    asked for; one that failed otherwise, or can't be halved, is asked for again, up to
+    ``max_attempts`` times. ``ask(windows, round)`` returns a reply for each window
+    (file_id, batch_no, reply, error, ...), ``usable(replies)`` the file_id and batch_no of those that hold an answer.
+    A round sends all open windows together. Returns all replies, and the windows
+    that never had a usable one.
+
+    ``batch_no`` orders the windows of a file: 0 for a text sent whole, else one more
+    than the offset where the window starts.
+    """
+    key = ["file_id", "batch_no"]
+    whole = (F.col("start") == 0) & (F.col("next_line") == 2**31 - 1)
+    pending = windows.withColumns({"batch_no": F.when(whole, 0).otherwise(F.col("start") + 1), "tries": F.lit(1)}).checkpoint()
+    replies, lost = None, None
+    for attempt in range(1, max_attempts + max_halvings + 1):
+        got = ask(pending, attempt)
+        replies = got if replies is None else replies.unionByName(got)
+        failed = pending.join(usable(got), key, "left_anti").join(got.select(*key, is_cut(F.col("reply"), F.col("error")).alias("_is_cut")), key).checkpoint()
+        split = F.col("_is_cut") & (F.size("cuts") > 0)
+        given_up = failed.where(~split & (F.col("tries") >= max_attempts)).select("file_id", "start", "window")
+        lost = given_up if lost is None else lost.unionByName(given_up)
+        halves = halved(failed.where(split)).withColumns({"batch_no": F.col("start") + 1, "tries": F.lit(1)})
+        again = failed.where(~split & (F.col("tries") < max_attempts)).withColumn("tries", F.col("tries") + 1)
+        pending = again.select(*pending.columns).unionByName(halves.select(*pending.columns)).checkpoint()
+        if pending.isEmpty():
+            break
+    return replies, lost.unionByName(pending.select("file_id", "start", "window"))
+
+
+def window_request(window: Column) -> Column:
+    return F.concat(F.lit(EXTRACTION_INSTRUCTIONS), window, F.lit(EXTRACTION_END))
 
 
 def normalization_requests(batches: DataFrame, payments: DataFrame, headers: DataFrame,
@@ -174,23 +236,18 @@ def infer(requests: DataFrame, backend_factory: Callable[[], Backend], prompt_co
     return requests.mapInPandas(run, out_schema)
 
 
-def unavailable_backend() -> Backend:
-    """A backend for runs without a model: every call fails with a clear error."""
-    def call(prompts: list[str]) -> list[tuple[str | None, str | None]]:
-        return [(None, "no model backend configured")] * len(prompts)
-    return call
-
-
 class ChatBackend:
     """An OpenAI-compatible chat-completions client, created once per task.
 
     The API key is read on the executor from the environment variable named
-    by ``key_env``; it never travels in a column or in the plan.
+    by ``key_env``; it never travels in a column or in the plan. Up to ``parallel``
+    requests of a task are under way at once. A reply that the token limit cut off
+    comes with the error ``CUT_REPLY``.
     """
 
     def __init__(self, base_url: str, model: str, key_env: str = "MODEL_API_KEY",
                  temperature: float = 0.0, max_tokens: int = 4000, timeout_s: float = 60.0,
-                 json_mode: bool = True, system: str | None = None):
+                 json_mode: bool = True, system: str | None = None, parallel: int = 4):
         self.base_url = base_url.rstrip("/")
         self.model = model
         self.key_env = key_env
@@ -199,10 +256,12 @@ class ChatBackend:
         self.timeout_s = timeout_s
         self.json_mode = json_mode
         self.system = system
+        self.parallel = parallel
 
     def __call__(self, prompts: list[str]) -> list[tuple[str | None, str | None]]:
         key = os.environ.get(self.key_env, "")
-        return [self._one(p, key) for p in prompts]
+        with ThreadPoolExecutor(self.parallel) as pool:
+            return list(pool.map(lambda prompt: self._one(prompt, key), prompts))
 
     def _one(self, prompt: str, key: str) -> tuple[str | None, str | None]:
         messages = ([{"role": "system", "content": self.system}] if self.system else []) + [
@@ -217,7 +276,8 @@ class ChatBackend:
         try:
             with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
                 payload = json.loads(resp.read().decode("utf-8"))
-            return payload["choices"][0]["message"]["content"], None
+            choice = payload["choices"][0]
+            return choice["message"]["content"], CUT_REPLY if choice.get("finish_reason") == "length" else None
         except Exception as exc:  # one failed request becomes an error row
             return None, f"{type(exc).__name__}: {exc}"
 

@@ -258,6 +258,13 @@ def extraction_requests(spark: SparkSession, root: str) -> DataFrame:
     return MD.extraction_requests(P.assemble_pages(_pages(spark, root)))
 
 
+def extraction_windows(spark: SparkSession, root: str, max_chars: int = 16000) -> DataFrame:
+    """Whole advices in consecutive windows for model requests; no entry is cut."""
+    windows = MD.text_windows(P.assemble_pages(_pages(spark, root)), max_chars)
+    order = Window.partitionBy("file_id").orderBy("start")
+    return windows.select("file_id", F.row_number().over(order).alias("window_no"), "window", F.length("window").alias("n_chars"))
+
+
 def tds_by_invoice(spark: SparkSession, root: str) -> DataFrame:
     """Tax withheld per invoice: each TDS row is linked to the invoice whose
     number prefixes its own (``SI1/2-TDS-CM-7`` belongs to ``SI1/2``) within

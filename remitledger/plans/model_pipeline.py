@@ -1,12 +1,12 @@
 """The model-backed ledger job.
 
-    documents -> windows -> model (up to 3 attempts per window)
+    documents -> windows -> model (up to 3 attempts per window; a window whose
+                 reply was cut off is halved)
               -> structures -> entries -> batches of 5 -> normalization
                  requests -> model (retry short batches, up to 3 attempts)
               -> kept replies -> rows -> ledger
 
-Each model round is a bounded step (at most three per stage, never one per
-document): the requests still open are sent together as one distributed
+Each model round is a bounded step (never one per document): the requests still open are sent together as one distributed
 job, and the replies are checkpointed before the next round is chosen.
 """
 
@@ -15,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitledger.functions.amounts import signed_amount
+from remitledger.functions.jsonview import json_view
 from remitledger.operators import model as MD
 from remitledger.operators import pages as P
 from remitledger.operators import replies as RP
@@ -29,7 +31,8 @@ REPLY_KEY = ["file_id", "stage", "batch_no", "attempt"]
 @dataclass
 class ModelFrames:
     documents: DataFrame     # file_id, text
-    requests: DataFrame      # extraction requests
+    windows: DataFrame       # the windows first sent for extraction
+    unanswered: DataFrame    # windows that never gave a usable reply
     replies: DataFrame       # every reply received, both stages
     structures: DataFrame    # parsed extraction replies
     batches: DataFrame       # normalization batches
@@ -58,20 +61,19 @@ def run(pages: DataFrame, backend_factory: Callable[[], MD.Backend], cache: Data
         run_id: int = 0, max_attempts: int = 3, partitions: int | None = None) -> ModelFrames:
     """Model-backed extraction of every document in ``pages``."""
     docs = P.assemble_pages(pages).where(F.length("text") > 0).select("file_id", "text")
-    requests = MD.window_requests(docs).checkpoint()
+    windows = MD.text_windows(docs).checkpoint()
     if cache is not None:  # a saved reply need not cover a text that takes several requests
-        cache = cache.join(requests.where("batch_no > 0").select("file_id").distinct(), "file_id", "left_anti")
+        cache = cache.join(windows.where("start > 0").select("file_id").distinct(), "file_id", "left_anti")
 
-    # Extraction: windows whose reply has no usable structure are asked again.
-    rounds = []
-    pending = requests
-    for attempt in range(1, max_attempts + 1):
-        got = _round(pending, "extract", attempt, backend_factory, cache, partitions)
-        rounds.append(got)
-        parsed = RP.parse_structure(got.withColumn("reply_id", F.lit(None).cast("long")))
-        failed = parsed.where(F.col("shape") == "none").select("file_id", "batch_no")
-        pending = requests.join(failed, ["file_id", "batch_no"], "left_semi")
-    extract_replies = _union(rounds)
+    # Extraction: what a cut reply lacks is asked for again in smaller windows.
+    def ask(pending: DataFrame, attempt: int) -> DataFrame:
+        return _round(pending.withColumn("request", MD.window_request(F.col("window"))), "extract", attempt, backend_factory, cache, partitions)
+
+    def usable(replies: DataFrame) -> DataFrame:
+        parsed = RP.parse_structure(replies.withColumn("reply_id", F.lit(None).cast("long")))
+        return parsed.where(F.col("shape") != "none").select("file_id", "batch_no")
+
+    extract_replies, unanswered = MD.ask_until_whole(windows, ask, usable, max_attempts)
     structures = RP.parse_structure(
         extract_replies.withColumn("run_id", F.lit(run_id).cast("long"))
         .withColumn("reply_id", F.lit(None).cast("long")))
@@ -102,7 +104,29 @@ def run(pages: DataFrame, backend_factory: Callable[[], MD.Backend], cache: Data
     rows = RP.kept_item_rows(unwrapped, kept)
     ledger = RP.replay_ledger(rows)
     replies = extract_replies.unionByName(norm_replies)
-    return ModelFrames(docs, requests, replies, structures, batches, kept, ledger)
+    return ModelFrames(docs, windows, unanswered, replies, structures, batches, kept, ledger)
+
+
+def complete_entries(docs: DataFrame, ask: Callable[[DataFrame, int], DataFrame], max_chars: int = 16000) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All entries of whole documents from a model that answers with a JSON list of entries.
+
+    ``ask(windows, round)`` answers each window (see ``operators.model.ask_until_whole``).
+    Replies that break off are asked for again in halves, so every entry arrives once,
+    however short the model's replies are. Returns the entries (file_id, entry_idx,
+    doc_number, description, amount_paid), every reply, and the windows that never gave
+    a usable one.
+    """
+    def usable(replies: DataFrame) -> DataFrame:
+        return replies.where(json_view(F.col("reply"))["kind"] == "array").select("file_id", "batch_no")
+
+    replies, unanswered = MD.ask_until_whole(MD.text_windows(docs, max_chars).checkpoint(), ask, usable)
+    replies = replies.checkpoint()
+    listed = (replies.join(usable(replies), ["file_id", "batch_no"], "left_semi").where(F.col("reply").endswith("]"))
+              .select("file_id", "batch_no", F.posexplode(F.from_json("reply", "array<struct<doc_number:string,description:string,amount_paid:string>>")).alias("at", "e")))
+    order = Window.partitionBy("file_id").orderBy("batch_no", "at")
+    entries = listed.select("file_id", (F.row_number().over(order) - 1).alias("entry_idx"), "e.doc_number", "e.description",
+                            signed_amount("e.amount_paid").alias("amount_paid"))
+    return entries, replies, unanswered
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -119,6 +143,7 @@ def write_audit_tables(frames: ModelFrames, out_dir: str) -> dict[str, str]:
         "structures": frames.structures.select("file_id", "batch_no", "attempt", "shape", "header", "n_entries"),
         "batches": frames.batches,
         "replies": frames.replies,
+        "unanswered": frames.unanswered,
         "kept_batches": frames.kept,
         "ledger": frames.ledger,
     }

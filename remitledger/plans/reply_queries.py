@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,43 +10,61 @@ from pyspark.sql import functions as F
 from remitledger.operators import model as MD
 from remitledger.operators import quality as Q
 from remitledger.operators import replies as RP
+from remitledger.session import checkpoint_root
 from remitledger.sources.tables import read_table
 
 
-@dataclass
-class ReplyFrames:
-    replies: DataFrame      # deduplicated replies
-    structures: DataFrame   # parse_structure of extract replies
-    chosen: DataFrame       # chosen extraction per (file_id, run_id)
-    entries: DataFrame      # explode_entries
-    unwrapped: DataFrame    # normalize replies with items
-    kept: DataFrame         # retry_short_batches
-    kept_rows: DataFrame    # object items of kept replies
-    ledger: DataFrame       # replayed ledger
+class Replies:
+    """Every stage of the reply replay, each computed when a query first asks for it.
 
+    Parsing runs Python once per reply. The parsed replies are checkpointed, so the
+    later branches (entries, kept batches, kept rows) read them instead of parsing
+    again, and a query over one stage never parses the other.
+    """
 
-def build(replies: DataFrame, materialize: bool = True) -> ReplyFrames:
-    """Builds every stage of the reply replay.
+    def __init__(self, replies: DataFrame) -> None:
+        checkpoint_root(replies.sparkSession)
+        self.replies = RP.once(replies)
 
-    Parsing runs Python once per reply; with ``materialize`` the parsed
-    replies are checkpointed so the later branches (entries, kept batches,
-    kept rows) read them instead of parsing again.
-    """
-    replies = RP.once(replies)
-    structures = RP.parse_structure(replies.where(F.col("stage") == "extract"))
-    unwrapped = RP.unwrap_items(replies.where(F.col("stage") == "normalize"))
-    if materialize:
-        structures = structures.checkpoint(eager=True)
-        unwrapped = unwrapped.checkpoint(eager=True)
-    chosen = RP.chosen_extractions(structures)
-    entries = RP.explode_entries(chosen)
-    kept = RP.retry_short_batches(unwrapped)
-    kept_rows = RP.kept_item_rows(unwrapped, kept)
-    ledger = RP.replay_ledger(kept_rows)
-    return ReplyFrames(replies, structures, chosen, entries, unwrapped, kept, kept_rows, ledger)
-
-
-def _frames(spark: SparkSession, root: str) -> ReplyFrames:
+    @cached_property
+    def structures(self) -> DataFrame:
+        """parse_structure of the extraction replies."""
+        return RP.parse_structure(self.replies.where(F.col("stage") == "extract")).checkpoint()
+
+    @cached_property
+    def chosen(self) -> DataFrame:
+        """The chosen extraction per (file_id, run_id)."""
+        return RP.chosen_extractions(self.structures)
+
+    @property
+    def entries(self) -> DataFrame:
+        return RP.explode_entries(self.chosen)
+
+    @cached_property
+    def unwrapped(self) -> DataFrame:
+        """Normalization replies with their items."""
+        return RP.unwrap_items(self.replies.where(F.col("stage") == "normalize")).checkpoint()
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        """The kept attempt of each batch."""
+        return RP.retry_short_batches(self.unwrapped)
+
+    @property
+    def kept_rows(self) -> DataFrame:
+        """Object items of the kept replies."""
+        return RP.kept_item_rows(self.unwrapped, self.kept)
+
+    @property
+    def ledger(self) -> DataFrame:
+        return RP.replay_ledger(self.kept_rows)
+
+
+def build(replies: DataFrame) -> Replies:
+    return Replies(replies)
+
+
+def _frames(spark: SparkSession, root: str) -> Replies:
     return build(read_table(spark, root, "model_replies"))
 
 

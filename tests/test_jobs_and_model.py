@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import io
 import json
 import os
 import re
@@ -126,11 +127,50 @@ def test_long_advices_reach_the_model_whole(spark):
     pages = spark.createDataFrame([(1, 10, 1, 1, text, None, T0), (2, 11, 1, 1, text[:500], None, T0)], ADVICE_PAGES)
     fr = MP.run(pages, row_reading_backend)
     whole = fr.documents.where("file_id = 10").first().text
-    sent = [r.request[len(MD.EXTRACTION_INSTRUCTIONS):-len(MD.EXTRACTION_END)] for r in fr.requests.where("file_id = 10").orderBy("batch_no").collect()]
+    sent = [r.window for r in fr.windows.where("file_id = 10").orderBy("start").collect()]
     assert "".join(sent) == whole and len(sent) > 1 and max(map(len, sent)) <= 16000
     assert [r.invoice_number for r in fr.ledger.where("file_id = 10").orderBy("row_idx").collect()] == [f"SI{i}" for i in range(1200)]
 
 
+def short_winded_backend():
+    """Made-up model for the test: reads whole rows, but its replies end after 4,000 characters."""
+    read = row_reading_backend()
+
+    def call(prompts):
+        return [(reply[:4000], error) for reply, error in read(prompts)]
+    return call
+
+
+def test_no_row_is_lost_to_a_cut_reply(spark):
+    text = "Header UTR9\n" + "".join(f"05-FEB-\nSI{i} goods {i}.00 0.00\n2024\n" for i in range(700))
+    endless = "05-FEB-\nSI9 goods 9.00 0.00\n2024\n[" + "x" * 50
+    pages = spark.createDataFrame([(1, 10, 1, 1, text, None, T0), (2, 11, 1, 1, text[:500], None, T0)], ADVICE_PAGES)
+    fr = MP.run(pages, short_winded_backend)
+    assert [r.invoice_number for r in fr.ledger.where("file_id = 10").orderBy("row_idx").collect()] == [f"SI{i}" for i in range(700)]
+    assert fr.unanswered.isEmpty()
+    windows = MD.text_windows(spark.createDataFrame([(1, endless)], "file_id int, text string"))
+    _, lost = MD.ask_until_whole(windows, lambda w, n: w.select("file_id", "batch_no", F.lit("[").alias("reply"), F.lit(None).cast("string").alias("error")),
+                                 lambda replies: replies.where("false").select("file_id", "batch_no"))
+    assert "".join(r.window for r in lost.orderBy("start").collect()) == endless
+
+
+def test_chat_backend(monkeypatch):
+    """The replaced ``urlopen`` answers with the prompt; no request leaves the machine."""
+    def urlopen(request, timeout):
+        body = json.loads(request.data)
+        prompt = body["messages"][-1]["content"]
+        if prompt == "fail":
+            raise TimeoutError("too slow")
+        choice = {"message": {"content": f"{prompt} {body['max_tokens']} {request.get_header('Authorization')}"},
+                  "finish_reason": "length" if prompt == "long" else "stop"}
+        return io.BytesIO(json.dumps({"choices": [choice]}).encode())
+
+    monkeypatch.setattr(MD.urllib.request, "urlopen", urlopen)
+    monkeypatch.setenv("MODEL_API_KEY", "made-up")
+    call = MD.ChatBackend("http://model.example/v1", "m", max_tokens=7)
+    assert call(["a", "long", "fail"]) == [("a 7 Bearer made-up", None), ("long 7 Bearer made-up", MD.CUT_REPLY), (None, "TimeoutError: too slow")]
+
+
 def test_saved_replies_answer_before_the_backend(spark, small_dir):
     def failing():
         def call(prompts):
