@@ -15,7 +15,8 @@ from sentencepiece import SentencePieceProcessor
 from remitledger.llm.tables import checkpointed
 
 START = "▁"  # begins a word
-CHUNK = 24  # longer words are scored in parts, which keeps probabilities in range
+CHUNK = 500  # runs of more letters, which no language has, are scored in parts
+EXACT = 24  # longer words need numbers with a wider range of exponents
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -25,11 +26,11 @@ class Pieces:
     Number 0 stands for any letter that is no piece of its own.
     """
 
-    def __init__(self, model_file: str, longest: int = 6) -> None:
+    def __init__(self, model_file: str) -> None:
         model = SentencePieceProcessor(model_file=model_file)
         known = (model.id_to_piece(i) for i in range(model.vocab_size()))
-        self.names = sorted({p for p in known if len(p) <= longest and p == p.lower() and (p == START or p.removeprefix(START).isalpha())})
-        self.count, self.longest = len(self.names) + 1, longest
+        self.names = sorted({p for p in known if p == p.lower() and (p == START or p.removeprefix(START).isalpha())})
+        self.count, self.longest = len(self.names) + 1, max(map(len, self.names))
         keys = np.array([self.keys(p)[-1] for p in self.names])
         self.order = np.argsort(keys)
         self.sorted = keys[self.order]
@@ -67,26 +68,30 @@ class Lattice:
             key = np.zeros(self.count, "u8")
             for j in range(i + 1, min(self.length, i + pieces.longest) + 1):
                 key = pieces.step(key, letters[j - 1])
-                found[i, j] = pieces.find(key, 0 if j == i + 1 else -1)
+                piece = pieces.find(key, 0 if j == i + 1 else -1)
+                rows = np.flatnonzero(piece >= 0)  # few words have a long piece at any place
+                if len(rows):
+                    found[i, j] = (slice(None), piece) if len(rows) == self.count else (rows, piece[rows])
         self.spans = sorted(found.items(), key=lambda span: span[0][::-1])
+        self.kind = "f8" if self.length <= EXACT else np.longdouble
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
-        """Sums by end position; ``chances`` has a row for each piece, the last for none, and any further axes."""
-        sums = np.zeros((self.length + 1, self.count, *chances.shape[1:]))
+        """Sums by end position; ``chances`` has a row for each piece and any further axes."""
+        sums = np.zeros((self.length + 1, self.count, *chances.shape[1:]), self.kind)
         sums[0] = 1
-        for (i, j), piece in self.spans:
-            sums[j] += sums[i] * chances[piece]
+        for (i, j), (rows, piece) in self.spans:
+            sums[j, rows] += sums[i, rows] * chances[piece]
         return sums
 
     def expected(self, chances: np.ndarray, times: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over segmentations, if word k occurs ``times[k]`` times."""
-        ahead, behind = self.forward(chances), np.zeros((self.length + 1, self.count))
+        ahead, behind = self.forward(chances), np.zeros((self.length + 1, self.count), self.kind)
         behind[-1] = times / ahead[-1]
         used = np.zeros(len(chances))
-        for (i, j), piece in reversed(self.spans):
-            share = chances[piece] * behind[j]
-            behind[i] += share
-            used += np.bincount(piece % len(chances), ahead[i] * share, len(chances))
+        for (i, j), (rows, piece) in reversed(self.spans):
+            share = chances[piece] * behind[j, rows]
+            behind[i, rows] += share
+            used += np.bincount(piece, (ahead[i, rows] * share).astype("f8"), len(chances))
         return used
 
 
@@ -118,12 +123,12 @@ def piece_chances(labelled: DataFrame, model_file: str, rounds: int = 2) -> tupl
     counts = checkpointed(counts.groupBy("lang", "word").agg(F.count("*").alias("n")))
     languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
     number, size = {lang: k for k, lang in enumerate(languages)}, vocabulary(model_file).count
-    chances = np.vstack([np.full((size, len(languages)), 1 / size), np.zeros((1, len(languages)))])
+    chances = np.full((size, len(languages)), 1 / size)
     for _ in range(rounds):
         present = chances
 
         def expect(batches: Iterator[pa.RecordBatch], present: np.ndarray = present) -> Iterator[pa.RecordBatch]:
-            pieces, used = vocabulary(model_file), np.zeros((len(languages), size + 1))
+            pieces, used = vocabulary(model_file), np.zeros((len(languages), size))
             held: list[tuple[list[str], list[int]]] = [([], []) for _ in languages]
 
             def count(k: int) -> None:
@@ -145,10 +150,9 @@ def piece_chances(labelled: DataFrame, model_file: str, rounds: int = 2) -> tupl
             yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(piece), pa.array(used[k, piece])], names=["k", "piece", "used"])
 
         found = counts.select("lang", "word", "n").mapInArrow(expect, "k bigint, piece bigint, used double")
-        used = np.full((size + 1, len(languages)), 0.1)
+        used = np.full((size, len(languages)), 0.1)
         for r in found.groupBy("k", "piece").agg(F.sum("used").alias("used")).toLocalIterator():
             used[r.piece, r.k] += r.used
-        used[-1] = 0
         chances = used / np.maximum(used.sum(axis=0), 1)
     return languages, chances
 
@@ -158,8 +162,10 @@ def identify(documents: DataFrame, languages: list[str], chances: np.ndarray, mo
 
     A text's likelihood in a language is the product over its words of the sum
     over all segmentations into pieces. ``score`` is the share of the best
-    language in the sum of all. Texts without a letter are ``und`` with score 0,
-    and so is every text if no language was learned.
+    language in the sum of all, ties go to the first in order. Texts that are NULL or
+    have no letter are ``und`` with score 0, and so is every text if no language was
+    learned. Texts of any length are scored whole, repeated rows alike; an empty
+    table gives no rows.
     """
     def scored(ids: list, texts: list[list[str]]) -> pa.RecordBatch:
         pieces, index = vocabulary(model_file), {}
@@ -172,7 +178,7 @@ def identify(documents: DataFrame, languages: list[str], chances: np.ndarray, mo
                 owner.append(k)
         logs = np.zeros((len(index) + 1, len(languages)))
         for some, lattice in _lattices(units, pieces) if units else ():
-            np.add.at(logs, np.array(owner)[some], np.log(lattice.forward(chances)[-1]))
+            np.add.at(logs, np.array(owner)[some], np.log(lattice.forward(chances)[-1]).astype("f8"))
         sums = np.add.reduceat(np.vstack([logs[at], logs[-1:]]), np.cumsum(lengths) - lengths, axis=0)
         known = (lengths > 0) & (sums != 0).any(axis=1)
         best = sums.argmax(axis=1)

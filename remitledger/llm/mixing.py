@@ -136,8 +136,10 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     sizes, pieces = mix(documents, **settings)
     used = pieces.groupBy("doc_id", "turn").agg(F.sum("words").alias("words"), F.array_sort(F.collect_list(F.struct("first", "words"))).alias("parts"))
     used = used.join(sizes.select("doc_id", "size"), "doc_id").select(
-        F.col("doc_id").alias("_id"), F.when(F.col("words") < F.col("size"), F.col("parts")).alias("_parts"))
+        "doc_id", F.when(F.col("words") < F.col("size"), F.col("parts")).alias("parts"))
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    some = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")))), " ")
-    joined = documents.join(used.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"))
-    return joined.withColumn("text", F.when(F.col("_parts").isNull(), F.col("text")).otherwise(some)).select(*documents.columns)
+    some = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")))), " ")
+    others = [c for c in documents.columns if c not in ("doc_id", "text")]
+    packed = documents.select("doc_id", "text", F.struct(F.lit(None).cast("int").alias("_"), *others).alias("rest"))  # their names may be any
+    joined = packed.join(used.hint("shuffle_hash"), "doc_id").withColumn("text", F.when(F.col("parts").isNull(), F.col("text")).otherwise(some))
+    return joined.select(*(F.col(f"rest.`{c}`") if c in others else F.col(c) for c in documents.columns))

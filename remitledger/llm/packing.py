@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from base64 import b64decode
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from remitledger.llm.tables import checkpointed, with_offsets
 
@@ -22,6 +24,7 @@ PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # A marker in a text that is one token of its own; its id follows those of the vocabulary.
 MARKER = "<|endoftext|>"
+LONG_SPACE = re.compile(r"\s{10000}")
 
 
 @lru_cache(maxsize=2)
@@ -32,6 +35,19 @@ def encoder(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={MARKER: len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def patient_encoder(vocabulary_file: str) -> Tokenizer:
+    """The same vocabulary in ``tokenizers``, which is slower but cuts white space of any length."""
+    return Tokenizer.from_file(vocabulary_file)
+
+
+def token_ids(text: str, ranks_file: str) -> list[int]:
+    """The ids of a text. The vocabulary's ``.json`` file lies beside its ranks, for texts with very long white space."""
+    if LONG_SPACE.search(text):
+        return patient_encoder(ranks_file.removesuffix(".tiktoken") + ".json").encode(text, add_special_tokens=False).ids
+    return encoder(ranks_file).encode(text, allowed_special="all")
+
+
 def token_pieces(documents: DataFrame, ranks_file: str, max_tokens: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:
     """Documents as pieces of at most ``max_tokens`` ids, each document closed by ``end_id``.
 
@@ -44,12 +60,11 @@ def token_pieces(documents: DataFrame, ranks_file: str, max_tokens: int = 1024,
     schema = "doc_id bigint, piece int, start bigint, length int, ids_crc32 bigint"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(encoder(ranks_file).encode, allowed_special="all")
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part, rows = batch.slice(at, 500), []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
-                    ids = np.array([*encode(text.as_py() or ""), end_id], "<u4").tobytes()
+                    ids = np.array([*token_ids(text.as_py() or "", ranks_file), end_id], "<u4").tobytes()
                     n = len(ids) // 4
                     begins = [0, *range(n % max_tokens or max_tokens, n, max_tokens)]
                     for k, (a, b) in enumerate(zip(begins, [*begins[1:], n], strict=True)):
