@@ -4,7 +4,6 @@ row-at-a-time versions on the odd and sf0.01 tables."""
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections import defaultdict
 
 import pytest
