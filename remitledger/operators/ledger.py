@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from remitledger.functions.amounts import signed_amount, unicode_trim
 from remitledger.operators.classify import classify_entries, route_document_number
-from remitledger.schemas import AMOUNT, LEDGER, LEDGER_LABELS
+from remitledger.schemas import AMOUNT, LEDGER, LEDGER_LABELS, TOTAL
 
 HEADER_COPY = [
     ("advice_number", "payment_advice_number"),
@@ -58,6 +58,25 @@ def add_payment_row(advices: DataFrame, entry_type: str = PAYMENT_ROW_TYPE, afte
         F.lit(None).cast("string").alias("invoice_number"), F.lit(True).alias("is_payment_row"))
 
 
+def balance() -> Column:
+    """An advice's entries against the total on its payment row, as a struct.
+
+    Entries without an amount count as 0; ``difference`` is NULL where no total is
+    stated, and such an advice isn't balanced.
+    """
+    amounts = F.transform("entries", lambda e: signed_amount(e["amount_paid"]))
+    entries = F.aggregate(amounts, F.lit(0).cast(TOTAL), lambda total, a: (total + F.coalesce(a, F.lit(0))).cast(TOTAL)).cast(AMOUNT)
+    stated = F.when(has_payment_row(), F.col("stated")).cast(AMOUNT)
+    difference = (stated - entries).cast(AMOUNT)
+    return F.struct(entries.alias("entries_total"), stated.alias("stated_total"), difference.alias("difference"),
+                    F.coalesce(difference == 0, F.lit(False)).alias("balanced"))
+
+
+def balances(advices: DataFrame) -> DataFrame:
+    """The ``balance`` of every advice with entries."""
+    return advices.where(F.size("entries") > 0).select("file_id", balance().alias("balance")).select("file_id", "balance.*")
+
+
 def ledger_lines(advices: DataFrame, entry_type: str = PAYMENT_ROW_TYPE, after: int = PAYMENT_ROW_AFTER, rules=None) -> DataFrame:
     """The ledger with what stands behind each line: ``entry`` (NULL on the payment
     row), ``header`` and ``metadata`` of its advice.

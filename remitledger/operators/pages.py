@@ -53,3 +53,17 @@ def first_page(pages: DataFrame) -> DataFrame:
     """Text of physical page one of each file, unmarked; ``''`` when it is empty."""
     return (page_versions(pages).where(F.col("page_no") == 1)
             .select("file_id", F.coalesce("text", F.lit("")).alias("text")))
+
+
+def missing_pages(pages: DataFrame) -> DataFrame:
+    """How many pages of each file have no text: ``file_id``, ``n_missing``.
+
+    Counted over the page numbers 1 to the largest ``n_pages`` among the kept page
+    versions; NULL where no version states it.
+    """
+    versions = pages.groupBy("file_id", "page_no").agg(
+        F.max_by(F.struct("n_pages", (F.length("text") > 0).alias("full")), F.struct("decoded_at", "page_id")).alias("kept"))
+    kept = F.col("page_no").isNotNull()
+    files = versions.groupBy("file_id").agg(
+        F.max(F.when(kept, F.col("kept.n_pages"))).alias("n"), F.collect_list(F.when(kept & F.col("kept.full"), F.col("page_no"))).alias("full"))
+    return files.select("file_id", (F.col("n") - F.size(F.filter("full", lambda p: p.between(1, F.col("n"))))).alias("n_missing"))

@@ -163,17 +163,24 @@ def settled_by_entry_type(spark: SparkSession, root: str) -> DataFrame:
 
 def advice_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per advice: do the entries add up to the stated payment?"""
-    ledger = _advices(spark, root).ledger
-    per_file = ledger.groupBy("file_id").agg(
-        F.count(F.when(~F.col("is_payment_row"), 1)).alias("n_entry_rows"),
-        F.coalesce(F.sum(F.when(~F.col("is_payment_row"), F.col("amount_settled"))), F.lit(0)).alias("entries_total"),
-        F.max(F.when(F.col("is_payment_row"), F.col("amount_settled"))).alias("stated_total"))
-    diff = F.col("stated_total") - F.col("entries_total")
-    return per_file.where("n_entry_rows > 0").select(
-        "file_id", F.col("entries_total").cast(AMOUNT).alias("entries_total"),
-        F.col("stated_total").cast(AMOUNT).alias("stated_total"),
-        diff.cast(AMOUNT).alias("difference"),
-        F.coalesce(diff == 0, F.lit(False)).alias("balanced"))
+    return L.balances(_advices(spark, root).table)
+
+
+def extraction_triage(spark: SparkSession, root: str) -> DataFrame:
+    """Each advice's next step: ``keep`` its rules ledger, ``decode`` the file again or ask a ``model``.
+
+    A ledger that adds up is kept. Otherwise a file with missing pages is decoded
+    again, as no model can read them, and a model is asked where the rules found no
+    entry, could not read one or miss the stated total.
+    """
+    table = _advices(spark, root).table
+    files = table.select(
+        "file_id", (F.length("text") == 0).alias("blank"), F.size("entries").alias("n_entries"),
+        F.size(F.filter(R.table_entries(F.col("entries")), lambda e: ~e["parsed"])).alias("n_unparsed"), L.balance().alias("balance"))
+    step = (F.when(F.col("balance.balanced"), "keep").when(F.col("blank") | (F.col("n_missing") > 0), "decode")
+            .when((F.col("n_entries") == 0) | (F.col("n_unparsed") > 0) | (F.col("balance.difference") != 0), "model").otherwise("keep"))
+    return (files.join(P.missing_pages(_pages(spark, root)), "file_id")
+            .select("file_id", "n_missing", "n_entries", "n_unparsed", step.alias("next_step")))
 
 
 def ledger_summary(spark: SparkSession, root: str) -> DataFrame:

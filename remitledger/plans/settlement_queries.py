@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitledger.functions.dates import PAYMENT_DATE_FORMATS, parse_date
+from remitledger.functions.dates import ENTRY_DATE_FORMATS, PAYMENT_DATE_FORMATS, parse_date
 from remitledger.operators import intake as I
+from remitledger.operators import ledger as L
 from remitledger.operators import merge as M
 from remitledger.operators import replies as RP
 from remitledger.operators import sheets as S
@@ -186,3 +187,52 @@ def ledger_corrections(spark: SparkSession, root: str) -> DataFrame:
     both = booked.unionByName(printed.select("file_id", *LINE, F.lit(0).alias("b"), F.lit(1).alias("p")))
     counts = both.groupBy("file_id", *LINE).agg(F.sum("b").alias("n_booked"), F.sum("p").alias("n_printed")).where("n_booked <> n_printed")
     return counts.join(judged, "file_id", "left_semi").select("*", (F.col("n_printed") - F.col("n_booked")).alias("change"))
+
+
+def payment_register(spark: SparkSession, root: str) -> DataFrame:
+    """One row per bank transfer: what the payer stated, what its advices explain and what stays open.
+
+    Advices with the same payer, payment reference and currency describe one
+    transfer. An entry counts as often as in the advice that holds it most often, so
+    re-sent copies add nothing and partial copies complete each other.
+    """
+    advices = _advices(spark, root)
+    transfer = ["customer_name", "payment_reference", "currency", "own"]
+
+    def keyed(rows: DataFrame, *columns: str | Column) -> DataFrame:
+        # An advice without a reference is a transfer of its own.
+        return L.with_payment(rows).select(
+            "file_id", F.col("metadata.customer_name").alias("customer_name"), F.col("reference").alias("payment_reference"),
+            F.col("header.currency").alias("currency"), F.when(F.col("reference").isNull(), F.col("file_id")).alias("own"), *columns)
+
+    paid_at = parse_date(F.col("header.payment_date"), PAYMENT_DATE_FORMATS)
+    files = keyed(advices.table.where((F.size("entries") > 0) | F.col("stated").isNotNull()), "stated", paid_at.alias("payment_date"))
+    entries = keyed(advices.lines.where("not is_payment_row"), *LINE)
+    most = (entries.groupBy("file_id", *transfer, *LINE).agg(F.count("*").alias("n"))
+            .groupBy(*transfer, *LINE).agg(F.max("n").alias("n")))
+    explained = most.select(*transfer, (F.col("amount_settled") * F.col("n")).cast(TOTAL).alias("explained"))
+    sums = files.unionByName(explained, allowMissingColumns=True).groupBy(*transfer).agg(
+        F.min("file_id").alias("file_id"), F.min("payment_date").alias("payment_date"), F.count("file_id").alias("n_files"),
+        F.max("stated").cast(AMOUNT).alias("stated"), _total(F.col("explained")).alias("explained"))
+    return sums.select("file_id", *transfer[:3], "payment_date", "n_files", "stated", "explained",
+                       (F.col("stated") - F.col("explained")).cast(TOTAL).alias("unexplained"))
+
+
+def payer_payment_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days from invoice date to payment, per payer, payment month and currency; re-sent advices count once.
+
+    ``mean_days`` is weighted by the amount paid. Days take few distinct values, so a
+    payer's median is found from their counts, however many invoices it pays.
+    """
+    header = F.col("metadata.payment_date"), F.col("header.currency").alias("currency")
+    rows = _advices(spark, root).lines.where("not is_payment_row and entry_type = 'Invoice'").select(
+        "file_id", "customer_name", header[1], "amount_settled", parse_date(header[0], PAYMENT_DATE_FORMATS).alias("paid_at"),
+        parse_date(F.col("entry.doc_date"), ENTRY_DATE_FORMATS).alias("invoiced_at"))
+    copies = superseded_copies(read_table(spark, root, "advice_files"), rows.select("file_id").distinct())
+    rows = rows.join(copies, "file_id", "left_anti").withColumns(
+        {"month": F.trunc("paid_at", "month"), "days": F.date_diff("paid_at", "invoiced_at")})
+    weight = F.when(F.col("days").isNotNull() & (F.col("amount_settled") > 0), F.col("amount_settled"))
+    return rows.groupBy("customer_name", "month", "currency").agg(
+        F.count("*").alias("n_invoices"), F.count("days").alias("n_dated"),
+        F.expr("percentile_disc(0.5) within group (order by days)").cast("int").alias("median_days"), F.max("days").alias("max_days"),
+        (F.sum(weight * F.col("days")).cast("double") / F.sum(weight).cast("double")).alias("mean_days"))

@@ -41,6 +41,11 @@ def _batch_path(out_dir: str, kind: str, batch_id: int) -> str:
     return os.path.join(out_dir, kind, f"batch_id={batch_id}")
 
 
+def result_path(out_dir: str, batch_id: int) -> str:
+    """Where a micro-batch writes its results."""
+    return _batch_path(out_dir, RESULTS, batch_id)
+
+
 def bucket_of(keys: list[str], n_buckets: int = N_BUCKETS):
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
 
@@ -76,7 +81,7 @@ def make_batch_handler(out_dir: str, schema: StructType, group_keys: list[str],
         buckets = [r[0] for r in touched.select(bucket_of(group_keys)).distinct().collect()]
         rows = semi_join_null_safe(received_rows(spark, out_dir, schema, batch_id, buckets), touched, group_keys)
         result = recompute(rows, touched)
-        result.write.mode("overwrite").parquet(_batch_path(out_dir, RESULTS, batch_id))
+        result.write.mode("overwrite").parquet(result_path(out_dir, batch_id))
 
     return handle
 

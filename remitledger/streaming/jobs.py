@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
+from remitledger.operators import ledger as L
 from remitledger.operators import replies as RP
 from remitledger.plans import advice
-from remitledger.schemas import ADVICE_PAGES, LEDGER, MODEL_REPLIES
+from remitledger.schemas import ADVICE_PAGES, AMOUNT, LEDGER, MODEL_REPLIES
 from remitledger.streaming import incremental as INC
+from remitledger.streaming.arrivals import completed_pages
 
 AUDIT = StructType([
     StructField("file_id", LongType()), StructField("run_id", LongType()), StructField("batch_no", IntegerType()),
@@ -18,6 +20,10 @@ AUDIT = StructType([
     StructField("short", BooleanType()), StructField("very_short", BooleanType()),
     StructField("split", BooleanType()), StructField("has_bank_receipt", BooleanType()),
 ])
+BALANCE = StructType([
+    StructField("file_id", LongType()), StructField("entries_total", AMOUNT), StructField("stated_total", AMOUNT),
+    StructField("difference", AMOUNT), StructField("balanced", BooleanType()),
+])
 BATCH_KEYS = ["file_id", "run_id", "batch_no"]
 
 
@@ -72,3 +78,28 @@ def reply_stream_audit(spark: SparkSession, source_dir: str, out_dir: str, check
 
 def current_audit(spark: SparkSession, out_dir: str) -> DataFrame:
     return INC.current_results(spark, out_dir, AUDIT, BATCH_KEYS)
+
+
+def recompute_balance(pages: DataFrame) -> DataFrame:
+    """Balance rows of files from all their pages; a file without entries or no longer complete hides its earlier row."""
+    table = advice.build(pages.where("complete").drop("complete")).table
+    return INC.with_tombstones(L.balances(table), pages.select("file_id").distinct(), ["file_id"])
+
+
+def advice_stream_balance(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Balances each advice as soon as its pages are complete and returns the current balance of all.
+
+    Spark's state store keeps the pages of each file, so a micro-batch costs what it
+    brings, however much has arrived before.
+    """
+    pages = spark.readStream.schema(ADVICE_PAGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+
+    def write(files: DataFrame, batch_id: int) -> None:
+        files = files.persist()
+        recompute_balance(files).write.mode("overwrite").parquet(INC.result_path(out_dir, batch_id))
+        files.unpersist()
+
+    query = (completed_pages(pages).writeStream.outputMode("update").foreachBatch(write)
+             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return INC.current_results(spark, out_dir, BALANCE, ["file_id"])

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from collections import Counter, defaultdict
 
 import pytest
 
 from remitledger.operators import merge as M
+from remitledger.plans import advice_queries as AQ
 from remitledger.plans import settlement_queries as SQ
 from remitledger.schemas import LEDGER_ROWS
 from remitledger.sources.tables import read_table
+from remitledger.streaming import jobs as SJ
 
 import bruteforce as B
 from plain_tables import Tables, by_file, day, found, line, summed
@@ -127,6 +130,88 @@ def test_payment_rows_and_corrections(spark, tables):
     assert found(SQ.ledger_corrections(spark, tables.root), "file_id", *columns, "n_booked", "n_printed", "change") == fixes
 
 
+def invoice_day(text):
+    for form in ("%d-%b-%Y", "%d-%b-%y", "%d/%m/%Y", "%d/%m/%y", "%Y-%m-%d"):
+        try:
+            return dt.datetime.strptime((text or "").strip(), form).date()
+        except ValueError:
+            pass
+
+
+def test_payment_register(spark, tables):
+    entries = by_file([r for r in tables.rules if not r["is_payment_row"]], "file_id")
+    transfers, want = defaultdict(list), Counter()
+    for f, m in tables.metadata.items():
+        if f in entries or m["payment_amount"] is not None:
+            reference = next((r for r in (m["payment_utr"], m["payment_advice_number"]) if r and r.strip()), None)
+            transfers[m["customer_name"], reference, tables.headers[f]["currency"], None if reference else f].append(f)
+    for (payer, reference, currency, _), files in transfers.items():
+        most = Counter()
+        for f in files:
+            most |= Counter(map(line, entries.get(f, [])))
+        explained = summed(k[1] * n for k, n in most.items() if k[1] is not None)
+        stated = max((a for f in files if (a := tables.metadata[f]["payment_amount"]) is not None), default=None)
+        paid_at = min((d for f in files if (d := day(tables.headers[f]["payment_date"]))), default=None)
+        want[min(files), payer, reference, currency, paid_at, len(files), stated, explained, None if stated is None else stated - explained] += 1
+    assert found(SQ.payment_register(spark, tables.root), "file_id", "customer_name", "payment_reference", "currency", "payment_date", "n_files",
+                 "stated", "explained", "unexplained") == want
+
+
+def test_payer_payment_days(spark, tables):
+    info = {f["file_id"]: f for f in tables.files}
+    rows = [r for r in AQ.wide_ledger(spark, tables.root).collect() if r.doc_type == "Invoice"]
+    first, groups = {}, defaultdict(list)
+    for f in sorted({r.file_id for r in rows} & info.keys(), key=lambda f: (info[f]["received_at"], f)):
+        first.setdefault(info[f]["content_sha1"] or f, f)
+    for r in rows:
+        if r.file_id not in info or first[info[r.file_id]["content_sha1"] or r.file_id] == r.file_id:
+            paid, invoiced = day(r.payment_date), invoice_day(r.invoice_date)
+            groups[r.customer_name, paid and paid.replace(day=1), r.currency].append(((paid - invoiced).days if paid and invoiced else None, r.amount_paid))
+    got = {(r.customer_name, r.month, r.currency): r for r in SQ.payer_payment_days(spark, tables.root).collect()}
+    assert got.keys() == groups.keys()
+    for key, invoices in groups.items():
+        days = sorted(d for d, _ in invoices if d is not None)
+        weighed = [(d, a) for d, a in invoices if d is not None and a is not None and a > 0]
+        r = got[key]
+        assert (r.n_invoices, r.n_dated, r.median_days, r.max_days) == (len(invoices), len(days), days[(len(days) - 1) // 2] if days else None, max(days, default=None))
+        assert r.mean_days == (pytest.approx(float(sum(d * a for d, a in weighed) / sum(a for _, a in weighed))) if weighed else None)
+
+
+def test_extraction_triage(spark, tables):
+    pages = [r.asDict() for r in read_table(spark, tables.root, "advice_pages").collect()]
+    rows, records = (by_file([r.asDict() for r in query(spark, tables.root).collect()], "file_id") for query in (AQ.extract_rows, AQ.extract_labelled_rows))
+    balance, want = {r.file_id: r for r in AQ.advice_balance(spark, tables.root).collect()}, Counter()
+    for f, own in by_file(pages, "file_id").items():
+        kept = {}
+        for p in sorted((p for p in own if p["page_no"] is not None), key=lambda p: (p["decoded_at"], p["page_id"])):
+            kept[p["page_no"]] = p
+        n = max((p["n_pages"] for p in kept.values() if p["n_pages"] is not None), default=None)
+        missing = None if n is None else sum(not (k in kept and kept[k]["text"]) for k in range(1, n + 1))
+        entries, unparsed = len(rows.get(f, [])) + len(records.get(f, [])), sum(not r["parsed"] for r in rows.get(f, []))
+        total = balance.get(f)
+        if total and total.balanced:
+            step = "keep"
+        elif not any(p["text"] for p in kept.values()) or missing:
+            step = "decode"
+        else:
+            step = "model" if not entries or unparsed or (total and total.difference) else "keep"
+        want[f, missing, entries, unparsed, step] += 1
+    assert found(AQ.extraction_triage(spark, tables.root), "file_id", "n_missing", "n_entries", "n_unparsed", "next_step") == want
+
+
+def test_stream_balance(spark, tables):
+    """Pages that arrive in three parts, the last one again, with a restart between them, give the balance of all complete files."""
+    pages = read_table(spark, tables.root, "advice_pages")
+    base = tempfile.mkdtemp(prefix="balance-stream-")
+    for part in (0, 1, 2, 2):
+        pages.where(f"pmod(hash(page_id), 3) = {part}").coalesce(1).write.mode("append").parquet(f"{base}/source")
+        balance = SJ.advice_stream_balance(spark, f"{base}/source", f"{base}/out", f"{base}/checkpoint")
+    complete = {r.file_id for r in SJ.complete_files(pages).collect()}
+    columns = "file_id", "entries_total", "stated_total", "difference", "balanced"
+    want = Counter(tuple(r[c] for c in columns) for r in AQ.advice_balance(spark, tables.root).collect() if r.file_id in complete)
+    assert found(balance, *columns) == want
+
+
 def test_merge_into_stored_ledger(spark, tables):
     """One delivery, several in any order, and the same again leave the same table; other buckets keep their files."""
     rows = read_table(spark, tables.root, "ledger_rows")
