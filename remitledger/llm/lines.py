@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,6 +17,7 @@ from remitledger.llm.components import components
 from remitledger.llm.tables import checkpointed, loosened, squeezed
 
 LETTERS_AT_ONCE = 2_000_000
+LETTERS_SIGNED = 50_000  # signatures of so many letters are made in the processor's cache
 MAP_WORDS = 16  # 64-bit words in the map of a line's runs
 
 
@@ -56,6 +58,30 @@ def signatures(lines: list[str], shingle: int, bands: int, rows: int) -> np.ndar
     return out.T
 
 
+def _in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Buckets of more than one line, from rows (``key``, ``node``) ordered by key: each line with the first of its bucket.
+
+    Only the bucket that a batch ends in is carried over, by its first line.
+    """
+    last, told = (None, None), False
+    for batch in batches:
+        key, node = (batch.column(i).to_numpy() for i in range(2))
+        if not len(key):
+            continue
+        begins = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        heads, bucket = node[begins], np.repeat(np.arange(len(begins)), np.diff(np.r_[begins, len(key)]))
+        if goes_on := key[0] == last[0]:
+            heads[0] = last[1]
+        other = node != heads[bucket]
+        shared = np.bincount(bucket[other], minlength=len(begins)) > 0
+        new = shared.copy()
+        new[0] &= not (goes_on and told)
+        told = bool(shared[-1]) or bool(goes_on and told and len(begins) == 1)
+        last = key[-1], heads[-1]
+        columns = (np.r_[key[other], key[begins][new]], np.r_[node[other], heads[new]], np.r_[heads[bucket[other]], heads[new]])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "node", "head"])
+
+
 def _runs(line: str, shingle: int) -> set[str]:
     return {line[i:i + shingle] for i in range(max(1, len(line) - shingle + 1))}
 
@@ -107,30 +133,36 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
             yield _table("node doc_id line", (pa.int64(), pa.int64(), pa.int32()), places)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(lines: list[str]) -> pa.RecordBatch:
-            keys = signatures(lines, shingle, bands, rows).view("i8")
-            return pa.RecordBatch.from_arrays([pa.array(np.repeat([_name(line) for line in lines], bands)), pa.array(keys.ravel())], names=["node", "key"])
-
-        seen: set[str] = set()
+        def out(lines: Counter[str]) -> Iterator[pa.RecordBatch]:
+            part, letters, left = [], 0, len(lines)
+            for line in lines:
+                part.append(line)
+                letters, left = letters + len(line), left - 1
+                if letters > LETTERS_SIGNED or not left:
+                    keys = signatures(part, shingle, bands, rows).view("i8")
+                    columns = keys.ravel(), np.repeat([_name(x) for x in part], bands), np.repeat([-lines[x] for x in part], bands)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "node", "rare"])
+                    part, letters = [], 0
+
+        seen: Counter[str] = Counter()
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                new = {line for _, line in _worded_lines(doc_id, text.as_py())} - seen
-                seen |= new
-                held += sum(map(len, new))
+                own = {line for _, line in _worded_lines(doc_id, text.as_py())}
+                held += sum(len(line) for line in own if line not in seen)
+                seen.update(own)
                 if held > LETTERS_AT_ONCE:
-                    yield out(list(seen))
-                    seen, held = set(), 0
-        if seen:
-            yield out(list(seen))
+                    yield from out(seen)
+                    seen, held = Counter(), 0
+        yield from out(seen)
 
     lines = texts.select("doc_id", "text")
     held = lines.mapInArrow(placed, "node bigint, doc_id bigint, line int")
     first = held.groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
-    # Partitioned by key once, for both counts and the join of the two.
-    keyed = lines.mapInArrow(signed, "node bigint, key bigint").repartition("key").groupBy("key", "node").agg(F.count("*").alias("n"))
-    shared = keyed.groupBy("key").agg(F.max(F.struct("n", "node")).alias("most"), F.count("*").alias("nodes")).where("nodes > 1")
-    buckets = checkpointed(keyed.join(shared, "key").select("key", "node", F.col("most.node").alias("head")))
+    # The commonest line of a bucket comes first.
+    keyed = lines.mapInArrow(signed, "key bigint, node bigint, rare bigint").repartition("key").sortWithinPartitions("key", "rare", "node")
+    buckets = keyed.select("key", "node").mapInArrow(_in_buckets, "key bigint, node bigint, head bigint")
+    buckets = checkpointed(buckets.dropDuplicates(["key", "node"]))
 
     wanted = (buckets.select("node").distinct().join(first, "node").select(F.col("first.doc_id").alias("doc_id"), F.struct("first.line", "node").alias("at"))
               .groupBy("doc_id").agg(F.collect_list("at").alias("at")))
@@ -172,10 +204,11 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
     member = buckets.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
     apart = member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     member = checkpointed(member.join(apart, "key").join(contents.drop("content"), "node").select("key", "node", "group", "runs", "map"))
+    near = F.least("xruns", "yruns") >= F.greatest("xruns", "yruns") * similarity - 1e-6
     apart_runs = sum((F.bit_count(F.col("xmap")[k].bitwiseXOR(F.col("ymap")[k])) for k in range(MAP_WORDS)), F.lit(0))
     may = apart_runs * (1 + similarity) <= (F.col("xruns") + F.col("yruns")) * (1 - similarity) + 1e-6
     rest = (member.toDF("key", "a", "i", "xruns", "xmap").join(member.toDF("key", "b", "j", "yruns", "ymap"), "key")
-            .where((F.col("i") < F.col("j")) & may).select("a", "b").distinct()
+            .where((F.col("i") < F.col("j")) & near & may).select("a", "b").distinct()
             .join(buckets.select(F.col("node").alias("a"), F.col("head").alias("b")), ["a", "b"], "left_anti"))
     groups = components(links.unionByName(alike(rest)))
 
