@@ -55,19 +55,23 @@ def mine_voters(labelled: DataFrame, voters: int = 256, least: int = 3) -> list[
     return [r.term for r in best.orderBy(F.desc(F.col("toxic") * F.col("lift")), "term").limit(voters).collect()]
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, trust: float = 0.98, rounds: int = 20) -> np.ndarray:
+def label_model(votes: np.ndarray, labels: np.ndarray, trust: float = 0.9, rounds: int = 20) -> np.ndarray:
     """The chance that each text is toxic, given which voters (columns) fired on it.
 
-    The given label is one more voter, taken to be right with probability ``trust``.
-    Expectation maximisation finds how often each voter fires on toxic and on
-    clean texts. Voters that fire together more than the label explains, such as
-    a word and its own beginning, are correlated, and share one vote in
-    proportion.
+    Expectation maximisation finds how often each voter fires on toxic and on clean
+    texts. A voter that doesn't fire abstains (terms of one language say nothing
+    about a text in another); that none fires is one more vote. Voters that fire
+    together more than the label explains, such as a word and its own beginning, are
+    correlated, and share one vote in proportion.
+
+    The given label is a voter like the others. It starts the search, taken to be
+    right with probability ``trust`` for the first quarter of the ``rounds``; then its own
+    accuracy is estimated, so labels that are often wrong are overruled by the votes.
     """
-    votes = votes.astype("f8")
-    given = np.where(labels, 1, -1) * np.log(trust / (1 - trust))
-    chance = 1 / (1 + np.exp(-given))
-    for _ in range(rounds):
+    votes = np.hstack([votes, votes.sum(axis=1, keepdims=True) == 0]).astype("f8")
+    labels = np.asarray(labels, bool)
+    chance = np.where(labels, trust, 1 - trust)
+    for k in range(rounds):
         prior = np.clip(chance.mean(), 1e-3, 1 - 1e-3)
         hit = (chance @ votes + 0.1) / (chance.sum() + 1)
         false = ((1 - chance) @ votes + 0.01) / ((1 - chance).sum() + 1)
@@ -75,7 +79,9 @@ def label_model(votes: np.ndarray, labels: np.ndarray, trust: float = 0.98, roun
         spread = rest.T @ rest
         scale = np.sqrt(np.diag(spread)) + 1e-9
         weight = 1 / np.maximum(1, np.where((together := spread / np.outer(scale, scale)) > 0.2, together, 0).sum(axis=0))
-        odds = np.log(prior / (1 - prior)) + given + votes @ (weight * np.log(hit / false)) + (1 - votes) @ (weight * np.log((1 - hit) / (1 - false)))
+        right, wrong = ((c @ labels + 0.5) / (c.sum() + 1) for c in (chance, 1 - chance)) if k >= rounds // 4 else (trust, 1 - trust)
+        given = np.where(labels, np.log(right / wrong), np.log((1 - right) / (1 - wrong)))
+        odds = np.log(prior / (1 - prior)) + given + votes @ (weight * np.log(hit / false))
         chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return chance
 
