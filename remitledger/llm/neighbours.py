@@ -12,21 +12,28 @@ class PrefixForest:
     """Trees over the same vectors, each a sorted array of hash strings.
 
     A string has a bit for the side of each random plane on which a vector lies.
-    The subtree below a prefix is a range of the sorted array.
+    The subtree below a prefix is a range of the sorted array. One more component,
+    0 for queries, brings all vectors to the length of the longest, so that the
+    nearest direction is the largest inner product.
     """
 
     def __init__(self, vectors: np.ndarray, trees: int = 64, bits: int = 24, seed: int = 1) -> None:
         self.vectors, self.trees, self.bits = vectors, trees, bits
-        self.planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], trees * bits)).astype("f4")
-        strings = self.strings(vectors)
+        planes = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, trees * bits)).astype("f4")
+        self.planes, self.lift = planes[:-1], planes[-1]
+        squares = np.einsum("ij,ij->i", vectors, vectors)
+        strings = self.strings(vectors, np.sqrt(squares.max() - squares))
         self.order = np.argsort(strings, axis=0, kind="stable").astype("i4")
         self.sorted = np.take_along_axis(strings, self.order, axis=0)
 
-    def strings(self, vectors: np.ndarray) -> np.ndarray:
+    def strings(self, vectors: np.ndarray, short: np.ndarray | None = None) -> np.ndarray:
+        """The hash strings of vectors; ``short`` is the component that brings them to one length."""
         weights, out = (1 << np.arange(self.bits)[::-1]).astype("i8"), []
         for at in range(0, len(vectors), 2048):
-            sides = vectors[at:at + 2048].astype("f4") @ self.planes > 0
-            out.append(sides.reshape(-1, self.trees, self.bits) @ weights)
+            sums = vectors[at:at + 2048].astype("f4") @ self.planes
+            if short is not None:
+                sums += np.outer(short[at:at + 2048].astype("f4"), self.lift)
+            out.append((sums > 0).reshape(-1, self.trees, self.bits) @ weights)
         return np.concatenate(out)
 
     def search(self, queries: np.ndarray, wanted: int):
@@ -52,6 +59,15 @@ class PrefixForest:
             yield np.flatnonzero(found)
 
 
+def by_length(vectors: np.ndarray) -> list[np.ndarray]:
+    """Row numbers of vectors of similar length, which share a forest.
+
+    Beside much longer ones, short vectors would all seem to point the same way.
+    """
+    scale = np.round(2 * np.log2(np.maximum(np.linalg.norm(vectors, axis=1), 1e-300)))
+    return [np.flatnonzero(scale == step) for step in np.unique(scale)]
+
+
 def _usable(vector: Column) -> Column:
     """Whether a vector has a direction: not NULL or all zero, each component a finite number."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -68,7 +84,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     or non-finite component take no part; vectors of different lengths don't meet.
 
     Every vector is indexed. Vectors are dealt into blocks of about
-    ``block_rows``, each with a ``PrefixForest``; every group of queries searches
+    ``block_rows``, each with a ``PrefixForest`` for every range of lengths; every group of queries searches
     every block, which bounds a task's memory whatever the number of alike
     vectors. In a block a query scores the candidates found in subtrees that
     together hold ``share`` times as many entries as the block has vectors, over
@@ -88,17 +104,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
             own = asked[asked["embedding"].map(len) == size]
             if not len(own):
                 continue
-            table, ids = np.stack(group["embedding"]).astype("f8"), group["vec_id"].to_numpy()
+            every, names = np.stack(group["embedding"]).astype("f8"), group["vec_id"].to_numpy()
             points = np.stack(own["embedding"]).astype("f8")
-            forest = PrefixForest(table, trees)
-            for query_id, point, found in zip(own["vec_id"], points, forest.search(points, int(share * len(ids)) + trees * k), strict=True):
-                found = found[ids[found] != query_id]
-                rough = table[found] @ point
-                if len(found) > k:
-                    found = found[rough >= np.partition(rough, -k)[-k] - 1e-9 * np.abs(rough).max()]
-                score = (table[found] * point).sum(axis=1)
-                best = np.lexsort((ids[found], -score))[:k]
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[found][best], "score": score[best]}))
+            for rows in by_length(every):
+                table, ids = every[rows], names[rows]
+                forest = PrefixForest(table, trees)
+                for query_id, point, found in zip(own["vec_id"], points, forest.search(points, int(share * len(ids)) + trees * k), strict=True):
+                    found = found[ids[found] != query_id]
+                    rough = table[found] @ point
+                    if len(found) > k:
+                        found = found[rough >= np.partition(rough, -k)[-k] - 1e-9 * np.abs(rough).max()]
+                    score = (table[found] * point).sum(axis=1)
+                    best = np.lexsort((ids[found], -score))[:k]
+                    out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[found][best], "score": score[best]}))
         return pd.concat(out)
 
     found = (dealt(queries, "group", groups, "block", blocks).groupBy("group", "block")

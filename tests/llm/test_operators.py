@@ -221,3 +221,24 @@ def test_run_maps_never_differ_in_more_bits_than_runs():
         own, other = (np.array(lines.run_map(x, 7), "i8").view("u1") for x in (a, b))
         apart = len({a[i:i + 7] for i in range(max(1, len(a) - 6))} ^ {b[i:i + 7] for i in range(max(1, len(b) - 6))})
         assert np.unpackbits(own ^ other).sum() <= apart
+
+
+def test_label_model_overrules_wrong_labels():
+    """A tenth of the labels is wrong: most of these are corrected, and few right ones change."""
+    dice = np.random.default_rng(5)
+    toxic, wrong = dice.random(3000) < 0.15, dice.random(3000) < 0.1
+    votes = np.where(toxic[:, None], dice.random((3000, 30)) < 0.15, dice.random((3000, 30)) < 0.001)
+    found = toxicity.label_model(np.hstack([votes, votes[:, :10]]), toxic ^ wrong) > 0.5
+    assert (found == toxic)[wrong].mean() > 0.9 and (found == toxic)[~wrong].mean() > 0.95
+
+
+def test_nearest_vectors_of_differing_length(spark):
+    """The longest vectors have the largest inner products; at least nine in ten of the nearest are found."""
+    dice = np.random.default_rng(3)
+    vectors = dice.standard_normal((6000, 32)) * np.exp(dice.standard_normal((6000, 1)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, table.where("vec_id % 50 = 0")).collect()}
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(120), np.arange(120) * 50] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([(50 * q, v) in found for q, row in enumerate(best.tolist()) for v in row]) >= 0.9
