@@ -6,9 +6,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from remitledger.functions.jsonview import _view_texts, view_text
 from remitledger.operators import replies as RP
 from remitledger.plans import reply_queries as RQ
 from remitledger.schemas import MODEL_REPLIES
@@ -110,3 +112,10 @@ def test_structures_match_bruteforce(spark, data_dir, which):
     for rid, text in raw.items():
         shape, header, entries = B.structure(text)
         assert got[rid] == (shape, len(entries), {k: B.render(v) for k, v in header.items()}), rid
+
+
+def test_views_leave_python_in_pieces():
+    """A view is many times as long as its text, so a large batch gives its views bit by bit."""
+    texts = [json.dumps({"invoices": [{"n": i, "note": "x" * 1000}] * 100}) for i in range(40)]
+    views = list(_view_texts.func(iter([pa.array(texts)])))
+    assert len(views) > 3 and [v for part in views for v in part.to_pylist()] == [view_text(t) for t in texts]
