@@ -24,11 +24,13 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from remitledger.functions import pieces
 from remitledger.functions.text import focus_window
 from remitledger.operators import rows as R
 
@@ -112,15 +114,20 @@ def cut_text(text: str, spans: list[tuple[int, int]], max_chars: int) -> list[di
 
 
 WINDOW = "array<struct<start:int,line:int,next_line:int,window:string,cuts:array<struct<at:int,line:int>>>>"
+WINDOW_ARROW = pa.list_(pa.struct({"start": pa.int32(), "line": pa.int32(), "next_line": pa.int32(), "window": pa.string(),
+                                   "cuts": pa.list_(pa.struct({"at": pa.int32(), "line": pa.int32()}))}))
 
 
 def text_windows(docs: DataFrame, max_chars: int = 16000) -> DataFrame:
     """Each document's whole text in windows that cut no entry (see ``cut_text``); empty texts have none."""
     docs = R.with_entries(docs.where(F.length("text") > 0).select("file_id", "text"))
 
-    @F.pandas_udf(WINDOW)
-    def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([cut_text(t, [tuple(span) for span in s], max_chars) for t, s in zip(text, spans, strict=True)])
+    @F.arrow_udf(WINDOW)
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, entries in batches:
+            for start, n in pieces.spans(texts):
+                rows = zip(texts.slice(start, n).to_pylist(), entries.slice(start, n).to_pylist(), strict=True)
+                yield pa.array([cut_text(text, lines, max_chars) for text, lines in rows], WINDOW_ARROW)
 
     spans = F.transform("entries", lambda e: F.array(e["first_line"], e["last_line"]))
     return docs.select("file_id", F.explode(cut("text", spans)).alias("w")).select("file_id", "w.*")
@@ -161,6 +168,7 @@ def ask_until_whole(windows: DataFrame, ask: Callable[[DataFrame, int], DataFram
     whole = (F.col("start") == 0) & (F.col("next_line") == 2**31 - 1)
     pending = windows.withColumns({"batch_no": F.when(whole, 0).otherwise(F.col("start") + 1), "tries": F.lit(1)}).checkpoint()
     replies, lost = None, None
+    n_partitions = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for attempt in range(1, max_attempts + max_halvings + 1):
         got = ask(pending, attempt)
         replies = got if replies is None else replies.unionByName(got)
@@ -170,7 +178,8 @@ def ask_until_whole(windows: DataFrame, ask: Callable[[DataFrame, int], DataFram
         lost = given_up if lost is None else lost.unionByName(given_up)
         halves = halved(failed.where(split)).withColumns({"batch_no": F.col("start") + 1, "tries": F.lit(1)})
         again = failed.where(~split & (F.col("tries") < max_attempts)).withColumn("tries", F.col("tries") + 1)
-        pending = again.select(*pending.columns).unionByName(halves.select(*pending.columns)).checkpoint()
+        # A union has the partitions of both its sides; unmerged, their number would double in every round.
+        pending = again.select(*pending.columns).unionByName(halves.select(*pending.columns)).coalesce(n_partitions).checkpoint()
         if pending.isEmpty():
             break
     return replies, lost.unionByName(pending.select("file_id", "start", "window"))
