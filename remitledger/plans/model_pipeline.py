@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitledger.functions.amounts import signed_amount
@@ -42,7 +42,6 @@ class ModelFrames:
 
 def saved_reply_cache(saved: DataFrame) -> DataFrame:
     """Replies of each file's latest saved run, keyed like new requests."""
-    saved = RP.once(saved)
     latest = saved.groupBy("file_id").agg(F.max("run_id").alias("run_id"))
     return (saved.join(latest, ["file_id", "run_id"], "left_semi")
             .select("file_id", "stage", F.coalesce("batch_no", F.lit(0)).alias("batch_no"), "attempt",
@@ -50,10 +49,11 @@ def saved_reply_cache(saved: DataFrame) -> DataFrame:
             .dropDuplicates(REPLY_KEY))
 
 
-def _round(requests: DataFrame, stage: str, attempt: int, backend_factory, cache, partitions) -> DataFrame:
+def _round(requests: DataFrame, stage: str, attempt: int, backend_factory, cache, partitions, *keep: Column) -> DataFrame:
+    """Replies to one round of requests, with the columns in ``keep``."""
     keyed = requests.select(F.col("file_id"), F.lit(stage).alias("stage"),
                             (F.col("batch_no") if "batch_no" in requests.columns else F.lit(0)).cast("int").alias("batch_no"),
-                            F.lit(attempt).alias("attempt"), "request")
+                            F.lit(attempt).alias("attempt"), *keep, "request")
     return MD.answer(keyed, REPLY_KEY, backend_factory, cache, partitions)
 
 
@@ -63,47 +63,39 @@ def run(pages: DataFrame, backend_factory: Callable[[], MD.Backend], cache: Data
     docs = P.assemble_pages(pages).where(F.length("text") > 0).select("file_id", "text")
     windows = MD.text_windows(docs).checkpoint()
     if cache is not None:  # a saved reply need not cover a text that takes several requests
-        cache = cache.join(windows.where("start > 0").select("file_id").distinct(), "file_id", "left_anti")
+        cache = cache.join(windows.where("start > 0").select("file_id").distinct(), "file_id", "left_anti").checkpoint()
 
-    # Extraction: what a cut reply lacks is asked for again in smaller windows.
+    # Extraction: what a cut reply lacks is asked for again in smaller windows. Each reply is parsed once.
     def ask(pending: DataFrame, attempt: int) -> DataFrame:
-        return _round(pending.withColumn("request", MD.window_request(F.col("window"))), "extract", attempt, backend_factory, cache, partitions)
+        got = _round(pending.withColumn("request", MD.window_request(F.col("window"))), "extract", attempt, backend_factory, cache, partitions)
+        return RP.parse_structure(got.withColumns({"run_id": F.lit(run_id).cast("long"), "reply_id": F.lit(None).cast("long")})).checkpoint()
 
-    def usable(replies: DataFrame) -> DataFrame:
-        parsed = RP.parse_structure(replies.withColumn("reply_id", F.lit(None).cast("long")))
+    def usable(parsed: DataFrame) -> DataFrame:
         return parsed.where(F.col("shape") != "none").select("file_id", "batch_no")
 
-    extract_replies, unanswered = MD.ask_until_whole(windows, ask, usable, max_attempts)
-    structures = RP.parse_structure(
-        extract_replies.withColumn("run_id", F.lit(run_id).cast("long"))
-        .withColumn("reply_id", F.lit(None).cast("long")))
-    chosen = RP.joined_windows(structures)
-    entries = RP.explode_entries(chosen)
-    batches = RP.batch_entries(entries)
+    structures, unanswered = MD.ask_until_whole(windows, ask, usable, max_attempts)
+    chosen = RP.joined_windows(structures).checkpoint()
+    batches = RP.batch_entries(RP.explode_entries(chosen)).checkpoint()
     payments = RP.payment_info(chosen)
     headers = chosen.select("file_id", "run_id", "header")
 
     # Normalization: batches that came back short are asked again, with emphasis.
     norm_rounds = []
-    pending = MD.normalization_requests(batches, payments, headers)
+    open_batches = batches
     for attempt in range(1, max_attempts + 1):
-        got = _round(pending, "normalize", attempt, backend_factory, cache, partitions)
-        norm_rounds.append(got)
-        sent = batches.select("file_id", "batch_no", F.col("n").alias("n_sent"))
-        short = (RP.unwrap_items(got).join(sent, ["file_id", "batch_no"])
-                 .where(F.col("n_items") < F.col("n_sent")).select("file_id", "batch_no"))
-        pending = (MD.normalization_requests(batches, payments, headers, retry=True)
-                   .join(short, ["file_id", "batch_no"], "left_semi"))
-    norm_replies = _union(norm_rounds)
-    sent = batches.select("file_id", "batch_no", F.col("n").alias("n_sent"))
-    numbered = (norm_replies.join(sent, ["file_id", "batch_no"], "left")
-                .withColumn("run_id", F.lit(run_id).cast("long"))
-                .withColumn("reply_id", F.xxhash64("file_id", "batch_no", "attempt")))
-    unwrapped = RP.unwrap_items(numbered)
+        pending = MD.normalization_requests(open_batches, payments, headers, retry=attempt > 1).checkpoint()
+        got = _round(pending, "normalize", attempt, backend_factory, cache, partitions, F.col("n_entries").alias("n_sent"))
+        numbered = got.withColumns({"run_id": F.lit(run_id).cast("long"), "reply_id": F.xxhash64("file_id", "batch_no", "attempt")})
+        norm_rounds.append(RP.unwrap_items(numbered).checkpoint())
+        short = norm_rounds[-1].where(F.col("n_items") < F.col("n_sent")).select("file_id", "batch_no")
+        if short.isEmpty():
+            break
+        open_batches = batches.join(short, ["file_id", "batch_no"], "left_semi")
+    unwrapped = _union(norm_rounds)
     kept = RP.retry_short_batches(unwrapped)
     rows = RP.kept_item_rows(unwrapped, kept)
     ledger = RP.replay_ledger(rows)
-    replies = extract_replies.unionByName(norm_replies)
+    replies = _union([stage.select(*REPLY_KEY, "reply", "error", "elapsed_ms") for stage in (structures, unwrapped)])
     return ModelFrames(docs, windows, unanswered, replies, structures, batches, kept, ledger)
 
 

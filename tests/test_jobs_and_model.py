@@ -12,9 +12,11 @@ import re
 import sys
 import tempfile
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from remitledger.functions.pieces import spans
 from remitledger.operators import model as MD
 from remitledger.plans import advice, jobs
 from remitledger.plans import model_pipeline as MP
@@ -108,6 +110,31 @@ def test_model_pipeline_retries_short_batches(spark):
     assert [r.invoice_number for r in ledger] == [f"INV-{i}" for i in range(7)]
     tries = fr.replies.where((F.col("file_id") == 11) & (F.col("stage") == "extract")).count()
     assert tries == 3 and fr.ledger.where("file_id = 11").count() == 0
+    # Every reply was parsed once and stored: neither the ledger nor a stage table runs Python again.
+    for stage in (fr.ledger, fr.structures, fr.batches, fr.kept, fr.replies):
+        plan = stage._jdf.queryExecution().executedPlan().toString()
+        assert "ArrowEvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_open_windows_keep_their_partitions(spark):
+    """However often a window is asked for again, a round has no more partitions than a shuffle."""
+    asked = []
+    windows = MD.text_windows(spark.createDataFrame([(1, "one\ntwo\nthree\nfour\nfive\nsix\n")], "file_id long, text string"))
+
+    def ask(pending, attempt):
+        asked.append(pending.rdd.getNumPartitions())
+        return pending.select("file_id", "batch_no", F.lit("[").alias("reply"), F.lit(None).cast("string").alias("error"))
+
+    MD.ask_until_whole(windows, ask, lambda replies: replies.where("false").select("file_id", "batch_no"))
+    assert len(asked) > 4 and max(asked[1:]) <= 8
+
+
+def test_text_windows_leave_python_in_pieces():
+    """A column of long texts is cut into runs of bounded size that together are the column."""
+    texts = pa.array(["a" * 700, None, "b" * 700, "", "c" * 5000, "d"])
+    found = list(spans(texts, 1000))
+    assert [n for _, n in found] == [2, 2, 2] and [start for start, _ in found] == [0, 2, 4]
+    assert list(spans(pa.array([], pa.string()), 1000)) == []
 
 
 def row_reading_backend():
