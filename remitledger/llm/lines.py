@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +16,9 @@ from remitledger.llm.components import components
 from remitledger.llm.tables import checkpointed, loosened, squeezed
 
 LETTERS_AT_ONCE = 2_000_000
-LETTERS_SIGNED = 50_000  # signatures of so many letters are made in the processor's cache
+LETTERS_SIGNED = 100_000  # signatures of so many letters are made in the processor's cache
 MAP_WORDS = 16  # 64-bit words in the map of a line's runs
+COUNT_BITS = 12  # the last bits of a bucket's key, which order its lines
 
 
 def _run_keys(text: str, shingle: int) -> np.ndarray:
@@ -32,15 +32,42 @@ def _run_keys(text: str, shingle: int) -> np.ndarray:
     return key ^ (key >> np.uint32(12))
 
 
-def run_map(line: str, shingle: int) -> list[int]:
-    """A map of 1024 bits in which every run of a line sets one.
-
-    A bit that only one of two lines sets stands for at least one run that only
-    that line has, so the bits that differ never outnumber the runs that differ.
+def run_sets(lines: list[str], shingle: int) -> list[np.ndarray]:
+    """The different runs of each line, as 64-bit names in order; a shorter line is one run."""
+    lengths = [max(shingle, len(line)) for line in lines]
+    letters = np.frombuffer("".join(line.ljust(shingle, "\0") for line in lines).encode("utf-32-le", "surrogatepass"), "<u4").astype("u8")
+    names = np.zeros(len(letters) - shingle + 1, "u8")
+    for k in range(shingle):
+        names *= np.uint64(0x9E3779B97F4A7C15)
+        names += letters[k:len(names) + k]
+    names ^= names >> np.uint64(32)
+    out, at = [], 0
+    for length in lengths:
+        own = np.sort(names[at:at + length - shingle + 1])
+        out.append(own[np.concatenate(([True], own[1:] != own[:-1]))])
+        at += length
+    return out
+
+
+def in_parts(lines: list[tuple[str, ...]]) -> Iterator[slice]:
+    """Consecutive parts of about ``LETTERS_SIGNED`` letters."""
+    begin = letters = 0
+    for n, line in enumerate(lines, 1):
+        letters += sum(map(len, line))
+        if letters > LETTERS_SIGNED or n == len(lines):
+            yield slice(begin, n)
+            begin, letters = n, 0
+
+
+def run_map(runs: np.ndarray) -> list[int]:
+    """A map of 1024 bits in which every run of a line's set turns one over.
+
+    Runs that two lines share turn over the same bits in both, so each bit that
+    differs stands for at least one run that only one of them has: the bits that
+    differ never outnumber the runs that differ, and come close to them.
     """
-    held = np.zeros(64 * MAP_WORDS, bool)
-    held[_run_keys(line.ljust(shingle, "\0"), shingle) % (64 * MAP_WORDS)] = True
-    return np.packbits(held).view("i8").tolist()
+    turned = np.bincount((runs % np.uint64(64 * MAP_WORDS)).view("i8"), minlength=64 * MAP_WORDS) % 2
+    return np.packbits(turned.astype(bool)).view("i8").tolist()
 
 
 def signatures(lines: list[str], shingle: int, bands: int, rows: int) -> np.ndarray:
@@ -61,11 +88,14 @@ def signatures(lines: list[str], shingle: int, bands: int, rows: int) -> np.ndar
 def _in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Buckets of more than one line, from rows (``key``, ``node``) ordered by key: each line with the first of its bucket.
 
+    The last ``COUNT_BITS`` of a key only order the lines of a bucket.
+
     Only the bucket that a batch ends in is carried over, by its first line.
     """
     last, told = (None, None), False
     for batch in batches:
         key, node = (batch.column(i).to_numpy() for i in range(2))
+        key = key >> COUNT_BITS
         if not len(key):
             continue
         begins = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
@@ -82,10 +112,6 @@ def _in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "node", "head"])
 
 
-def _runs(line: str, shingle: int) -> set[str]:
-    return {line[i:i + shingle] for i in range(max(1, len(line) - shingle + 1))}
-
-
 def _name(line: str) -> int:
     """A line's 64-bit name."""
     return xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - 2**63
@@ -139,9 +165,10 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
                 part.append(line)
                 letters, left = letters + len(line), left - 1
                 if letters > LETTERS_SIGNED or not left:
-                    keys = signatures(part, shingle, bands, rows).view("i8")
-                    columns = keys.ravel(), np.repeat([_name(x) for x in part], bands), np.repeat([-lines[x] for x in part], bands)
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "node", "rare"])
+                    most = 2**COUNT_BITS - 1
+                    rare = np.array([most - min(lines[x], most) for x in part])
+                    keys = signatures(part, shingle, bands, rows).view("i8") >> COUNT_BITS << COUNT_BITS | rare[:, None]
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat([_name(x) for x in part], bands))], names=["key", "node"])
                     part, letters = [], 0
 
         seen: Counter[str] = Counter()
@@ -157,11 +184,11 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
         yield from out(seen)
 
     lines = texts.select("doc_id", "text")
-    held = lines.mapInArrow(placed, "node bigint, doc_id bigint, line int")
+    held = checkpointed(lines.mapInArrow(placed, "node bigint, doc_id bigint, line int"))
     first = held.groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
     # The commonest line of a bucket comes first.
-    keyed = lines.mapInArrow(signed, "key bigint, node bigint, rare bigint").repartition("key").sortWithinPartitions("key", "rare", "node")
-    buckets = keyed.select("key", "node").mapInArrow(_in_buckets, "key bigint, node bigint, head bigint")
+    keyed = lines.mapInArrow(signed, "key bigint, node bigint").repartition(F.shiftright("key", COUNT_BITS)).sortWithinPartitions("key")
+    buckets = keyed.mapInArrow(_in_buckets, "key bigint, node bigint, head bigint")
     buckets = checkpointed(buckets.dropDuplicates(["key", "node"]))
 
     wanted = (buckets.select("node").distinct().join(first, "node").select(F.col("first.doc_id").alias("doc_id"), F.struct("first.line", "node").alias("at"))
@@ -175,35 +202,44 @@ def unique_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 7
                 for place in places.as_py():
                     nodes.append(place["node"])
                     lines.append(own[place["line"]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array(lines, pa.string()), pa.array([len(_runs(line, shingle)) for line in lines], pa.int32()),
-                 pa.array([run_map(line, shingle) for line in lines], pa.list_(pa.int64()))], names=["node", "content", "runs", "map"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(lines, pa.string())], names=["node", "content"])
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = batch.column(1).to_pylist()
+            sets = [(len(own), run_map(own)) for part in in_parts([(line,) for line in lines]) for own in run_sets(lines[part], shingle)]
+            yield _table("runs map", (pa.int32(), pa.list_(pa.int64())), sets).add_column(0, "node", batch.column(0))
 
     small = texts.select("doc_id", squeezed(F.col("text")).alias("packed"), "rest")
     contents = checkpointed(small.select("doc_id", "packed").join(wanted.hint("shuffle_hash"), "doc_id").select("packed", "at")
-                            .mapInArrow(picked, "node bigint, content string, runs int, map array<bigint>").dropDuplicates(["node"]))
+                            .mapInArrow(picked, "node bigint, content string").dropDuplicates(["node"]))
 
     def alike(pairs: DataFrame) -> DataFrame:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:  # ordered by the first line, so that its runs are listed once
-                runs = lru_cache(maxsize=500)(lambda line: _runs(line, shingle))
-                first, second = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-                same = [False] * len(first)
-                for k in sorted(range(len(first)), key=first.__getitem__):
-                    own, other = runs(first[k]), runs(second[k])
-                    if min(len(own), len(other)) >= similarity * max(len(own), len(other)):
-                        both = len(own & other)
-                        same[k] = both >= similarity * (len(own) + len(other) - both)
+            for batch in batches:  # ordered by the second line, with which many others are compared
+                pairs, same = list(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)), []
+                for part in in_parts(pairs):
+                    lines = list({line for pair in pairs[part] for line in pair})
+                    runs = dict(zip(lines, run_sets(lines, shingle), strict=True))
+                    for first, second in pairs[part]:
+                        own, other = len(runs[first]), len(runs[second])
+                        both = 0
+                        if min(own, other) >= similarity * max(own, other):
+                            joined = np.sort(np.concatenate((runs[first], runs[second])))
+                            both = np.count_nonzero(joined[1:] == joined[:-1])
+                        same.append(bool(both >= similarity * (own + other - both)))
                 yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-        own, other = (contents.select("node", "content").toDF(*names) for names in (("a", "x"), ("b", "y")))
+        own, other = (contents.toDF(*names) for names in (("a", "x"), ("b", "y")))
         return pairs.join(own, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
 
     links = checkpointed(alike(buckets.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()))
     groups = components(links)
     member = buckets.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
     apart = member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    member = checkpointed(member.join(apart, "key").join(contents.drop("content"), "node").select("key", "node", "group", "runs", "map"))
+    member = checkpointed(member.join(apart, "key"))
+    maps = contents.join(member.select("node").distinct(), "node", "left_semi").mapInArrow(mapped, "node bigint, runs int, map array<bigint>")
+    member = checkpointed(member.join(maps, "node").select("key", "node", "group", "runs", "map"))
     near = F.least("xruns", "yruns") >= F.greatest("xruns", "yruns") * similarity - 1e-6
     apart_runs = sum((F.bit_count(F.col("xmap")[k].bitwiseXOR(F.col("ymap")[k])) for k in range(MAP_WORDS)), F.lit(0))
     may = apart_runs * (1 + similarity) <= (F.col("xruns") + F.col("yruns")) * (1 - similarity) + 1e-6

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from remitledger.llm import lines
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz "
@@ -45,3 +47,17 @@ def test_lines_that_stay(spark):
     kept = [line for r in sorted(lines.unique_lines(documents).collect()) for line in r.text.split("\n") if line.strip()]
     expected = [made_up[i] for i in sorted(stay(made_up)) if made_up[i].strip()]
     assert kept == expected
+
+
+def test_maps_rule_out_lines_that_share_a_passage():
+    """Of long lines that are three quarters alike, hardly any pair is left to compare in full."""
+    dice = random.Random(3)
+    passage = "".join(dice.choices(LETTERS, k=430))
+    sets = lines.run_sets([passage + "".join(dice.choices(LETTERS, k=70)) for _ in range(60)], 7)
+    maps = np.array([lines.run_map(own) for own in sets], "i8")
+    left = 0
+    for i in range(60):
+        for j in range(i):
+            assert len(np.intersect1d(sets[i], sets[j])) < 0.8 * len(np.union1d(sets[i], sets[j]))
+            left += np.bitwise_count((maps[i] ^ maps[j]).view("u8")).sum() * 1.8 <= (len(sets[i]) + len(sets[j])) * 0.2
+    assert left < 60

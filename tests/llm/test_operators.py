@@ -218,7 +218,7 @@ def test_empty_tables(spark):
 def test_run_maps_never_differ_in_more_bits_than_runs():
     base = "The quick brown fox jumps over the lazy dog. " * 3
     for a, b in [(base, base.replace("fox", "cat")), ("", "x"), ("ab", "ab"), (base, base[20:] + "Ünï"), ("a" * 500, "a" * 7)]:
-        own, other = (np.array(lines.run_map(x, 7), "i8").view("u1") for x in (a, b))
+        own, other = (np.array(lines.run_map(x), "i8").view("u1") for x in lines.run_sets([a, b], 7))
         apart = len({a[i:i + 7] for i in range(max(1, len(a) - 6))} ^ {b[i:i + 7] for i in range(max(1, len(b) - 6))})
         assert np.unpackbits(own ^ other).sum() <= apart
 
