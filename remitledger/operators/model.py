@@ -118,19 +118,50 @@ WINDOW_ARROW = pa.list_(pa.struct({"start": pa.int32(), "line": pa.int32(), "nex
                                    "cuts": pa.list_(pa.struct({"at": pa.int32(), "line": pa.int32()}))}))
 
 
+CUTS = "array<struct<at:int,line:int>>"
+CUTS_ARROW = WINDOW_ARROW.value_type.field("cuts").type
+
+
+def _entry_spans() -> Column:
+    return F.transform("entries", lambda e: F.array(e["first_line"], e["last_line"]))
+
+
 def text_windows(docs: DataFrame, max_chars: int = 16000) -> DataFrame:
-    """Each document's whole text in windows that cut no entry (see ``cut_text``); empty texts have none."""
-    docs = R.with_entries(docs.where(F.length("text") > 0).select("file_id", "text"))
+    """Each document's whole text in windows that cut no entry (see ``cut_text``); empty texts have none.
+
+    A text of at most ``max_chars`` characters is one window. Its ``cuts`` are NULL until it has to be
+    halved (see ``with_cuts``), as finding its entries costs far more than all the rest.
+    """
+    long = F.when(F.length("text") > max_chars, F.col("text"))
+    docs = R.with_entries(docs.where(F.length("text") > 0).select("file_id", F.col("text").alias("whole"), long.alias("text")))
 
     @F.arrow_udf(WINDOW)
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, entries in batches:
             for start, n in pieces.spans(texts):
                 rows = zip(texts.slice(start, n).to_pylist(), entries.slice(start, n).to_pylist(), strict=True)
-                yield pa.array([cut_text(text, lines, max_chars) for text, lines in rows], WINDOW_ARROW)
+                yield pa.array([None if text is None else cut_text(text, lines, max_chars) for text, lines in rows], WINDOW_ARROW)
+
+    uncut = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("line"), F.lit(2**31 - 1).alias("next_line"), F.col("whole").alias("window"),
+                             F.lit(None).cast(CUTS).alias("cuts")))
+    return docs.select("file_id", F.explode(F.coalesce(cut("text", _entry_spans()), uncut)).alias("w")).select("file_id", "w.*")
+
+
+def with_cuts(windows: DataFrame, where: Column) -> DataFrame:
+    """Finds the places where whole texts may be halved, for the windows that meet ``where`` and have none yet."""
+    columns = windows.columns
+    text = F.when(where & F.col("cuts").isNull(), F.col("window"))
+    found = R.with_entries(windows.withColumn("text", text))
+
+    @F.arrow_udf(CUTS)
+    def places(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, entries in batches:
+            for start, n in pieces.spans(texts):
+                rows = zip(texts.slice(start, n).to_pylist(), entries.slice(start, n).to_pylist(), strict=True)
+                yield pa.array([None if text is None else [{"at": at, "line": line} for at, line in text_units(text, lines, len(text))[1:]]
+                                for text, lines in rows], CUTS_ARROW)
 
-    spans = F.transform("entries", lambda e: F.array(e["first_line"], e["last_line"]))
-    return docs.select("file_id", F.explode(cut("text", spans)).alias("w")).select("file_id", "w.*")
+    return found.withColumn("cuts", F.coalesce("cuts", places("text", _entry_spans()))).select(*columns)
 
 
 def halved(windows: DataFrame) -> DataFrame:
@@ -159,20 +190,21 @@ def ask_until_whole(windows: DataFrame, ask: Callable[[DataFrame, int], DataFram
     ``max_attempts`` times. ``ask(windows, round)`` returns a reply for each window
     (file_id, batch_no, reply, error, ...), ``usable(replies)`` the file_id and batch_no of those that hold an answer.
     A round sends all open windows together. Returns all replies, and the windows
-    that never had a usable one.
+    that never had a usable one. ``windows`` is read several times, so it should be stored.
 
     ``batch_no`` orders the windows of a file: 0 for a text sent whole, else one more
     than the offset where the window starts.
     """
     key = ["file_id", "batch_no"]
     whole = (F.col("start") == 0) & (F.col("next_line") == 2**31 - 1)
-    pending = windows.withColumns({"batch_no": F.when(whole, 0).otherwise(F.col("start") + 1), "tries": F.lit(1)}).checkpoint()
+    pending = windows.withColumns({"batch_no": F.when(whole, 0).otherwise(F.col("start") + 1), "tries": F.lit(1)})
     replies, lost = None, None
     n_partitions = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for attempt in range(1, max_attempts + max_halvings + 1):
         got = ask(pending, attempt)
         replies = got if replies is None else replies.unionByName(got)
-        failed = pending.join(usable(got), key, "left_anti").join(got.select(*key, is_cut(F.col("reply"), F.col("error")).alias("_is_cut")), key).checkpoint()
+        failed = pending.join(usable(got), key, "left_anti").join(got.select(*key, is_cut(F.col("reply"), F.col("error")).alias("_is_cut")), key)
+        failed = with_cuts(failed, F.col("_is_cut")).checkpoint()
         split = F.col("_is_cut") & (F.size("cuts") > 0)
         given_up = failed.where(~split & (F.col("tries") >= max_attempts)).select("file_id", "start", "window")
         lost = given_up if lost is None else lost.unionByName(given_up)
@@ -300,6 +332,10 @@ def answer(requests: DataFrame, key_cols: list[str], backend_factory: Callable[[
     when later stages are recomputed.
     """
     if cache is not None:
+        # The joins need this exchange anyway. Its partition count is stated, as adaptive execution would
+        # merge partitions by their bytes, while calling the model and parsing its replies take the time.
+        n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        requests = requests.repartition(n, *key_cols)
         cached = requests.join(cache.select(*key_cols, "reply", "error", "elapsed_ms"), key_cols, "inner")
         missing = requests.join(cache.select(*key_cols), key_cols, "left_anti")
         fresh = infer(missing, backend_factory, partitions=partitions)

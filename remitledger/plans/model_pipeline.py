@@ -76,8 +76,8 @@ def run(pages: DataFrame, backend_factory: Callable[[], MD.Backend], cache: Data
     structures, unanswered = MD.ask_until_whole(windows, ask, usable, max_attempts)
     chosen = RP.joined_windows(structures).checkpoint()
     batches = RP.batch_entries(RP.explode_entries(chosen)).checkpoint()
-    payments = RP.payment_info(chosen)
-    headers = chosen.select("file_id", "run_id", "header")
+    headers = chosen.select("file_id", "run_id", "header").checkpoint()  # every round reads them, without the entries
+    payments = RP.payment_info(headers)
 
     # Normalization: batches that came back short are asked again, with emphasis.
     norm_rounds = []
@@ -87,12 +87,12 @@ def run(pages: DataFrame, backend_factory: Callable[[], MD.Backend], cache: Data
         got = _round(pending, "normalize", attempt, backend_factory, cache, partitions, F.col("n_entries").alias("n_sent"))
         numbered = got.withColumns({"run_id": F.lit(run_id).cast("long"), "reply_id": F.xxhash64("file_id", "batch_no", "attempt")})
         norm_rounds.append(RP.unwrap_items(numbered).checkpoint())
-        short = norm_rounds[-1].where(F.col("n_items") < F.col("n_sent")).select("file_id", "batch_no")
+        short = norm_rounds[-1].where(F.col("n_items") < F.col("n_sent")).select("file_id", "batch_no").checkpoint()
         if short.isEmpty():
             break
         open_batches = batches.join(short, ["file_id", "batch_no"], "left_semi")
     unwrapped = _union(norm_rounds)
-    kept = RP.retry_short_batches(unwrapped)
+    kept = RP.retry_short_batches(unwrapped).checkpoint()
     rows = RP.kept_item_rows(unwrapped, kept)
     ledger = RP.replay_ledger(rows)
     replies = _union([stage.select(*REPLY_KEY, "reply", "error", "elapsed_ms") for stage in (structures, unwrapped)])

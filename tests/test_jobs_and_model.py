@@ -129,6 +129,24 @@ def test_open_windows_keep_their_partitions(spark):
     assert len(asked) > 4 and max(asked[1:]) <= 8
 
 
+def test_requests_are_spread_over_tasks(spark):
+    """Requests that lie in one partition are answered in as many tasks as a shuffle has."""
+    requests = spark.range(100).select(F.col("id").alias("file_id"), F.lit("x").alias("request")).coalesce(1)
+    saved = spark.createDataFrame([(5, "saved", None, 1)], "file_id long, reply string, error string, elapsed_ms long")
+    got = MD.answer(requests, ["file_id"], lambda: lambda prompts: [("new", None) for _ in prompts], saved)
+    assert got.rdd.getNumPartitions() >= 8
+    assert sorted((r.file_id, r.reply) for r in got.collect()) == [(i, "saved" if i == 5 else "new") for i in range(100)]
+
+
+def test_short_texts_are_read_only_to_be_halved(spark):
+    """The places where a text may be halved are found when they are needed, and are those between its entries."""
+    text = "--- PAGE 1 ---\nHeader" + "".join(f"\n05-FEB-\nSI{i} goods {i}.00 0.00\n2024" for i in range(3))
+    windows = MD.text_windows(spark.createDataFrame([(1, text), (2, text)], "file_id long, text string"))
+    assert [(r.start, r.window, r.cuts) for r in windows.collect()] == [(0, text, None)] * 2
+    cuts = {r.file_id: r.cuts for r in MD.with_cuts(windows, F.col("file_id") == 1).collect()}
+    assert cuts[2] is None and [tuple(c) for c in cuts[1]] == [(15, 1)] + [(text.index(f"05-FEB-\nSI{i}"), 2 + 3 * i) for i in range(3)]
+
+
 def test_text_windows_leave_python_in_pieces():
     """A column of long texts is cut into runs of bounded size that together are the column."""
     texts = pa.array(["a" * 700, None, "b" * 700, "", "c" * 5000, "d"])
